@@ -31,17 +31,26 @@ _WRITE = {**_COMMON, "nullValue": "", "emptyValue": '""'}
 _READ = {**_COMMON, "nullValue": "\u0001null\u0001", "emptyValue": "", "multiLine": "true"}
 
 
-def write_csv(df: DataFrame, path: str, num_files: int | None = 1, order_by: list[str] | None = None) -> None:
+def write_csv(
+    df: DataFrame,
+    path: str,
+    num_files: int | None = 1,
+    order_by: list[str] | None = None,
+    columns: list[str] | None = None,
+) -> None:
     """Write ``df`` as CSV with a header, replacing earlier output at ``path``.
 
     ``num_files=1`` gives exactly one part file (all rows pass through one
     writer task, as a single file requires); ``None`` keeps the upstream
     partitioning and writes in parallel, which is what large tables need.
     ``order_by`` sorts rows first; with one file the order is kept in the file.
+    ``columns`` selects what is written, after sorting (sort keys may be left out).
     """
     out = df
     if order_by:
         out = out.orderBy(*order_by)
+    if columns is not None:
+        out = out.select(*columns)
     if num_files is not None:
         out = out.coalesce(num_files) if order_by else out.repartition(num_files)
     out.write.mode("overwrite").options(**_WRITE).csv(path)

@@ -1,6 +1,7 @@
 """Readers for the inputs the jobs work on."""
 
 from recordflow.sources.tables import read_table
+from recordflow.sources.messages import read_message_files, read_topics
 from recordflow.sources.text import read_lines
 
-__all__ = ["read_lines", "read_table"]
+__all__ = ["read_lines", "read_message_files", "read_table", "read_topics"]
