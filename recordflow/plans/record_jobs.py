@@ -163,3 +163,52 @@ def blanked_cells(spark: SparkSession, folder: str) -> DataFrame:
 def row_payloads(spark: SparkSession, folder: str) -> DataFrame:
     latest, lay = _latest(spark, folder)
     return keyed.row_payloads(keyed.table_rows(latest, lay), lay)
+
+
+# Reference SQL (DuckDB) over the views cdr_messages and cdr_layout.  A
+# message is accepted when it has a payload holding at least 12 fields once
+# trailing empty fields are dropped; the byte-escaping text cast of DuckDB
+# keeps every comma, so the field count is exact.
+_OUTCOMES_SQL = """
+SELECT DISTINCT topic, "partition", "offset",
+       value IS NOT NULL AND len(string_split(rtrim(CAST(value AS VARCHAR), ','), ',')) >= 12 AS ok
+FROM cdr_messages
+"""
+
+COMMIT_OFFSETS_SQL = f"""
+WITH m AS ({_OUTCOMES_SQL})
+SELECT topic, "partition",
+       max(CASE WHEN ok THEN "offset" + 1 END) AS commit_position,
+       min(CASE WHEN NOT ok THEN "offset" END) AS first_failed_offset
+FROM m GROUP BY 1, 2
+"""
+
+OFFSET_RANGES_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM cdr_messages)
+SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset, count(*) AS messages
+FROM d GROUP BY 1, 2
+"""
+
+PARTITION_AUDIT_SQL = f"""
+WITH m AS ({_OUTCOMES_SQL}), a AS (
+  SELECT topic, "partition", count(*) AS messages,
+         count(*) FILTER (WHERE ok) AS accepted, count(*) FILTER (WHERE NOT ok) AS failed,
+         min("offset") AS from_offset, max("offset") + 1 AS until_offset,
+         max(CASE WHEN ok THEN "offset" + 1 END) AS commit_position,
+         min(CASE WHEN NOT ok THEN "offset" END) AS first_failed_offset
+  FROM m GROUP BY 1, 2
+)
+SELECT *, until_offset - commit_position AS lag FROM a
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM cdr_messages GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+OFFSET_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM cdr_messages),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM d)
+SELECT topic, "partition", prev + 1 AS gap_from, "offset" AS gap_until, "offset" - prev - 1 AS missing
+FROM l WHERE "offset" - prev > 1
+"""

@@ -246,3 +246,16 @@ def test_layout_validation():
         Layout(columns=("a", "a"), family="CF1", key_positions=(0,))
     with pytest.raises(ValueError):
         Layout(columns=("a", "b"), family="CF1", key_positions=(0, 5))
+
+
+@pytest.mark.parametrize("job, sql", [
+    (jobs.commit_offsets, jobs.COMMIT_OFFSETS_SQL),
+    (jobs.offset_ranges, jobs.OFFSET_RANGES_SQL),
+    (jobs.partition_audit, jobs.PARTITION_AUDIT_SQL),
+    (jobs.duplicate_deliveries, jobs.DUPLICATE_DELIVERIES_SQL),
+    (jobs.offset_gaps, jobs.OFFSET_GAPS_SQL),
+])
+def test_audits_match_reference_sql(spark, case, job, sql):
+    from tests.helpers import assert_same_rows, duck
+    folder, _ = case
+    assert_same_rows(job(spark, folder), duck(folder, sql, ["cdr_messages"]))
