@@ -117,29 +117,32 @@ def distinct_keys_approx(records: DataFrame, rsd: float = 0.01) -> DataFrame:
 def blanked_cells(records: DataFrame, layout: Layout) -> DataFrame:
     """Cells a later, shorter record blanked although an earlier record filled them.
 
-    One aggregation per row key finds, for every column, the current cell and
-    the latest non-empty cell; a column whose current cell is '' and that had
-    a non-empty cell before lost that value.
+    First the current row of every key is found (one partial aggregation).
+    Then each earlier write of a key is joined to its current row and offers
+    the cells the current row has empty while it had a value; the latest such
+    offer per (row key, column) is the lost value.  Keys written once drop out
+    at the join, and a hot key is split by adaptive skew-join handling rather
+    than aggregated in one task.
     """
-    pos = [F.col(c) for c in POSITION]
-    aggs = [F.max(F.struct(*pos, *[F.col(c) for c in layout.columns])).alias("_cur")]
-    for i, c in enumerate(layout.columns):
-        aggs.append(F.max(F.when(F.col(c) != "", F.struct(*pos, F.col(c).alias("v")))).alias(f"_f{i}"))
-    per_key = accepted(records).groupBy("row_key").agg(*aggs)
-    entries = F.array(
+    position = F.struct(*POSITION)
+    current = latest_rows(records, layout).select(
+        "row_key",
+        position.alias("_cur_pos"),
+        F.array(*[F.col(c) for c in layout.columns]).alias("_cur"),
+    )
+    earlier = accepted(records).join(current, "row_key").filter(position < F.col("_cur_pos"))
+    offers = F.array(
         *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"_cur.{c}").alias("cur"),
-                F.col(f"_f{i}.v").alias("lost_value"),
-                F.col(f"_f{i}.offset").alias("lost_offset"),
-            )
+            F.struct(F.lit(c).alias("column_name"), F.col("_cur")[i].alias("cur"), F.col(c).alias("value"))
             for i, c in enumerate(layout.columns)
         ]
     )
-    exploded = per_key.select("row_key", F.inline(entries))
-    return exploded.filter((F.col("cur") == "") & F.col("lost_value").isNotNull()).select(
-        "row_key", "column_name", "lost_value", "lost_offset"
+    candidates = earlier.select(*POSITION, "row_key", F.inline(offers)).filter(
+        (F.col("cur") == "") & (F.col("value") != "")
+    )
+    best = candidates.groupBy("row_key", "column_name").agg(F.max(F.struct(*POSITION, "value")).alias("_b"))
+    return best.select(
+        "row_key", "column_name", F.col("_b.value").alias("lost_value"), F.col("_b.offset").alias("lost_offset")
     )
 
 
