@@ -259,3 +259,17 @@ def test_audits_match_reference_sql(spark, case, job, sql):
     from tests.helpers import assert_same_rows, duck
     folder, _ = case
     assert_same_rows(job(spark, folder), duck(folder, sql, ["cdr_messages"]))
+
+
+def test_blanked_cells_hand_case(spark):
+    from recordflow.operators.keyed import blanked_cells
+    rows = [
+        ("t", 0, 0, "1,2,3,4"), ("t", 0, 1, "1,2,3,5"), ("t", 0, 2, "1,2,3"),   # d blanked, lost '5'
+        ("t", 1, 0, "a,b,c"), ("t", 1, 5, "a,b,c,x"),                           # refilled, nothing lost
+        ("s", 0, 9, "z,y,x,w"), ("t", 0, 3, "z,y,x"),                           # topic order decides
+        ("t", 0, 4, "q,r,s,"), ("t", 0, 6, None),                               # single write, a failure
+    ]
+    df = spark.createDataFrame([(t, p, o, None if v is None else bytearray(v.encode())) for t, p, o, v in rows],
+                               "topic string, partition int, offset long, value binary")
+    got = sorted(tuple(r) for r in blanked_cells(rec.keyed_records(df, LAYOUT4), LAYOUT4).collect())
+    assert got == [("1-2-3", "d", "5", 1), ("z-y-x", "d", "w", 9)]
