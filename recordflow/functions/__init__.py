@@ -2,6 +2,7 @@
 
 from recordflow.functions.text import (
     CONTROL_AND_SPACE,
+    comma_fields,
     decode_utf8,
     drop_one_trailing_cr,
     field_or_empty,
@@ -14,6 +15,7 @@ from recordflow.functions.text import (
 
 __all__ = [
     "CONTROL_AND_SPACE",
+    "comma_fields",
     "decode_utf8",
     "drop_one_trailing_cr",
     "field_or_empty",

@@ -46,6 +46,11 @@ def split_drop_trailing(text: Column) -> Column:
     return F.split(F.rtrim(text, F.lit(",")), ",")
 
 
+def comma_fields(text: Column) -> Column:
+    """Number of comma-separated fields (commas + 1), without building an array."""
+    return (F.length(text) - F.length(F.replace(text, F.lit(","), F.lit(""))) + 1).cast("int")
+
+
 def field_or_empty(fields: Column, position: int) -> Column:
     """The field at a 0-based position, or '' when the array is shorter."""
     return F.coalesce(F.get(fields, position), F.lit(""))

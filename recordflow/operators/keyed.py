@@ -25,6 +25,9 @@ POSITION = MESSAGE_ID  # order of writes to one key
 
 
 def accepted(records: DataFrame) -> DataFrame:
+    """Keyed records that got a row key (``reason`` is null exactly then)."""
+    if "reason" in records.columns:
+        return records.filter(F.col("reason").isNull())
     return records.filter(F.col("row_key").isNotNull())
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions import drop_one_trailing_cr, money_amount, split_limit
+from recordflow.functions import comma_fields, drop_one_trailing_cr, money_amount, split_limit
 
 # The 16 payroll fields, in file order.
 PAYROLL_FIELDS = [
@@ -43,8 +43,7 @@ def _fields(value: Column) -> Column:
 
 def field_count(value: Column) -> Column:
     """Comma-separated fields in a line after one trailing CR is removed."""
-    line = drop_one_trailing_cr(value)
-    return (F.length(line) - F.length(F.replace(line, F.lit(","), F.lit(""))) + 1).cast("int")
+    return comma_fields(drop_one_trailing_cr(value))
 
 
 def parse_payroll(lines: DataFrame, on_short: str = "drop", keep: list[str] | None = None) -> DataFrame:
@@ -59,10 +58,14 @@ def parse_payroll(lines: DataFrame, on_short: str = "drop", keep: list[str] | No
     if on_short not in ("drop", "fail"):
         raise ValueError("on_short must be 'drop' or 'fail'")
     ids = keep if keep is not None else [c for c in lines.columns if c != "value"]
-    split = lines.select(*ids, _fields(F.col("value")).alias("_f"))
     if on_short == "drop":
-        split = split.filter(F.size("_f") == FIELD_COUNT)
+        # Counting commas decides the same as the split's size, without
+        # building the array twice when the filter is pushed below the split.
+        split = lines.filter(field_count(F.col("value")) >= FIELD_COUNT).select(
+            *ids, _fields(F.col("value")).alias("_f")
+        )
     else:
+        split = lines.select(*ids, _fields(F.col("value")).alias("_f"))
         split = split.withColumn(
             "_f",
             F.when(F.size("_f") == FIELD_COUNT, F.col("_f")).otherwise(

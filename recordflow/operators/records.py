@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions import (
+    comma_fields,
     decode_utf8,
     field_or_empty,
     join_key,
@@ -48,15 +49,21 @@ def _fields(value: Column) -> Column:
     return split_drop_trailing(decode_utf8(value))
 
 
-def _reason(fields: Column, layout: Layout) -> Column:
-    return F.when(fields.isNull(), F.lit(NULL_PAYLOAD)).when(
-        F.size(fields) < layout.min_fields, F.lit(MISSING_KEY_FIELD)
-    )
+def _trimmed_payload(value: Column) -> Column:
+    """Decoded payload without trailing commas; its comma count + 1 is the field count."""
+    return F.rtrim(decode_utf8(value), F.lit(","))
+
 
+def _reason(count: Column, layout: Layout) -> Column:
+    return F.when(count.isNull(), F.lit(NULL_PAYLOAD)).when(count < layout.min_fields, F.lit(MISSING_KEY_FIELD))
 
-def _row_key(fields: Column, layout: Layout) -> Column:
-    parts = [F.get(fields, position) for position in layout.key_positions]
-    return F.when(F.size(fields) >= layout.min_fields, join_key(parts))
+
+def _row_key(fields: Column, count: Column, layout: Layout) -> Column:
+    # The key is built only when every key field exists; reading the parts as
+    # non-null lets the optimizer see that the key is null exactly when the
+    # count is short, so null checks on it never repeat the split.
+    parts = [field_or_empty(fields, position) for position in layout.key_positions]
+    return F.when(count >= layout.min_fields, join_key(parts))
 
 
 def _cells(fields: Column, layout: Layout) -> list[Column]:
@@ -74,17 +81,23 @@ def keyed_records(
 
     Output: topic, partition, offset, [``extra``], [value], row_key, reason and,
     with ``with_cells``, one column per layout field.  ``row_key`` is null
-    exactly when ``reason`` is set.  The split runs once per message: the
-    fields array is computed in its own projection and every cell refers to it.
+    exactly when ``reason`` is set.  The payload is decoded once and split
+    once: the fields array is computed in its own projection and every cell
+    refers to it.  Acceptance depends only on the field count, a comma count
+    on the trimmed payload, so filtering on ``reason`` (pushed below the
+    projections by the optimizer) never repeats the split.
     """
     carry = [*MESSAGE_ID, *(extra or []), *(["value"] if with_payload else [])]
-    split = messages.select(*carry, _fields(F.col("value")).alias("_fields"))
-    fields = F.col("_fields")
+    trimmed = messages.select(*carry, _trimmed_payload(F.col("value")).alias("_t"))
+    split = trimmed.select(
+        *carry, F.split(F.col("_t"), ",").alias("_fields"), comma_fields(F.col("_t")).alias("_n")
+    )
+    fields, count = F.col("_fields"), F.col("_n")
     cells = _cells(fields, layout) if with_cells else []
     return split.select(
         *carry,
-        _row_key(fields, layout).alias("row_key"),
-        _reason(fields, layout).alias("reason"),
+        _row_key(fields, count, layout).alias("row_key"),
+        _reason(count, layout).alias("reason"),
         *cells,
     )
 
@@ -109,7 +122,7 @@ def record_outcomes(records: DataFrame) -> DataFrame:
         "partition",
         F.col("offset").alias("from_offset"),
         (F.col("offset") + 1).alias("until_offset"),
-        F.col("row_key").isNotNull().alias("ok"),
+        F.col("reason").isNull().alias("ok"),
     )
 
 
@@ -118,14 +131,14 @@ def failed_records(records: DataFrame) -> DataFrame:
 
     ``records`` must carry ``value`` (see ``keyed_records(with_payload=True)``).
     """
-    return records.filter(F.col("row_key").isNull()).select(
+    return records.filter(F.col("reason").isNotNull()).select(
         *MESSAGE_ID, "reason", F.col("value").alias("payload")
     )
 
 
 def to_cells(records: DataFrame, layout: Layout) -> DataFrame:
     """One (family, qualifier, value) cell per layout column of each accepted record."""
-    accepted = records.filter(F.col("row_key").isNotNull())
+    accepted = records.filter(F.col("reason").isNull())
     long = accepted.unpivot(
         [*MESSAGE_ID, "row_key"], list(layout.columns), "qualifier", "value"
     )
