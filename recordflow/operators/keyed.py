@@ -172,3 +172,22 @@ def row_payloads(table: DataFrame, layout: Layout) -> DataFrame:
     )
     row = F.struct(_b64_col(F.col("row_key")).alias("key"), cells.alias("Cell"))
     return table.select("row_key", F.to_json(F.struct(F.array(row).alias("Row"))).alias("body"))
+
+
+def subscriber_load(records: DataFrame, subscriber: str) -> DataFrame:
+    """Per subscriber (the ``subscriber`` cell): accepted messages, distinct
+    row keys and topics used.
+
+    Distinct keys are counted exactly in two aggregation steps (first per
+    subscriber and key, then per subscriber), so a subscriber sending a large
+    share of all messages is reduced on every task before the final count.
+    """
+    per_key = accepted(records).groupBy(subscriber, "row_key").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("topic").alias("_t0"), F.max("topic").alias("_t1")
+    )
+    return per_key.groupBy(F.col(subscriber).alias("subscriber")).agg(
+        F.sum("_n").alias("messages"),
+        F.count(F.lit(1)).alias("row_keys"),
+        F.min("_t0").alias("first_topic"),
+        F.max("_t1").alias("last_topic"),
+    )

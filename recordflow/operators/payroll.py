@@ -187,3 +187,21 @@ def salary_quantiles(payroll: DataFrame, pay_basis: str = "per Annum", accuracy:
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("amount", [0.5, 0.9], accuracy).alias("_q"),
     ).select(BOROUGH, "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def duplicate_lines(lines: DataFrame) -> DataFrame:
+    """Kept lines whose text (minus one trailing CR) occurs more than once,
+    within or across export files, with the copy count and first occurrence.
+
+    Repeated header lines are reported too, since they are ordinary lines.
+    """
+    kept = lines.filter(field_count(F.col("value")) >= FIELD_COUNT).select(
+        "source_file", "line_no", drop_one_trailing_cr(F.col("value")).alias("line")
+    )
+    return (
+        kept.groupBy("line")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("source_file", "line_no")).alias("_first"))
+        .filter(F.col("copies") > 1)
+        .select("line", "copies", F.col("_first.source_file").alias("first_source_file"),
+                F.col("_first.line_no").alias("first_line_no"))
+    )

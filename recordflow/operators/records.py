@@ -58,12 +58,13 @@ def _reason(count: Column, layout: Layout) -> Column:
     return F.when(count.isNull(), F.lit(NULL_PAYLOAD)).when(count < layout.min_fields, F.lit(MISSING_KEY_FIELD))
 
 
-def _row_key(fields: Column, count: Column, layout: Layout) -> Column:
+def _row_key(fields: Column, count: Column, layout: Layout, sep: str = "-", trim: bool = False) -> Column:
     # The key is built only when every key field exists; reading the parts as
     # non-null lets the optimizer see that the key is null exactly when the
     # count is short, so null checks on it never repeat the split.
     parts = [field_or_empty(fields, position) for position in layout.key_positions]
-    return F.when(count >= layout.min_fields, join_key(parts))
+    key = join_key(parts, sep)
+    return F.when(count >= layout.min_fields, strip_control(key) if trim else key)
 
 
 def _cells(fields: Column, layout: Layout) -> list[Column]:
@@ -76,6 +77,8 @@ def keyed_records(
     with_cells: bool = True,
     with_payload: bool = False,
     extra: list[str] | None = None,
+    key_sep: str = "-",
+    key_trim: bool = False,
 ) -> DataFrame:
     """Parse and key every message.
 
@@ -86,6 +89,9 @@ def keyed_records(
     refers to it.  Acceptance depends only on the field count, a comma count
     on the trimmed payload, so filtering on ``reason`` (pushed below the
     projections by the optimizer) never repeats the split.
+
+    Key parts are joined untrimmed with ``key_sep``; ``key_trim`` strips the
+    joined key (``key_sep="_", key_trim=True`` gives the underscore form).
     """
     carry = [*MESSAGE_ID, *(extra or []), *(["value"] if with_payload else [])]
     trimmed = messages.select(*carry, _trimmed_payload(F.col("value")).alias("_t"))
@@ -96,7 +102,7 @@ def keyed_records(
     cells = _cells(fields, layout) if with_cells else []
     return split.select(
         *carry,
-        _row_key(fields, count, layout).alias("row_key"),
+        _row_key(fields, count, layout, key_sep, key_trim).alias("row_key"),
         _reason(count, layout).alias("reason"),
         *cells,
     )
@@ -110,9 +116,10 @@ def parse_records(messages: DataFrame, layout: Layout) -> DataFrame:
     return split.select(*MESSAGE_ID, *_cells(F.col("_fields"), layout))
 
 
-def row_keys(messages: DataFrame, layout: Layout) -> DataFrame:
+def row_keys(messages: DataFrame, layout: Layout, sep: str = "-", trim: bool = False) -> DataFrame:
     """topic, partition, offset, row_key and the failure reason."""
-    return keyed_records(messages, layout, with_cells=False).select(*MESSAGE_ID, "row_key", "reason")
+    keyed = keyed_records(messages, layout, with_cells=False, key_sep=sep, key_trim=trim)
+    return keyed.select(*MESSAGE_ID, "row_key", "reason")
 
 
 def record_outcomes(records: DataFrame) -> DataFrame:
@@ -143,3 +150,22 @@ def to_cells(records: DataFrame, layout: Layout) -> DataFrame:
         [*MESSAGE_ID, "row_key"], list(layout.columns), "qualifier", "value"
     )
     return long.select(*MESSAGE_ID, "row_key", F.lit(layout.family).alias("family"), "qualifier", "value")
+
+
+def late_arrivals(records: DataFrame, start_date: str, start_time: str, late_after_hours: float = 24.0) -> DataFrame:
+    """Per topic partition: accepted messages, those produced more than
+    ``late_after_hours`` after the call started, and the longest delay.
+
+    ``records`` carries the message ``timestamp`` and the cells named
+    ``start_date`` (yyyyMMdd) and ``start_time`` (HHmmss).  A call whose start
+    does not parse has no known delay and is not counted late.
+    """
+    # Both times are wall-clock times without zone, so no time-zone shift enters the delay.
+    started = F.try_to_timestamp(F.concat(F.col(start_date), F.col(start_time)), F.lit("yyyyMMddHHmmss"))
+    delay_hours = F.timestamp_diff("MICROSECOND", started.cast("timestamp_ntz"), F.col("timestamp")) / 3.6e9
+    accepted = records.filter(F.col("reason").isNull()).select("topic", "partition", delay_hours.alias("_delay"))
+    return accepted.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("accepted"),
+        F.count_if(F.col("_delay") > late_after_hours).alias("late"),
+        F.max("_delay").alias("max_delay_hours"),
+    )

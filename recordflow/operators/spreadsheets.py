@@ -161,3 +161,25 @@ def bad_files(files: DataFrame, decoded: DataFrame, sheet: str, expected: list[s
         .when(F.coalesce("_rows", F.lit(0)) == 0, F.lit("no_data"))
     )
     return joined.select(FILE, reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def site_conflicts(rows: DataFrame, key: str, compared: list[str]) -> DataFrame:
+    """Keys that appear in more than one file with differing values.
+
+    ``rows`` are header-named text rows (path, row, columns).  For each value
+    of ``key`` the result counts the files it appears in and the distinct
+    non-null values of each ``compared`` column; a key is reported when it
+    spans several files and any compared column holds more than one value.
+    Counting runs as two aggregation steps, so a key repeated everywhere is
+    reduced on every task first.
+    """
+    per_file = rows.filter(F.col(key).isNotNull()).select(key, FILE, *compared).distinct()
+    counts = per_file.groupBy(key).agg(
+        F.count_distinct(FILE).alias("workbooks"),
+        *[F.count_distinct(c).alias(f"{c}_values") for c in compared],
+    )
+    differs = None
+    for c in compared:
+        cond = F.col(f"{c}_values") > 1
+        differs = cond if differs is None else differs | cond
+    return counts.filter((F.col("workbooks") > 1) & differs)

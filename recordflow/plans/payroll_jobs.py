@@ -69,6 +69,10 @@ def salary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return pay.salary_quantiles(parsed(spark, folder), "per Annum")
 
 
+def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return pay.duplicate_lines(payroll_lines(spark, folder))
+
+
 PARSED_SCHEMA = StructType(
     [StructField("source_file", StringType()), StructField("line_no", LongType())]
     + [StructField(name, StringType()) for name in pay.PAYROLL_FIELDS]
@@ -160,3 +164,14 @@ UNPARSABLE_SALARIES_SQL = f"""
 WITH p AS ({PARSED_SQL})
 SELECT source_file, line_no, Base_Salary FROM p WHERE ({AMOUNT_SQL}) IS NULL
 """
+
+DUPLICATE_LINES_SQL = """
+WITH l AS (
+  SELECT source_file, line_no,
+         CASE WHEN ends_with(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS line
+  FROM payroll_lines
+), k AS (SELECT * FROM l WHERE length(line) - length(replace(line, ',', '')) + 1 >= 16)
+SELECT line, count(*) AS copies, min(source_file) AS first_source_file,
+       min(line_no) FILTER (WHERE source_file = (SELECT min(source_file) FROM k k2 WHERE k2.line = k.line)) AS first_line_no
+FROM k GROUP BY line HAVING count(*) > 1
+"""

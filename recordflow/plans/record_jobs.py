@@ -160,6 +160,19 @@ def blanked_cells(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.blanked_cells(rec.keyed_records(messages(spark, folder), lay), lay)
 
 
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: accepted messages produced more than a day after the call started."""
+    lay = layout(spark, folder)
+    records = rec.keyed_records(distinct(spark, folder), lay, extra=["timestamp"])
+    return rec.late_arrivals(records, "event_start_date", "event_start_time")
+
+
+def subscriber_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subscriber number: accepted messages, distinct row keys and topics."""
+    lay = layout(spark, folder)
+    return keyed.subscriber_load(rec.keyed_records(distinct(spark, folder), lay), lay.columns[0])
+
+
 def row_payloads(spark: SparkSession, folder: str) -> DataFrame:
     latest, lay = _latest(spark, folder)
     return keyed.row_payloads(keyed.table_rows(latest, lay), lay)

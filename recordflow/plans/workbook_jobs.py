@@ -87,6 +87,11 @@ def empty_as_null(spark: SparkSession, folder: str) -> DataFrame:
     return ss.empty_as_null(header_rows(spark, folder), SITE_HEADER)
 
 
+def site_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites listed in several workbooks with differing name, circle or capacity."""
+    return ss.site_conflicts(header_rows(spark, folder), "site_id", ["site_name", "circle", "capacity"])
+
+
 def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
     return ss.infer_types(ss.data_cells(_sheet_cells(spark, folder), SITE_HEADER), SITE_HEADER)
 

@@ -135,3 +135,10 @@ def test_quantiles_within_tolerance(spark, sf0001):
             got = est[borough][name]
             rank = sum(1 for v in values if v <= got)
             assert abs(rank - exact_rank) <= 0.01 * n + 1 or abs(got - exact) <= 0.02 * abs(exact)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_duplicate_lines(spark, data_root, which):
+    import os
+    folder = os.path.join(data_root, which)
+    assert_same_rows(jobs.duplicate_lines(spark, folder), duck(folder, jobs.DUPLICATE_LINES_SQL, ["payroll_lines"]))

@@ -273,3 +273,39 @@ def test_blanked_cells_hand_case(spark):
                                "topic string, partition int, offset long, value binary")
     got = sorted(tuple(r) for r in blanked_cells(rec.keyed_records(df, LAYOUT4), LAYOUT4).collect())
     assert got == [("1-2-3", "d", "5", 1), ("z-y-x", "d", "w", 9)]
+
+
+def test_late_arrivals_and_subscriber_load(spark, case):
+    import datetime as dt
+    folder, model = case
+    late = defaultdict(lambda: [0, 0, None])
+    load = defaultdict(lambda: [0, set(), set()])
+    for mid, (key, _, cells) in model.accepted().items():
+        entry = late[(mid[0], mid[1])]
+        entry[0] += 1
+        try:
+            start = dt.datetime.strptime(cells[10] + cells[11], "%Y%m%d%H%M%S") if len(cells[10] + cells[11]) == 14 else None
+        except ValueError:
+            start = None
+        if start is not None:
+            hours = (model.messages[mid]["timestamp"] - start).total_seconds() / 3600
+            entry[1] += hours > 24
+            entry[2] = hours if entry[2] is None else max(entry[2], hours)
+        sub = load[cells[0]]
+        sub[0] += 1
+        sub[1].add(key)
+        sub[2].add(mid[0])
+    got = {(r.topic, r.partition): (r.accepted, r.late, r.max_delay_hours) for r in jobs.late_arrivals(spark, folder).collect()}
+    assert set(got) == set(late)
+    for k, (n, n_late, worst) in late.items():
+        assert got[k][:2] == (n, n_late)
+        assert (got[k][2] is None and worst is None) or abs(got[k][2] - worst) < 1e-6
+    subs = {r.subscriber: (r.messages, r.row_keys, r.first_topic, r.last_topic) for r in jobs.subscriber_load(spark, folder).collect()}
+    assert subs == {s: (n, len(keys), min(topics), max(topics)) for s, (n, keys, topics) in load.items()}
+
+
+def test_key_variant_with_underscore_and_trim(spark):
+    rows = [("t", 0, 0, bytearray(b" 1,2,3 ,4")), ("t", 0, 1, bytearray(b"1,2"))]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    got = {r.offset: (r.row_key, r.reason) for r in rec.row_keys(df, LAYOUT4, sep="_", trim=True).collect()}
+    assert got == {0: ("1_2_3", None), 1: (None, "missing_key_field")}

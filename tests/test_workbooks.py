@@ -146,3 +146,12 @@ def test_jobs_on_tables(spark, odd, sf001):
         assert bad | good == everything and not (bad & good)
         csv_rows = jobs.to_csv(spark, folder).collect()
         assert csv_rows == table.orderBy("path", "row").drop("path", "row").collect()
+
+
+def test_site_conflicts(spark):
+    rows = [("/a", 2, "1", "X", "N", "5"), ("/b", 2, "1", "Y", "N", "5"), ("/b", 3, "1", "Y", "N", "5"),
+            ("/a", 3, "2", "Z", "N", "1"), ("/b", 4, "2", "Z", "N", None), ("/c", 2, "3", "W", "S", "1"),
+            ("/c", 3, "3", "V", "S", "1"), ("/a", 4, None, "Q", "Q", "Q")]
+    df = spark.createDataFrame(rows, "path string, row int, site_id string, site_name string, circle string, capacity string")
+    got = [tuple(r) for r in ss.site_conflicts(df, "site_id", ["site_name", "circle", "capacity"]).collect()]
+    assert got == [("1", 2, 2, 1, 1)]
