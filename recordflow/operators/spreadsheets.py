@@ -54,9 +54,9 @@ def named_sheet_cells(decoded: DataFrame, sheet: str) -> DataFrame:
     return cells(decoded).filter(F.col("sheet") == F.lit(sheet))
 
 
-def headers(sheet_cells: DataFrame, expected: list[str]) -> DataFrame:
-    """Header row of each file's sheet: path, header_row, header (text forms in
-    column order) and matches (header equals ``expected``)."""
+def _header_table(sheet_cells: DataFrame, expected: list[str]) -> DataFrame:
+    """One row per file: header_row, header texts and their columns (in column
+    order) and whether the texts equal ``expected``."""
     first = sheet_cells.groupBy(FILE).agg(F.min("row").alias("header_row"))
     row_cells = sheet_cells.join(first, FILE).filter(F.col("row") == F.col("header_row"))
     grouped = row_cells.groupBy(FILE, "header_row").agg(
@@ -64,26 +64,31 @@ def headers(sheet_cells: DataFrame, expected: list[str]) -> DataFrame:
     )
     header = F.transform("_h", lambda c: c["value_text"])
     return grouped.select(
-        FILE, "header_row", header.alias("header"),
+        FILE,
+        "header_row",
+        header.alias("header"),
+        F.transform("_h", lambda c: c["col"]).alias("header_cols"),
         (header == F.array(*[F.lit(n) for n in expected])).alias("matches"),
     )
 
 
-def header_columns(sheet_cells: DataFrame, expected: list[str]) -> DataFrame:
-    """(path, header_row, col, name) for the header cells of files whose header matches."""
-    hdr = headers(sheet_cells, expected).filter("matches").select(FILE, "header_row")
-    cols = sheet_cells.join(hdr, FILE).filter(F.col("row") == F.col("header_row"))
-    return cols.select(FILE, "header_row", "col", F.col("value_text").alias("name"))
+def headers(sheet_cells: DataFrame, expected: list[str]) -> DataFrame:
+    """Header row of each file's sheet: path, header_row, header (text forms in
+    column order) and matches (header equals ``expected``)."""
+    return _header_table(sheet_cells, expected).select(FILE, "header_row", "header", "matches")
 
 
 def data_cells(sheet_cells: DataFrame, expected: list[str]) -> DataFrame:
     """Cells of data rows of matching files, each with its header name (null
     for a column without one), so rows whose cells all sit outside the header
-    columns remain rows."""
-    cols = header_columns(sheet_cells, expected)
-    rows_after = cols.select(FILE, "header_row").distinct()
-    data = sheet_cells.join(rows_after, FILE).filter(F.col("row") > F.col("header_row"))
-    return data.join(cols.select(FILE, "col", "name"), [FILE, "col"], "left")
+    columns remain rows.  The per-file header table has one row per file, so
+    Spark can broadcast it when its measured size allows."""
+    hdr = _header_table(sheet_cells, expected).filter("matches")
+    data = sheet_cells.join(hdr, FILE).filter(F.col("row") > F.col("header_row"))
+    name = F.element_at("header", F.array_position("header_cols", F.col("col")).cast("int"))
+    return data.withColumn("name", F.when(F.array_contains("header_cols", F.col("col")), name)).drop(
+        "header_row", "header", "header_cols", "matches"
+    )
 
 
 def _pivot(data: DataFrame, names: list[str], value: Column) -> DataFrame:
