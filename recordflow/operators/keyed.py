@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.layout import Layout
-from recordflow.operators.records import MESSAGE_ID
+from recordflow.operators.records import MESSAGE_ID, named_cells
 
 POSITION = MESSAGE_ID  # order of writes to one key
 
@@ -31,20 +31,20 @@ def accepted(records: DataFrame) -> DataFrame:
     return records.filter(F.col("row_key").isNotNull())
 
 
-def latest_rows(records: DataFrame, layout: Layout) -> DataFrame:
+def latest_rows(records: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Reduce keyed records to the last write per row key.
 
-    Output: row_key, topic, partition, offset and the layout cells of the
+    Output: row_key, topic, partition, offset and the ``cells`` array of the
     winning message.  Exact copies of a message tie and are interchangeable.
     """
-    winner = F.max(F.struct(*POSITION, *layout.columns)).alias("_w")
+    winner = F.max(F.struct(*POSITION, "cells")).alias("_w")
     reduced = accepted(records).groupBy("row_key").agg(winner)
-    return reduced.select("row_key", *[F.col(f"_w.{c}").alias(c) for c in (*POSITION, *layout.columns)])
+    return reduced.select("row_key", *[F.col(f"_w.{c}").alias(c) for c in (*POSITION, "cells")])
 
 
 def table_rows(latest: DataFrame, layout: Layout) -> DataFrame:
-    """The keyed table as users see it: row_key and the layout cells."""
-    return latest.select("row_key", *layout.columns)
+    """The keyed table as users see it: row_key and the named layout cells."""
+    return named_cells(latest.select("row_key", "cells"), layout)
 
 
 def row_versions(records: DataFrame, bucket_span: int = 1 << 16) -> DataFrame:
@@ -87,21 +87,21 @@ def top_keys(records: DataFrame, k: int = 20) -> DataFrame:
     return top.select("row_key", "writes", rank.cast("int").alias("rank"))
 
 
-def fill_rates(table: DataFrame, layout: Layout) -> DataFrame:
+def fill_rates(latest: DataFrame, layout: Layout) -> DataFrame:
     """Per layout column, how many keyed rows hold a non-empty cell.
 
-    One pass with one counter per column; the single result row is then
-    turned into one row per column.
+    ``latest`` holds one ``cells`` array per row key.  Cells are exploded with
+    their position and counted per position: a partial aggregation with one
+    group per column, whatever the table size.
     """
-    counts = table.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(c) != "").alias(c) for c in layout.columns],
-    )
-    long = counts.unpivot(["rows"], list(layout.columns), "column_name", "filled")
     names = F.array(*[F.lit(c) for c in layout.columns])
-    return long.select(
-        "column_name",
-        (F.array_position(names, F.col("column_name")) - 1).cast("int").alias("position"),
+    long = latest.select(F.posexplode("cells").alias("position", "value"))
+    counts = long.groupBy("position").agg(
+        F.count_if(F.col("value") != "").alias("filled"), F.count(F.lit(1)).alias("rows")
+    )
+    return counts.select(
+        F.element_at(names, F.col("position") + 1).alias("column_name"),
+        F.col("position").cast("int").alias("position"),
         "filled",
         "rows",
         (F.col("filled") / F.col("rows")).alias("fill_ratio"),
@@ -128,24 +128,23 @@ def blanked_cells(records: DataFrame, layout: Layout) -> DataFrame:
     than aggregated in one task.
     """
     position = F.struct(*POSITION)
-    current = latest_rows(records, layout).select(
-        "row_key",
-        position.alias("_cur_pos"),
-        F.array(*[F.col(c) for c in layout.columns]).alias("_cur"),
+    current = latest_rows(records).select(
+        "row_key", position.alias("_cur_pos"), F.col("cells").alias("_cur")
     )
     earlier = accepted(records).join(current, "row_key").filter(position < F.col("_cur_pos"))
-    offers = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), F.col("_cur")[i].alias("cur"), F.col(c).alias("value"))
-            for i, c in enumerate(layout.columns)
-        ]
+    pairs = earlier.select(
+        *POSITION, "row_key", F.posexplode(F.arrays_zip(F.col("_cur").alias("cur"), F.col("cells").alias("value")))
     )
-    candidates = earlier.select(*POSITION, "row_key", F.inline(offers)).filter(
+    candidates = pairs.select(*POSITION, "row_key", "pos", "col.cur", "col.value").filter(
         (F.col("cur") == "") & (F.col("value") != "")
     )
-    best = candidates.groupBy("row_key", "column_name").agg(F.max(F.struct(*POSITION, "value")).alias("_b"))
+    best = candidates.groupBy("row_key", "pos").agg(F.max(F.struct(*POSITION, "value")).alias("_b"))
+    names = F.array(*[F.lit(c) for c in layout.columns])
     return best.select(
-        "row_key", "column_name", F.col("_b.value").alias("lost_value"), F.col("_b.offset").alias("lost_offset")
+        "row_key",
+        F.element_at(names, F.col("pos") + 1).alias("column_name"),
+        F.col("_b.value").alias("lost_value"),
+        F.col("_b.offset").alias("lost_offset"),
     )
 
 
@@ -163,29 +162,30 @@ def row_payloads(table: DataFrame, layout: Layout) -> DataFrame:
 
     body = {"Row": [{"key": b64(row_key), "Cell": [{"column": b64("CF:name"),
     "$": b64(cell)}, ...]}]}, cells in layout order, base64 of UTF-8 bytes.
+    ``table`` holds row_key and either the ``cells`` array or the named cells.
     """
-    cells = F.array(
-        *[
-            F.struct(F.lit(_b64(qualifier)).alias("column"), _b64_col(F.col(name)).alias("$"))
-            for name, qualifier in zip(layout.columns, layout.qualifiers)
-        ]
+    cells = F.col("cells") if "cells" in table.columns else F.array(*[F.col(c) for c in layout.columns])
+    qualifiers = F.array(*[F.lit(_b64(q)) for q in layout.qualifiers])
+    entries = F.transform(
+        cells, lambda cell, i: F.struct(F.element_at(qualifiers, i + 1).alias("column"), _b64_col(cell).alias("$"))
     )
-    row = F.struct(_b64_col(F.col("row_key")).alias("key"), cells.alias("Cell"))
+    row = F.struct(_b64_col(F.col("row_key")).alias("key"), entries.alias("Cell"))
     return table.select("row_key", F.to_json(F.struct(F.array(row).alias("Row"))).alias("body"))
 
 
-def subscriber_load(records: DataFrame, subscriber: str) -> DataFrame:
-    """Per subscriber (the ``subscriber`` cell): accepted messages, distinct
-    row keys and topics used.
+def subscriber_load(records: DataFrame, layout: Layout, subscriber: str) -> DataFrame:
+    """Per subscriber (the layout column ``subscriber``): accepted messages,
+    distinct row keys and topics used.
 
     Distinct keys are counted exactly in two aggregation steps (first per
     subscriber and key, then per subscriber), so a subscriber sending a large
     share of all messages is reduced on every task before the final count.
     """
-    per_key = accepted(records).groupBy(subscriber, "row_key").agg(
+    number = F.col("cells")[layout.columns.index(subscriber)].alias("subscriber")
+    per_key = accepted(records).groupBy(number, "row_key").agg(
         F.count(F.lit(1)).alias("_n"), F.min("topic").alias("_t0"), F.max("topic").alias("_t1")
     )
-    return per_key.groupBy(F.col(subscriber).alias("subscriber")).agg(
+    return per_key.groupBy("subscriber").agg(
         F.sum("_n").alias("messages"),
         F.count(F.lit(1)).alias("row_keys"),
         F.min("_t0").alias("first_topic"),

@@ -13,6 +13,12 @@ dropped (quotes mean nothing), and:
 
 All steps are built-in column expressions, so the same functions serve a
 batch DataFrame and a streaming micro-batch.
+
+Cells travel as one ``cells`` array (exactly one entry per layout column)
+through parsing, aggregation, joins and storage, and become named columns
+only where a result is shown (:func:`named_cells`).  One array expression per
+row keeps the generated code small enough for the JVM to compile, where 47
+separate cell expressions would not be.
 """
 
 from __future__ import annotations
@@ -67,8 +73,18 @@ def _row_key(fields: Column, count: Column, layout: Layout, sep: str = "-", trim
     return F.when(count >= layout.min_fields, strip_control(key) if trim else key)
 
 
-def _cells(fields: Column, layout: Layout) -> list[Column]:
-    return [strip_control(field_or_empty(fields, i)).alias(name) for i, name in enumerate(layout.columns)]
+def cells_array(fields: Column, layout: Layout) -> Column:
+    """The layout's cells as one array: fields padded with '' to the layout
+    width, extra fields dropped, each stripped of characters up to U+0020."""
+    width = len(layout.columns)
+    padded = F.slice(F.concat(fields, F.array_repeat(F.lit(""), width)), 1, width)
+    return F.transform(padded, strip_control)
+
+
+def named_cells(df: DataFrame, layout: Layout, cells: str = "cells") -> DataFrame:
+    """Replace the ``cells`` array by one named column per layout field."""
+    others = [c for c in df.columns if c != cells]
+    return df.select(*others, *[F.col(cells)[i].alias(name) for i, name in enumerate(layout.columns)])
 
 
 def keyed_records(
@@ -82,11 +98,11 @@ def keyed_records(
 ) -> DataFrame:
     """Parse and key every message.
 
-    Output: topic, partition, offset, [``extra``], [value], row_key, reason and,
-    with ``with_cells``, one column per layout field.  ``row_key`` is null
-    exactly when ``reason`` is set.  The payload is decoded once and split
-    once: the fields array is computed in its own projection and every cell
-    refers to it.  Acceptance depends only on the field count, a comma count
+    Output: topic, partition, offset, [``extra``], [value], row_key, reason
+    and, with ``with_cells``, the ``cells`` array (see :func:`named_cells`).
+    ``row_key`` is null exactly when ``reason`` is set.  The payload is
+    decoded once and split once: the fields array is computed in its own
+    projection and the key and cells refer to it.  Acceptance depends only on the field count, a comma count
     on the trimmed payload, so filtering on ``reason`` (pushed below the
     projections by the optimizer) never repeats the split.
 
@@ -99,7 +115,7 @@ def keyed_records(
         *carry, F.split(F.col("_t"), ",").alias("_fields"), comma_fields(F.col("_t")).alias("_n")
     )
     fields, count = F.col("_fields"), F.col("_n")
-    cells = _cells(fields, layout) if with_cells else []
+    cells = [cells_array(fields, layout).alias("cells")] if with_cells else []
     return split.select(
         *carry,
         _row_key(fields, count, layout, key_sep, key_trim).alias("row_key"),
@@ -113,7 +129,7 @@ def parse_records(messages: DataFrame, layout: Layout) -> DataFrame:
     split = messages.filter(F.col("value").isNotNull()).select(
         *MESSAGE_ID, _fields(F.col("value")).alias("_fields")
     )
-    return split.select(*MESSAGE_ID, *_cells(F.col("_fields"), layout))
+    return named_cells(split.select(*MESSAGE_ID, cells_array(F.col("_fields"), layout).alias("cells")), layout)
 
 
 def row_keys(messages: DataFrame, layout: Layout, sep: str = "-", trim: bool = False) -> DataFrame:
@@ -146,22 +162,28 @@ def failed_records(records: DataFrame) -> DataFrame:
 def to_cells(records: DataFrame, layout: Layout) -> DataFrame:
     """One (family, qualifier, value) cell per layout column of each accepted record."""
     accepted = records.filter(F.col("reason").isNull())
-    long = accepted.unpivot(
-        [*MESSAGE_ID, "row_key"], list(layout.columns), "qualifier", "value"
+    names = F.array(*[F.lit(c) for c in layout.columns])
+    long = accepted.select(*MESSAGE_ID, "row_key", F.posexplode("cells").alias("_pos", "value"))
+    return long.select(
+        *MESSAGE_ID, "row_key", F.lit(layout.family).alias("family"),
+        F.element_at(names, F.col("_pos") + 1).alias("qualifier"), "value",
     )
-    return long.select(*MESSAGE_ID, "row_key", F.lit(layout.family).alias("family"), "qualifier", "value")
 
 
-def late_arrivals(records: DataFrame, start_date: str, start_time: str, late_after_hours: float = 24.0) -> DataFrame:
+def late_arrivals(
+    records: DataFrame, layout: Layout, start_date: str, start_time: str, late_after_hours: float = 24.0
+) -> DataFrame:
     """Per topic partition: accepted messages, those produced more than
     ``late_after_hours`` after the call started, and the longest delay.
 
-    ``records`` carries the message ``timestamp`` and the cells named
-    ``start_date`` (yyyyMMdd) and ``start_time`` (HHmmss).  A call whose start
-    does not parse has no known delay and is not counted late.
+    ``records`` carries the message ``timestamp`` and the cells; ``start_date``
+    (yyyyMMdd) and ``start_time`` (HHmmss) name layout columns.  A call whose
+    start does not parse has no known delay and is not counted late.
     """
+    date = F.col("cells")[layout.columns.index(start_date)]
+    time = F.col("cells")[layout.columns.index(start_time)]
     # Both times are wall-clock times without zone, so no time-zone shift enters the delay.
-    started = F.try_to_timestamp(F.concat(F.col(start_date), F.col(start_time)), F.lit("yyyyMMddHHmmss"))
+    started = F.try_to_timestamp(F.concat(date, time), F.lit("yyyyMMddHHmmss"))
     delay_hours = F.timestamp_diff("MICROSECOND", started.cast("timestamp_ntz"), F.col("timestamp")) / 3.6e9
     accepted = records.filter(F.col("reason").isNull()).select("topic", "partition", delay_hours.alias("_delay"))
     return accepted.groupBy("topic", "partition").agg(

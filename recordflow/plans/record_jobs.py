@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from recordflow.operators import keyed, offsets
 from recordflow.operators import records as rec
 from recordflow.operators.layout import Layout, layout_from_table
+from recordflow.operators.partitioning import spread
 from recordflow.sinks import keyed_table
 from recordflow.sources import read_table
 from recordflow.workspace import run_dir
@@ -33,6 +34,11 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "cdr_messages")
 
 
+def spread_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages spread over the cores when parsing follows the scan directly."""
+    return spread(messages(spark, folder))
+
+
 def distinct(spark: SparkSession, folder: str) -> DataFrame:
     return rec.distinct_messages(messages(spark, folder))
 
@@ -57,13 +63,13 @@ def outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def _outcomes_any_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Outcomes without moving payloads: parse every row, then collapse copies
     on the small (topic, partition, offset, ok) rows only."""
-    keyed_msgs = rec.keyed_records(messages(spark, folder), layout(spark, folder), with_cells=False)
+    keyed_msgs = rec.keyed_records(spread_messages(spark, folder), layout(spark, folder), with_cells=False)
     return offsets.distinct_outcomes(rec.record_outcomes(keyed_msgs))
 
 
 def failed(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine table: failed messages with reason and raw payload, written then read."""
-    records = rec.keyed_records(messages(spark, folder), layout(spark, folder), with_cells=False, with_payload=True)
+    records = rec.keyed_records(spread_messages(spark, folder), layout(spark, folder), with_cells=False, with_payload=True)
     target = run_dir(spark, "failed_records")
     rec.failed_records(records).dropDuplicates(rec.MESSAGE_ID).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
@@ -106,7 +112,7 @@ def cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def _latest(spark: SparkSession, folder: str) -> tuple[DataFrame, Layout]:
     lay = layout(spark, folder)
-    records = rec.keyed_records(messages(spark, folder), lay)
+    records = rec.keyed_records(spread_messages(spark, folder), lay)
     return keyed.latest_rows(records, lay), lay
 
 
@@ -147,35 +153,35 @@ def top_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_rates(spark: SparkSession, folder: str) -> DataFrame:
     latest, lay = _latest(spark, folder)
-    return keyed.fill_rates(keyed.table_rows(latest, lay), lay)
+    return keyed.fill_rates(latest, lay)
 
 
 def distinct_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
-    records = rec.keyed_records(messages(spark, folder), layout(spark, folder), with_cells=False)
+    records = rec.keyed_records(spread_messages(spark, folder), layout(spark, folder), with_cells=False)
     return keyed.distinct_keys_approx(records)
 
 
 def blanked_cells(spark: SparkSession, folder: str) -> DataFrame:
     lay = layout(spark, folder)
-    return keyed.blanked_cells(rec.keyed_records(messages(spark, folder), lay), lay)
+    return keyed.blanked_cells(rec.keyed_records(spread_messages(spark, folder), lay), lay)
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: accepted messages produced more than a day after the call started."""
     lay = layout(spark, folder)
     records = rec.keyed_records(distinct(spark, folder), lay, extra=["timestamp"])
-    return rec.late_arrivals(records, "event_start_date", "event_start_time")
+    return rec.late_arrivals(records, lay, "event_start_date", "event_start_time")
 
 
 def subscriber_load(spark: SparkSession, folder: str) -> DataFrame:
     """Per subscriber number: accepted messages, distinct row keys and topics."""
     lay = layout(spark, folder)
-    return keyed.subscriber_load(rec.keyed_records(distinct(spark, folder), lay), lay.columns[0])
+    return keyed.subscriber_load(rec.keyed_records(distinct(spark, folder), lay), lay, lay.columns[0])
 
 
 def row_payloads(spark: SparkSession, folder: str) -> DataFrame:
     latest, lay = _latest(spark, folder)
-    return keyed.row_payloads(keyed.table_rows(latest, lay), lay)
+    return keyed.row_payloads(latest.select("row_key", "cells"), lay)
 
 
 # Reference SQL (DuckDB) over the views cdr_messages and cdr_layout.  A

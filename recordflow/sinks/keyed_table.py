@@ -2,7 +2,7 @@
 
 Layout under a table root::
 
-    rows/batch_id=N/       last write per row key within batch N, with its position
+    rows/batch_id=N/       last write per row key within batch N: position and cells array
     failed/batch_id=N/     messages that could not be keyed: reason, raw payload
     outcomes/batch_id=N/   one-offset range and success flag per message
     ranges/batch_id=N/     offset range and message count read per topic partition
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from recordflow.operators import keyed, offsets
 from recordflow.operators import records as rec
 from recordflow.operators.layout import Layout
+from recordflow.operators.partitioning import spread
 
 PARTS = ("rows", "failed", "outcomes", "ranges", "commits")
 
@@ -55,9 +56,7 @@ def _read_part(spark: SparkSession, root: str, part: str, schema: str) -> DataFr
     return spark.read.option("basePath", f"{root}/{part}").parquet(*folders).drop("batch_id")
 
 
-def _rows_schema(layout: Layout) -> str:
-    cells = ", ".join(f"`{c}` string" for c in layout.columns)
-    return f"row_key string, topic string, partition int, offset long, {cells}"
+ROWS_SCHEMA = "row_key string, topic string, partition int, offset long, cells array<string>"
 
 
 FAILED_SCHEMA = "topic string, partition int, offset long, reason string, payload binary"
@@ -73,12 +72,12 @@ def write_batch(messages: DataFrame, layout: Layout, root: str, batch_id: int) -
     message never stops the batch; it goes to the quarantine table.  An error
     while writing fails the batch so that it is replayed.
     """
-    records = rec.keyed_records(messages, layout, with_cells=True, with_payload=True)
+    records = rec.keyed_records(spread(messages), layout, with_cells=True, with_payload=True)
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         folder = f"batch_id={int(batch_id)}"
 
-        latest = keyed.latest_rows(records, layout)
+        latest = keyed.latest_rows(records)
         latest.write.mode("overwrite").parquet(f"{root}/rows/{folder}")
 
         failed = rec.failed_records(records).dropDuplicates(rec.MESSAGE_ID)
@@ -112,8 +111,7 @@ def upsert(spark: SparkSession, root: str, messages: DataFrame, layout: Layout,
 
 def read_latest(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
     """Last write per row key over all committed batches, with its position."""
-    stored = _read_part(spark, root, "rows", _rows_schema(layout))
-    return keyed.latest_rows(stored, layout)
+    return keyed.latest_rows(_read_part(spark, root, "rows", ROWS_SCHEMA))
 
 
 def read_table(spark: SparkSession, root: str, layout: Layout) -> DataFrame:

@@ -236,7 +236,7 @@ def test_parsing_cases(spark):
         r = got[i]
         assert r.row_key == key, payload
         if key is not None:
-            assert [r.a, r.b, r.c, r.d] == cells, payload
+            assert r.cells == cells, payload
         else:
             assert r.reason == ("null_payload" if payload is None else "missing_key_field")
 
