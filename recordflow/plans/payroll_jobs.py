@@ -8,7 +8,6 @@ returns, sits beside the job as a constant; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from recordflow.operators import payroll as pay

@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from recordflow.operators import spreadsheets as ss
 from recordflow.sinks.csv import read_csv, write_csv
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 # The site-tracker sheet and its expected header, in column order.
 SHEET = "test"
 SITE_HEADER = ["site_id", "site_name", "circle", "capacity", "active", "commissioned", "lac"]
-SPARK_TYPES = {"double": "double", "string": "string", "boolean": "boolean", "timestamp": "timestamp_ntz"}
+SPARK_TYPES = {"double": DoubleType(), "string": StringType(), "boolean": BooleanType(), "timestamp": TimestampNTZType()}
 
 
 def files(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +108,7 @@ def _typed(spark: SparkSession, folder: str, base: str) -> tuple[DataFrame, Stru
     inferred = {r["column_name"]: r["data_type"] for r in ss.infer_types(data, SITE_HEADER).collect()}
     types = {name: inferred[name] for name in SITE_HEADER}
     rows = ss.typed_rows(data, types)
-    schema = StructType([StructField(n, _parse_datatype_string(SPARK_TYPES[t])) for n, t in types.items()])
+    schema = StructType([StructField(n, SPARK_TYPES[t]) for n, t in types.items()])
     typed = rows.select("path", "row", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return typed, schema
 

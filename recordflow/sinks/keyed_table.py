@@ -29,9 +29,6 @@ from recordflow.operators import records as rec
 from recordflow.operators.layout import Layout
 from recordflow.operators.partitioning import spread
 
-PARTS = ("rows", "failed", "outcomes", "ranges", "commits")
-
-
 def _committed_folders(spark: SparkSession, root: str, part: str) -> list[str]:
     """Batch folders of one part whose write finished (they hold ``_SUCCESS``)."""
     jvm = spark.sparkContext._jvm
@@ -57,8 +54,6 @@ def _read_part(spark: SparkSession, root: str, part: str, schema: str) -> DataFr
 
 
 ROWS_SCHEMA = "row_key string, topic string, partition int, offset long, cells array<string>"
-
-
 FAILED_SCHEMA = "topic string, partition int, offset long, reason string, payload binary"
 OUTCOMES_SCHEMA = "topic string, partition int, from_offset long, until_offset long, ok boolean"
 RANGES_SCHEMA = "topic string, partition int, from_offset long, until_offset long, messages long"

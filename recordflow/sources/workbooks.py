@@ -228,10 +228,17 @@ def _cells_of_sheet(zf, part, strings, date_styles, epoch) -> Iterator[tuple]:
             yield row_here, col_no, "boolean", None, None, flag, None, "true" if flag else "false"
         elif ctype == "e":
             yield row_here, col_no, "error", v, None, None, None, v
+        elif v.strip() == "":
+            continue
         else:
             number = float(v)
+            when = None
             if 0 <= style < len(date_styles) and date_styles[style]:
-                when = epoch + dt.timedelta(days=number)
+                try:
+                    when = epoch + dt.timedelta(days=number)
+                except OverflowError:
+                    when = None  # a serial beyond the calendar stays a number
+            if when is not None:
                 yield row_here, col_no, "date", None, None, None, when, when.strftime("%Y-%m-%d")
             else:
                 yield row_here, col_no, "number", None, number, None, None, number_text(number)

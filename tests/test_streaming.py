@@ -171,3 +171,15 @@ def test_consumer_options():
         "startingOffsets": "latest",
         "kafka.max.poll.records": "5000",
     }
+
+
+def test_compacted_table_merges_like_history(spark, tmp_path):
+    history, snapshot = str(tmp_path / "h"), str(tmp_path / "s")
+    first, second = FILES[0] + FILES[1], FILES[2] + [_msg("t1", 0, 20, "k1,d,x,new")]
+    keyed_table.write_batch(spark.createDataFrame(first, MESSAGE_SCHEMA), LAYOUT, history, 0)
+    keyed_table.compact(spark, history, LAYOUT, snapshot)
+    for root in (history, snapshot):
+        keyed_table.write_batch(spark.createDataFrame(second, MESSAGE_SCHEMA), LAYOUT, root, 1)
+    got = sorted(map(tuple, keyed_table.read_table(spark, snapshot, LAYOUT).collect()))
+    assert got == sorted(map(tuple, keyed_table.read_table(spark, history, LAYOUT).collect()))
+    assert ("k1-d-x", "k1", "d", "x", "new") in got

@@ -155,3 +155,17 @@ def test_site_conflicts(spark):
     df = spark.createDataFrame(rows, "path string, row int, site_id string, site_name string, circle string, capacity string")
     got = [tuple(r) for r in ss.site_conflicts(df, "site_id", ["site_name", "circle", "capacity"]).collect()]
     assert got == [("1", 2, 2, 1, 1)]
+
+
+def test_decoder_edge_cells(spark):
+    rows = [row(1, '<c r="A1"><v></v></c>', n("B1", 1e12, 1), n("C1", 61, 1), f("D1", "A1", 3.5),
+                '<c r="E1" t="str"><f>x</f><v>text result</v></c>', s("F1", ""))]
+    content = workbook([("only", rows)])
+    df = spark.createDataFrame([("/d/edge.xlsx", bytearray(content))], "path string, content binary")
+    got = {r.col: (r.kind, r.text, r.number, r.date) for r in ss.cell_table(decode_workbooks(df)).collect()}
+    assert 1 not in got
+    assert got[2][0] == "number" and got[2][2] == 1e12
+    assert got[3] == ("date", None, None, dt.datetime(1900, 3, 1))
+    assert got[4] == ("number", None, 3.5, None)
+    assert got[5] == ("string", "text result", None, None)
+    assert got[6] == ("string", "", None, None)
