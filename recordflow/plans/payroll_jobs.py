@@ -20,6 +20,7 @@ REPORTED_PAY_BASIS = "per Hour"
 
 
 def payroll_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored export lines: source_file, line_no, value."""
     return read_table(spark, folder, "payroll_lines")
 
 
@@ -29,46 +30,57 @@ def parsed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def short_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine: lines with fewer than 16 fields, with their field count."""
     return pay.short_lines(payroll_lines(spark, folder)).select(*IDS, "value", "fields")
 
 
 def filter_basis(spark: SparkSession, folder: str, pay_basis: str = REPORTED_PAY_BASIS) -> DataFrame:
+    """Parsed lines of one pay basis (exact text), all 16 fields."""
     return pay.filter_pay_basis(parsed(spark, folder), pay_basis)
 
 
 def clean_salary(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary with '$' replaced by a space, a borough copy, pay basis and numeric amount."""
     return pay.clean_salary(parsed(spark, folder), keep=IDS)
 
 
 def unparsable_salaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed lines whose base salary does not read as a number."""
     return pay.unparsable_salaries(parsed(spark, folder), keep=IDS)
 
 
 def max_salary_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Greatest base salary per work borough, compared as text, over all pay bases."""
     return pay.max_salary_text(parsed(spark, folder))
 
 
 def salary_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact numeric salary total per work borough."""
     return pay.salary_sum(parsed(spark, folder))
 
 
 def salary_sum_by_basis(spark: SparkSession, folder: str) -> DataFrame:
+    """Line count and exact salary total per work borough and pay basis."""
     return pay.salary_sum_by_basis(parsed(spark, folder))
 
 
 def salary_stats(spark: SparkSession, folder: str, pay_basis: str = REPORTED_PAY_BASIS) -> DataFrame:
+    """Numeric highest and average salary per borough for one pay basis."""
     return pay.salary_stats(parsed(spark, folder), pay_basis)
 
 
 def pair_salary_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Right-side salary sums per borough and pay basis over the borough self-join."""
     return pay.pair_salary_sum(parsed(spark, folder))
 
 
 def salary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of annual salaries per borough."""
     return pay.salary_quantiles(parsed(spark, folder), "per Annum")
 
 
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Line texts that occur more than once, with copies and first occurrence."""
     return pay.duplicate_lines(payroll_lines(spark, folder))
 
 

@@ -27,10 +27,12 @@ UPSERT_CUTOFF = dt.datetime(2026, 3, 16, 0, 0, 0)
 
 
 def layout(spark: SparkSession, folder: str) -> Layout:
+    """The record layout, checked: 47 distinct names and key positions inside it."""
     return layout_from_table(read_table(spark, folder, "cdr_layout"))
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored message envelopes, redelivered copies included."""
     return read_table(spark, folder, "cdr_messages")
 
 
@@ -40,22 +42,27 @@ def spread_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per message: copies at the same (topic, partition, offset) collapse."""
     return rec.distinct_messages(messages(spark, folder))
 
 
 def decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message's payload as text (bad bytes replaced), untrimmed."""
     return rec.decode_records(distinct(spark, folder))
 
 
 def parse(spark: SparkSession, folder: str) -> DataFrame:
+    """The 47 named, trimmed cells of every message with a payload."""
     return rec.parse_records(distinct(spark, folder), layout(spark, folder))
 
 
 def row_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message's row key, or the reason it has none."""
     return rec.row_keys(distinct(spark, folder), layout(spark, folder))
 
 
 def outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message's one-offset range and success flag."""
     keyed_msgs = rec.keyed_records(distinct(spark, folder), layout(spark, folder), with_cells=False)
     return rec.record_outcomes(keyed_msgs)
 
@@ -94,18 +101,22 @@ def offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: counts, offset range, commit position, first failure, lag."""
     return offsets.partition_audit(_outcomes_any_copy(spark, folder))
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages delivered more than once at the same topic, partition and offset."""
     return offsets.duplicate_deliveries(messages(spark, folder))
 
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing offsets between consecutive messages of each topic partition."""
     return offsets.offset_gaps(messages(spark, folder))
 
 
 def cells(spark: SparkSession, folder: str) -> DataFrame:
+    """One family/qualifier/value cell per layout column of every accepted message."""
     lay = layout(spark, folder)
     return rec.to_cells(rec.keyed_records(distinct(spark, folder), lay), lay)
 
@@ -142,26 +153,31 @@ def upsert_after_cutoff(spark: SparkSession, folder: str, cutoff: dt.datetime =
 
 
 def row_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted write numbered per row key, oldest first, with the current one flagged."""
     records = rec.keyed_records(distinct(spark, folder), layout(spark, folder), with_cells=False)
     return keyed.row_versions(records)
 
 
 def top_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 row keys written most often, to expose skew."""
     records = rec.keyed_records(distinct(spark, folder), layout(spark, folder), with_cells=False)
     return keyed.top_keys(records, 20)
 
 
 def fill_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per layout column, the share of current keyed rows with a non-empty cell."""
     latest, lay = _latest(spark, folder)
     return keyed.fill_rates(latest, lay)
 
 
 def distinct_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct accepted row keys per topic."""
     records = rec.keyed_records(spread_messages(spark, folder), layout(spark, folder), with_cells=False)
     return keyed.distinct_keys_approx(records)
 
 
 def blanked_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells the current row has empty although an earlier write of the key filled them."""
     lay = layout(spark, folder)
     return keyed.blanked_cells(rec.keyed_records(spread_messages(spark, folder), lay), lay)
 
@@ -180,6 +196,7 @@ def subscriber_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """REST gateway JSON payload of every current keyed row."""
     latest, lay = _latest(spark, folder)
     return keyed.row_payloads(latest.select("row_key", "cells"), lay)
 

@@ -30,6 +30,7 @@ SPARK_TYPES = {"double": DoubleType(), "string": StringType(), "boolean": Boolea
 
 
 def files(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored workbook files (binaryFile schema)."""
     return read_table(spark, folder, "workbook_files")
 
 
@@ -48,10 +49,12 @@ def _report_left_out(spark: SparkSession, left_out: DataFrame, target: str) -> N
 
 
 def cell_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valued cell of every sheet of every readable workbook."""
     return ss.cell_table(decoded(spark, folder))
 
 
 def first_sheet_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of each workbook's first sheet; unreadable files are reported beside."""
     base = run_dir(spark, "first_sheet_cells")
     cells = decoded(spark, folder, f"{base}/cells")
     _report_left_out(spark, ss.unreadable(cells).withColumn("reason", F.lit("unreadable")), f"{base}/left_out")
@@ -59,6 +62,7 @@ def first_sheet_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sheet_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheets of every readable workbook with their positions and sizes."""
     return ss.sheet_list(decoded(spark, folder))
 
 
@@ -80,10 +84,12 @@ def _sheet_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def header_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Data rows of matching 'test' sheets as header-named text values."""
     return ss.header_rows(_sheet_cells(spark, folder), SITE_HEADER)
 
 
 def empty_as_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Header-named rows with empty cells turned into null."""
     return ss.empty_as_null(header_rows(spark, folder), SITE_HEADER)
 
 
@@ -93,10 +99,12 @@ def site_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """One type per header column, chosen from the cells' kinds."""
     return ss.infer_types(ss.data_cells(_sheet_cells(spark, folder), SITE_HEADER), SITE_HEADER)
 
 
 def bad_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that give no data row, with the first reason that applies."""
     return ss.bad_files(files(spark, folder), decoded(spark, folder), SHEET, SITE_HEADER)
 
 
