@@ -50,3 +50,11 @@ def test_record_filters_never_split(spark, sf0001):
     plan = plan_of(record_jobs.row_versions(spark, sf0001))
     filters = [line for line in plan.splitlines() if line.startswith("Condition")]
     assert filters and not any("split(" in line for line in filters)
+
+
+def test_command_line_runner(spark, sf0001, tmp_path):
+    from recordflow import run
+    out = str(tmp_path / "out")
+    run.main(["payroll_max_salary_text", sf0001, out])
+    got = sorted(map(tuple, spark.read.parquet(out).collect()))
+    assert got == sorted(map(tuple, payroll_jobs.max_salary_text(spark, sf0001).collect()))
