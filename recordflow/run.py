@@ -1,6 +1,6 @@
 """Run one named job from the command line and write its result.
 
-    spark-submit --py-files recordflow.zip -m recordflow.run JOB INPUT_FOLDER OUTPUT [--format parquet]
+    spark-submit --py-files recordflow.zip recordflow/run.py JOB INPUT_FOLDER OUTPUT [--format parquet]
 
 or ``python -m recordflow.run ...`` with PySpark installed.  INPUT_FOLDER holds
 the input tables as ``<name>.parquet``; the result is written to OUTPUT,
