@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from recordflow.operators import spreadsheets as ss
+from recordflow.operators.partitioning import spread
 from recordflow.sinks.csv import read_csv, write_csv
 from recordflow.sources import read_table
 from recordflow.sources.workbooks import decode_workbooks
@@ -37,8 +38,9 @@ def files(spark: SparkSession, folder: str) -> DataFrame:
 def decoded(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Decode all workbooks once, write the cell table and return it read back."""
     target = target or f"{run_dir(spark, 'workbooks')}/cells"
-    parallelism = spark.sparkContext.defaultParallelism
-    decode_workbooks(files(spark, folder), partitions=parallelism).write.mode("overwrite").parquet(target)
+    # Decoding is the expensive step: files arriving in fewer splits than
+    # there are cores are dealt out over the cores first.
+    decode_workbooks(spread(files(spark, folder))).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
