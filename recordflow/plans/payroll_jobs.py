@@ -1,7 +1,7 @@
 """Payroll jobs over ``payroll_lines`` (source_file, line_no, value).
 
 Each job reads the stored export lines, parses them once and runs one
-aggregate or filter.  Reference SQL for DuckDB, stating what each job
+aggregate or filter.  Expected-result SQL for DuckDB, stating what each job
 returns, sits beside the job as a constant; the tests compare the two.
 """
 
@@ -97,7 +97,7 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, target, PARSED_SCHEMA)
 
 
-# Reference SQL (DuckDB) over the view payroll_lines.  DuckDB lists start at 1;
+# Expected-result SQL (DuckDB) over the view payroll_lines.  DuckDB lists start at 1;
 # the 16th field is re-joined from the remaining parts.
 PARSED_SQL = """
 WITH l AS (

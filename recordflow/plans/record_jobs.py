@@ -201,7 +201,7 @@ def row_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.row_payloads(latest.select("row_key", "cells"), lay)
 
 
-# Reference SQL (DuckDB) over the views cdr_messages and cdr_layout.  A
+# Expected-result SQL (DuckDB) over the views cdr_messages and cdr_layout.  A
 # message is accepted when it has a payload holding at least 12 fields once
 # trailing empty fields are dropped; the byte-escaping text cast of DuckDB
 # keeps every comma, so the field count is exact.

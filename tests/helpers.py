@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL."""
+"""Comparison helpers: Spark results against DuckDB expected-result SQL."""
 
 from __future__ import annotations
 

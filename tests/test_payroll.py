@@ -1,4 +1,4 @@
-"""Payroll parsing and aggregates: hand-built cases and reference SQL."""
+"""Payroll parsing and aggregates: hand-built cases and expected-result SQL."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from recordflow.plans import payroll_jobs as jobs
 from tests.helpers import assert_same_rows, duck
 
 
+# Payroll lines below are made up for the tests; names and amounts are invented.
 def _line(borough, basis, salary, last="DOE", other="$0.00"):
     fields = ["2024", "AGENCY", last, "JO", "", "01/02/2003", borough, "CLERK", "ACTIVE",
               salary, basis, "2080", "$0.00", "0", "$0.00", other]
@@ -106,7 +107,7 @@ def test_short_line_fails_when_asked(spark):
     (jobs.parsed, jobs.PARSED_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
-def test_jobs_match_reference_sql(spark, data_root, job, sql, which):
+def test_jobs_match_expected_sql(spark, data_root, job, sql, which):
     import os
     folder = os.path.join(data_root, which)
     assert_same_rows(job(spark, folder), duck(folder, sql, ["payroll_lines"]))

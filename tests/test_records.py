@@ -209,6 +209,7 @@ def test_row_payloads_decode_back(spark, case):
 
 LAYOUT4 = Layout(columns=("a", "b", "c", "d"), family="CF1", key_positions=(0, 1, 2))
 
+# Made-up payloads for the tests, each with its expected key and cells.
 PARSING_CASES = [
     ("1,2,3,4", "1-2-3", ["1", "2", "3", "4"]),
     ("1,2,3", "1-2-3", ["1", "2", "3", ""]),
@@ -255,7 +256,7 @@ def test_layout_validation():
     (jobs.duplicate_deliveries, jobs.DUPLICATE_DELIVERIES_SQL),
     (jobs.offset_gaps, jobs.OFFSET_GAPS_SQL),
 ])
-def test_audits_match_reference_sql(spark, case, job, sql):
+def test_audits_match_expected_sql(spark, case, job, sql):
     from tests.helpers import assert_same_rows, duck
     folder, _ = case
     assert_same_rows(job(spark, folder), duck(folder, sql, ["cdr_messages"]))
@@ -263,6 +264,7 @@ def test_audits_match_reference_sql(spark, case, job, sql):
 
 def test_blanked_cells_hand_case(spark):
     from recordflow.operators.keyed import blanked_cells
+    # Made-up messages for the test.
     rows = [
         ("t", 0, 0, "1,2,3,4"), ("t", 0, 1, "1,2,3,5"), ("t", 0, 2, "1,2,3"),   # d blanked, lost '5'
         ("t", 1, 0, "a,b,c"), ("t", 1, 5, "a,b,c,x"),                           # refilled, nothing lost

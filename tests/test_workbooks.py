@@ -31,6 +31,7 @@ def site_row(r, site_id, name, circle, capacity, active, serial, lac):
 
 @pytest.fixture(scope="module")
 def files(spark):
+    # Every workbook here is made up for the tests: invented sites and values.
     good = workbook(
         [("notes", [row(1, s("A1", "made up for the test"))]),
          ("test", [header_row(),
@@ -49,7 +50,7 @@ def files(spark):
                                   site_row(2, 1, "x", "y", 1, True, 1, "z")])])
     repeated = workbook([("test", [row(1, *[s(f"{chr(65 + i)}1", h) for i, h in enumerate(HEADER + ["capacity"])])])])
     no_sheet = workbook([("Sheet1", [row(1, s("A1", "x"))]), ("empty", [])])
-    corrupt = good[: len(good) // 2]
+    corrupt = good[: len(good) // 2]  # deliberately truncated for the test
     legacy = b"\xd0\xcf\x11\xe0\xa1\xb1\x1a\xe1" + b"\x00" * 64  # made-up bytes shaped like an .xls header
     rows = [("/d/good.xlsx", good), ("/d/second.xlsx", second), ("/d/header_only.xlsx", header_only),
             ("/d/renamed.xlsx", renamed), ("/d/repeated.xlsx", repeated), ("/d/no_sheet.xlsx", no_sheet),
