@@ -133,6 +133,7 @@ def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     lay = layout(spark, folder)
     root = run_dir(spark, "cdr_table")
     keyed_table.write_batch(messages(spark, folder), lay, root, batch_id=0)
+    keyed_table.reconcile(spark, root, messages(spark, folder))
     return keyed_table.read_table(spark, root, lay)
 
 

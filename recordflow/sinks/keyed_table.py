@@ -145,6 +145,31 @@ def read_commits(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reconcile(spark: SparkSession, root: str, messages: DataFrame) -> dict[str, int]:
+    """Check the written tables against the input messages.
+
+    Every distinct message has exactly one outcome, accepted plus failed
+    equals the distinct messages, and the quarantine holds exactly the failed
+    ones.  Returns the counts; raises ``ValueError`` when they disagree.
+    """
+    outcome_counts = read_outcomes(spark, root).agg(
+        F.count(F.lit(1)).alias("outcomes"),
+        F.count_if("ok").alias("accepted"),
+        F.count_if(~F.col("ok")).alias("failed"),
+    ).first()
+    counts = {
+        "messages": messages.select(*rec.MESSAGE_ID).distinct().count(),
+        "outcomes": outcome_counts["outcomes"],
+        "accepted": outcome_counts["accepted"],
+        "failed": outcome_counts["failed"],
+        "quarantined": read_failed(spark, root).count(),
+    }
+    if not (counts["messages"] == counts["outcomes"] == counts["accepted"] + counts["failed"]
+            and counts["failed"] == counts["quarantined"]):
+        raise ValueError(f"keyed table at {root} does not reconcile with its input: {counts}")
+    return counts
+
+
 def compact(spark: SparkSession, root: str, layout: Layout, target: str) -> None:
     """Write the current rows, with positions, as batch 0 of a new table root.
 

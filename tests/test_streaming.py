@@ -183,3 +183,14 @@ def test_compacted_table_merges_like_history(spark, tmp_path):
     got = sorted(map(tuple, keyed_table.read_table(spark, snapshot, LAYOUT).collect()))
     assert got == sorted(map(tuple, keyed_table.read_table(spark, history, LAYOUT).collect()))
     assert ("k1-d-x", "k1", "d", "x", "new") in got
+
+
+def test_reconcile_counts_and_detects_loss(spark, tmp_path):
+    root = str(tmp_path / "t")
+    df = _all(spark)
+    keyed_table.write_batch(df, LAYOUT, root, 0)
+    counts = keyed_table.reconcile(spark, root, df)
+    assert counts == {"messages": 9, "outcomes": 9, "accepted": 6, "failed": 3, "quarantined": 3}
+    extra = spark.createDataFrame([_msg("t9", 0, 0, "z,z,z")], MESSAGE_SCHEMA)
+    with pytest.raises(ValueError):
+        keyed_table.reconcile(spark, root, df.unionByName(extra))
