@@ -78,14 +78,14 @@ def failed(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine table: failed messages with reason and raw payload, written then read."""
     records = rec.keyed_records(spread_messages(spark, folder), layout(spark, folder), with_cells=False, with_payload=True)
     target = run_dir(spark, "failed_records")
-    rec.failed_records(records).dropDuplicates(rec.MESSAGE_ID).write.mode("overwrite").parquet(target)
+    rec.failed_records(records).dropDuplicates(rec.MESSAGE_ID).write.parquet(target)
     return spark.read.parquet(target)
 
 
 def commit_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Commit position per topic partition, saved as an audit table and read back."""
     target = run_dir(spark, "commit_offsets")
-    offsets.commit_offsets(_outcomes_any_copy(spark, folder)).write.mode("overwrite").parquet(target)
+    offsets.commit_offsets(_outcomes_any_copy(spark, folder)).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -96,7 +96,7 @@ def offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
         messages(spark, folder).select(
             "topic", "partition", F.col("offset").alias("from_offset"),
             (F.col("offset") + 1).alias("until_offset"))))
-    ranges.write.mode("overwrite").parquet(target)
+    ranges.write.parquet(target)
     return spark.read.parquet(target)
 
 

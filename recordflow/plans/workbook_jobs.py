@@ -40,13 +40,13 @@ def decoded(spark: SparkSession, folder: str, target: str | None = None) -> Data
     target = target or f"{run_dir(spark, 'workbooks')}/cells"
     # Decoding is the expensive step: files arriving in fewer splits than
     # there are cores are dealt out over the cores first.
-    decode_workbooks(spread(files(spark, folder))).write.mode("overwrite").parquet(target)
+    decode_workbooks(spread(files(spark, folder))).write.parquet(target)
     return spark.read.parquet(target)
 
 
 def _report_left_out(spark: SparkSession, left_out: DataFrame, target: str) -> None:
     """Write the files left out, with their reason, beside the job's output."""
-    left_out.write.mode("overwrite").parquet(target)
+    left_out.write.parquet(target)
     log.warning("workbook files left out, with reasons, are listed in %s", target)
 
 

@@ -4,7 +4,7 @@
 
 or ``python -m recordflow.run ...`` with PySpark installed.  INPUT_FOLDER holds
 the input tables as ``<name>.parquet``; the result is written to OUTPUT,
-replacing earlier output.  Jobs that keep tables of their own (keyed table,
+which must not exist yet (nothing is ever overwritten).  Jobs that keep tables of their own (keyed table,
 quarantine, audits, CSV exports) write them under ``spark.checkpoint.dir``.
 """
 
@@ -75,7 +75,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "orc"])
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"recordflow-{args.job}").getOrCreate()
-    JOBS[args.job](spark, args.input_folder).write.mode("overwrite").format(args.format).save(args.output)
+    JOBS[args.job](spark, args.input_folder).write.format(args.format).save(args.output)
 
 
 if __name__ == "__main__":

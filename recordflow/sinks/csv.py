@@ -38,7 +38,10 @@ def write_csv(
     order_by: list[str] | None = None,
     columns: list[str] | None = None,
 ) -> None:
-    """Write ``df`` as CSV with a header, replacing earlier output at ``path``.
+    """Write ``df`` as CSV with a header into the new folder ``path``.
+
+    The folder must not exist: output is never overwritten, so a rerun writes
+    to a new folder and readers switch to it.
 
     ``num_files=1`` gives exactly one part file (all rows pass through one
     writer task, as a single file requires); ``None`` keeps the upstream
@@ -53,7 +56,7 @@ def write_csv(
         out = out.select(*columns)
     if num_files is not None:
         out = out.coalesce(num_files) if order_by else out.repartition(num_files)
-    out.write.mode("overwrite").options(**_WRITE).csv(path)
+    out.write.options(**_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

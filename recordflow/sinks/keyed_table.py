@@ -2,88 +2,97 @@
 
 Layout under a table root::
 
-    rows/batch_id=N/       last write per row key within batch N: position and cells array
-    failed/batch_id=N/     messages that could not be keyed: reason, raw payload
-    outcomes/batch_id=N/   one-offset range and success flag per message
-    ranges/batch_id=N/     offset range and message count read per topic partition
-    commits/batch_id=N/    commit position and first failed offset per topic partition
-
-Each batch writes its own folders in overwrite mode, so replaying a batch
-(after a failure between the writes and the stream checkpoint) rewrites the
-same folders and changes nothing.  Readers only see folders whose write
-committed (``_SUCCESS``).  The current table is the last write per key over
-all batches, chosen by (topic, partition, offset), never by batch number, so
-batch boundaries and late redeliveries cannot change it.  Read cost grows
-with the number of batches; :func:`compact` writes a snapshot that later
-batches can be merged into.
+    rows/batch_id=N/attempt=A/       last write per row key within batch N: position and cells array
+    failed/batch_id=N/attempt=A/     messages that could not be keyed: reason, raw payload
+    outcomes/batch_id=N/attempt=A/   one-offset range and success flag per message
+    ranges/batch_id=N/attempt=A/     offset range and message count read per topic partition
+    commits/batch_id=N/attempt=A/    commit position and first failed offset per topic partition
+    _batches/batch_id=N/attempt=A/   completion marker, written after the five tables
+
+Storage is append-only.  Every attempt at a batch writes new folders and,
+once all five tables are written, its completion marker.  Readers take one
+completed attempt per batch (all attempts of a batch read the same input and
+hold the same rows), so a batch replayed after a failure between its writes
+and the stream checkpoint changes no table, an attempt that died half-way is
+never read, and nothing is ever deleted.
+
+The current table is the last write per key over all batches, chosen by
+(topic, partition, offset), never by batch number, so batch boundaries and
+late redeliveries cannot change it.  Read cost grows with the number of
+batches; :func:`compact` writes a snapshot that later batches merge into.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from recordflow.operators import keyed, offsets
 from recordflow.operators import records as rec
 from recordflow.operators.layout import Layout
 from recordflow.operators.partitioning import spread
 
-def _committed_folders(spark: SparkSession, root: str, part: str) -> list[str]:
-    """Batch folders of one part whose write finished (they hold ``_SUCCESS``)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(f"{root}/{part}")
-    fs = base.getFileSystem(conf)
-    if not fs.exists(base):
-        return []
-    folders = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                folders.append(status.getPath().toString())
-    return sorted(folders)
-
-
-def _read_part(spark: SparkSession, root: str, part: str, schema: str) -> DataFrame:
-    folders = _committed_folders(spark, root, part)
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.option("basePath", f"{root}/{part}").parquet(*folders).drop("batch_id")
-
-
 ROWS_SCHEMA = "row_key string, topic string, partition int, offset long, cells array<string>"
 FAILED_SCHEMA = "topic string, partition int, offset long, reason string, payload binary"
 OUTCOMES_SCHEMA = "topic string, partition int, from_offset long, until_offset long, ok boolean"
 RANGES_SCHEMA = "topic string, partition int, from_offset long, until_offset long, messages long"
 COMMITS_SCHEMA = "topic string, partition int, commit_position long, first_failed_offset long"
+ATTEMPT = "batch_id long, attempt string"
+
+
+def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(f"{schema}, {ATTEMPT}").parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _completed(spark: SparkSession, root: str) -> DataFrame | None:
+    """One completed attempt per batch: (batch_id, attempt)."""
+    markers = _read_or_none(spark, f"{root}/_batches", "rows long")
+    if markers is None:
+        return None
+    return markers.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+
+
+def _read_part(spark: SparkSession, root: str, part: str, schema: str, keep_batch: bool = False) -> DataFrame:
+    """Rows of one table from the completed attempt of every batch."""
+    completed = _completed(spark, root)
+    stored = _read_or_none(spark, f"{root}/{part}", schema) if completed is not None else None
+    if stored is None:
+        return spark.createDataFrame([], f"{schema}, batch_id long" if keep_batch else schema)
+    kept = stored.join(completed, ["batch_id", "attempt"], "left_semi")
+    return kept.drop("attempt") if keep_batch else kept.drop("batch_id", "attempt")
 
 
 def write_batch(messages: DataFrame, layout: Layout, root: str, batch_id: int) -> None:
     """Parse, key and store one batch of messages (any envelope DataFrame).
 
-    The parsed batch is persisted once and feeds all five writes.  A bad
-    message never stops the batch; it goes to the quarantine table.  An error
-    while writing fails the batch so that it is replayed.
+    The parsed batch is persisted once and feeds all five writes; the
+    completion marker follows them.  A bad message never stops the batch; it
+    goes to the quarantine table.  An error while writing fails the batch so
+    that it is replayed.
     """
     records = rec.keyed_records(spread(messages), layout, with_cells=True, with_payload=True)
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    folder = f"batch_id={int(batch_id)}/attempt=a{uuid.uuid4().hex}"
     try:
-        folder = f"batch_id={int(batch_id)}"
-
-        latest = keyed.latest_rows(records)
-        latest.write.mode("overwrite").parquet(f"{root}/rows/{folder}")
-
+        keyed.latest_rows(records).write.parquet(f"{root}/rows/{folder}")
         failed = rec.failed_records(records).dropDuplicates(rec.MESSAGE_ID)
-        failed.write.mode("overwrite").parquet(f"{root}/failed/{folder}")
+        failed.write.parquet(f"{root}/failed/{folder}")
 
         outcomes = offsets.distinct_outcomes(rec.record_outcomes(records))
         outcomes = outcomes.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            outcomes.write.mode("overwrite").parquet(f"{root}/outcomes/{folder}")
-            offsets.offset_ranges(outcomes).write.mode("overwrite").parquet(f"{root}/ranges/{folder}")
-            offsets.commit_offsets(outcomes).write.mode("overwrite").parquet(f"{root}/commits/{folder}")
+            outcomes.write.parquet(f"{root}/outcomes/{folder}")
+            offsets.offset_ranges(outcomes).write.parquet(f"{root}/ranges/{folder}")
+            offsets.commit_offsets(outcomes).write.parquet(f"{root}/commits/{folder}")
+            marker = outcomes.agg(F.count(F.lit(1)).alias("rows"))
+            marker.coalesce(1).write.parquet(f"{root}/_batches/{folder}")
         finally:
             outcomes.unpersist()
     finally:
@@ -98,7 +107,7 @@ def upsert(spark: SparkSession, root: str, messages: DataFrame, layout: Layout,
     rows stay, and merging the same messages again (same ``batch_id``)
     changes nothing.  Returns the merged table.
     """
-    if _committed_folders(spark, root, "rows") == [] and batch_id != 0:
+    if batch_id != 0 and _completed(spark, root) is None:
         raise ValueError(f"no existing keyed table under {root}")
     write_batch(messages, layout, root, batch_id)
     return read_table(spark, root, layout)
@@ -125,10 +134,7 @@ def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def read_batch_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Offset range read per batch and topic partition (batch_id included)."""
-    folders = _committed_folders(spark, root, "ranges")
-    if not folders:
-        return spark.createDataFrame([], RANGES_SCHEMA + ", batch_id int")
-    return spark.read.option("basePath", f"{root}/ranges").parquet(*folders)
+    return _read_part(spark, root, "ranges", RANGES_SCHEMA, keep_batch=True)
 
 
 def read_ranges(spark: SparkSession, root: str) -> DataFrame:
@@ -171,10 +177,13 @@ def reconcile(spark: SparkSession, root: str, messages: DataFrame) -> dict[str,
 
 
 def compact(spark: SparkSession, root: str, layout: Layout, target: str) -> None:
-    """Write the current rows, with positions, as batch 0 of a new table root.
+    """Write the current rows, with positions, as batch 0 of a new table root
+    (rows only; the quarantine and audit tables stay with the history).
 
     Later batches written under ``target`` merge with the snapshot exactly as
     with the full history, so long-running ingest can bound its read cost.
     """
+    folder = f"batch_id=0/attempt=a{uuid.uuid4().hex}"
     latest = read_latest(spark, root, layout)
-    latest.write.mode("overwrite").parquet(f"{target}/rows/batch_id=0")
+    latest.write.parquet(f"{target}/rows/{folder}")
+    latest.agg(F.count(F.lit(1)).alias("rows")).coalesce(1).write.parquet(f"{target}/_batches/{folder}")

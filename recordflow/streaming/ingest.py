@@ -2,12 +2,13 @@
 
 Every micro-batch is parsed, keyed and written with
 :func:`recordflow.sinks.keyed_table.write_batch`: the keyed rows, the
-quarantine of failed messages and the offset audit tables, each in its own
-``batch_id=N`` folder.  Progress lives in the query checkpoint.  If the
-query stops between a batch's writes and its checkpoint commit, the restart
-replays that batch under the same id and overwrites the same folders, so
-every table ends as after an uninterrupted run.  A write error fails the
-batch (and the query) instead of skipping it; bad messages never do.
+quarantine of failed messages and the offset audit tables, then a completion
+marker.  Progress lives in the query checkpoint.  If the query stops between
+a batch's writes and its checkpoint commit, the restart replays that batch
+under the same id; readers take one completed attempt per batch, so every
+table ends as after an uninterrupted run and nothing is overwritten.  A write
+error fails the batch (and the query) instead of skipping it; bad messages
+never do.
 """
 
 from __future__ import annotations

@@ -194,3 +194,19 @@ def test_reconcile_counts_and_detects_loss(spark, tmp_path):
     extra = spark.createDataFrame([_msg("t9", 0, 0, "z,z,z")], MESSAGE_SCHEMA)
     with pytest.raises(ValueError):
         keyed_table.reconcile(spark, root, df.unionByName(extra))
+
+
+def test_attempt_without_marker_is_ignored(spark, tmp_path):
+    from recordflow.operators import keyed
+    from recordflow.operators import records as rec
+    root = str(tmp_path / "t")
+    keyed_table.write_batch(_all(spark), LAYOUT, root, 0)
+    before = _tables(spark, root)
+    # A batch that died after writing its rows but before its marker.
+    half = spark.createDataFrame([_msg("t1", 0, 99, "k1,d,x,lost")], MESSAGE_SCHEMA)
+    keyed.latest_rows(rec.keyed_records(half, LAYOUT)).write.parquet(f"{root}/rows/batch_id=1/attempt=adead")
+    assert _tables(spark, root) == before
+    keyed_table.write_batch(half, LAYOUT, root, 1)
+    assert ("k1-d-x", "k1", "d", "x", "lost") in _tables(spark, root)[0]
+    batches = sorted({r.batch_id for r in keyed_table.read_batch_ranges(spark, root).collect()})
+    assert batches == [0, 1]
