@@ -11,6 +11,7 @@ from recordflow.functions.text import (
     split_drop_trailing,
     split_limit,
     strip_control,
+    strip_fields,
 )
 
 __all__ = [
@@ -24,4 +25,5 @@ __all__ = [
     "split_drop_trailing",
     "split_limit",
     "strip_control",
+    "strip_fields",
 ]

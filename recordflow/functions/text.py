@@ -56,6 +56,16 @@ def field_or_empty(fields: Column, position: int) -> Column:
     return F.coalesce(F.get(fields, position), F.lit(""))
 
 
+def strip_fields(text: Column) -> Column:
+    """Strip characters up to U+0020 from both ends of every comma-separated field.
+
+    One regular-expression pass removes them around each comma and a final
+    strip handles the two ends, so the fields split from the result are
+    already trimmed; inner characters and U+00A0 are kept.
+    """
+    return strip_control(F.regexp_replace(text, r"[\x00-\x20]*,[\x00-\x20]*", ","))
+
+
 def strip_control(text: Column) -> Column:
     """Strip characters up to U+0020 from both ends (not U+00A0)."""
     return F.btrim(text, F.lit(CONTROL_AND_SPACE))

@@ -33,6 +33,7 @@ from recordflow.functions import (
     join_key,
     split_drop_trailing,
     strip_control,
+    strip_fields,
 )
 from recordflow.operators.layout import Layout
 
@@ -73,12 +74,13 @@ def _row_key(fields: Column, count: Column, layout: Layout, sep: str = "-", trim
     return F.when(count >= layout.min_fields, strip_control(key) if trim else key)
 
 
-def cells_array(fields: Column, layout: Layout) -> Column:
-    """The layout's cells as one array: fields padded with '' to the layout
-    width, extra fields dropped, each stripped of characters up to U+0020."""
+def cells_array(payload: Column, layout: Layout) -> Column:
+    """The layout's cells as one array from a payload without trailing commas:
+    fields stripped of characters up to U+0020, padded with '' to the layout
+    width, extra fields dropped.  Built from generated-code expressions only."""
     width = len(layout.columns)
-    padded = F.slice(F.concat(fields, F.array_repeat(F.lit(""), width)), 1, width)
-    return F.transform(padded, strip_control)
+    fields = F.split(strip_fields(payload), ",")
+    return F.slice(F.concat(fields, F.array_repeat(F.lit(""), width)), 1, width)
 
 
 def named_cells(df: DataFrame, layout: Layout, cells: str = "cells") -> DataFrame:
@@ -112,24 +114,26 @@ def keyed_records(
     carry = [*MESSAGE_ID, *(extra or []), *(["value"] if with_payload else [])]
     trimmed = messages.select(*carry, _trimmed_payload(F.col("value")).alias("_t"))
     split = trimmed.select(
-        *carry, F.split(F.col("_t"), ",").alias("_fields"), comma_fields(F.col("_t")).alias("_n")
+        *carry,
+        F.split(F.col("_t"), ",").alias("_fields"),
+        comma_fields(F.col("_t")).alias("_n"),
+        *([cells_array(F.col("_t"), layout).alias("_cells")] if with_cells else []),
     )
     fields, count = F.col("_fields"), F.col("_n")
-    cells = [cells_array(fields, layout).alias("cells")] if with_cells else []
+    cells = [F.col("_cells")] if with_cells else []
     return split.select(
         *carry,
         _row_key(fields, count, layout, key_sep, key_trim).alias("row_key"),
         _reason(count, layout).alias("reason"),
-        *cells,
+        *[c.alias("cells") for c in cells],
     )
 
 
 def parse_records(messages: DataFrame, layout: Layout) -> DataFrame:
     """The named, trimmed layout fields of every message with a payload."""
-    split = messages.filter(F.col("value").isNotNull()).select(
-        *MESSAGE_ID, _fields(F.col("value")).alias("_fields")
-    )
-    return named_cells(split.select(*MESSAGE_ID, cells_array(F.col("_fields"), layout).alias("cells")), layout)
+    present = messages.filter(F.col("value").isNotNull())
+    cells = cells_array(_trimmed_payload(F.col("value")), layout).alias("cells")
+    return named_cells(present.select(*MESSAGE_ID, cells), layout)
 
 
 def row_keys(messages: DataFrame, layout: Layout, sep: str = "-", trim: bool = False) -> DataFrame:
