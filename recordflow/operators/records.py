@@ -31,7 +31,6 @@ from recordflow.functions import (
     decode_utf8,
     field_or_empty,
     join_key,
-    split_drop_trailing,
     strip_control,
     strip_fields,
 )
@@ -52,10 +51,6 @@ def decode_records(messages: DataFrame) -> DataFrame:
     return messages.select(*MESSAGE_ID, decode_utf8(F.col("value")).alias("payload"))
 
 
-def _fields(value: Column) -> Column:
-    return split_drop_trailing(decode_utf8(value))
-
-
 def _trimmed_payload(value: Column) -> Column:
     """Decoded payload without trailing commas; its comma count + 1 is the field count."""
     return F.rtrim(decode_utf8(value), F.lit(","))
