@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.layout import Layout
+from recordflow.operators.partitioning import offset_range
 from recordflow.operators.records import MESSAGE_ID, named_cells
 
 POSITION = MESSAGE_ID  # order of writes to one key
 
 
+
 def accepted(records: DataFrame) -> DataFrame:
     """Keyed records that got a row key (``reason`` is null exactly then)."""
     if "reason" in records.columns:
@@ -57,7 +59,7 @@ def row_versions(records: DataFrame, bucket_span: int = 1 << 16) -> DataFrame:
     starting number, and the two add up to the exact version.
     """
     writes = accepted(records).select("row_key", *POSITION).withColumn(
-        "_bucket", F.floor(F.col("offset") / F.lit(bucket_span))
+        "_bucket", offset_range(bucket_span)
     )
     run = ["row_key", "topic", "partition", "_bucket"]
     local = writes.withColumn("_local", F.row_number().over(Window.partitionBy(*run).orderBy("offset")))

@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.operators.partitioning import offset_range
+
 PARTITION = ["topic", "partition"]
 
 
+
 def distinct_outcomes(outcomes: DataFrame) -> DataFrame:
     """Collapse redelivered messages: one outcome per (topic, partition, offset)."""
     return outcomes.dropDuplicates([*PARTITION, "from_offset"])
@@ -75,7 +78,7 @@ def offset_gaps(messages: DataFrame, bucket_span: int = 1 << 16) -> DataFrame:
     Together they give every gap exactly once.
     """
     offsets = messages.select(*PARTITION, "offset").distinct()
-    bucketed = offsets.withColumn("_bucket", F.floor(F.col("offset") / F.lit(bucket_span)))
+    bucketed = offsets.withColumn("_bucket", offset_range(bucket_span))
 
     inside_order = Window.partitionBy(*PARTITION, "_bucket").orderBy("offset")
     inside = (

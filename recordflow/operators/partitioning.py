@@ -9,7 +9,8 @@ over the cores, a shuffle that costs little because the input is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -18,3 +19,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def offset_range(span: int, column: str = "offset") -> Column:
+    """Number of the ``span``-wide range holding each offset.
+
+    Ordered work inside one hot key or partition is cut into these ranges so
+    that no window sorts a whole hot group.  Exact integer division: no
+    rounding through a double, whatever the offset's size.
+    """
+    return F.expr(f"`{column}` div {int(span)}")
