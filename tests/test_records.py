@@ -6,6 +6,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordflow.operators import records as rec
 from recordflow.operators.layout import Layout
@@ -311,3 +312,16 @@ def test_key_variant_with_underscore_and_trim(spark):
     df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
     got = {r.offset: (r.row_key, r.reason) for r in rec.row_keys(df, LAYOUT4, sep="_", trim=True).collect()}
     assert got == {0: ("1_2_3", None), 1: (None, "missing_key_field")}
+
+
+def test_gaps_and_versions_with_huge_offsets(spark):
+    from recordflow.operators.keyed import row_versions
+    from recordflow.operators.offsets import offset_gaps
+    base = 1 << 60
+    offs = [base + 1, base + 2, base + 9, base + (1 << 20) + 3]
+    df = spark.createDataFrame([("t", 0, o) for o in offs], "topic string, partition int, offset long")
+    got = sorted(tuple(r) for r in offset_gaps(df).collect())
+    assert got == [("t", 0, base + 3, base + 9, 6), ("t", 0, base + 10, base + (1 << 20) + 3, (1 << 20) - 7)]
+    keyed_rows = df.withColumn("row_key", F.lit("k")).withColumn("reason", F.lit(None).cast("string"))
+    versions = sorted((r.offset, r.version) for r in row_versions(keyed_rows).collect())
+    assert versions == [(o, i) for i, o in enumerate(offs, 1)]
