@@ -188,3 +188,34 @@ def site_conflicts(rows: DataFrame, key: str, compared: list[str]) -> DataFrame:
         cond = F.col(f"{c}_values") > 1
         differs = cond if differs is None else differs | cond
     return counts.filter((F.col("workbooks") > 1) & differs)
+
+
+def header_table(sheet_cells: DataFrame) -> DataFrame:
+    """Per file: header_row, header texts and their columns, in column order."""
+    return _header_table(sheet_cells, []).drop("matches")
+
+
+def unique_names(header: list[str]) -> list[str]:
+    """Column names from header texts: a blank name becomes ``_c<i>`` and a
+    repeated one gets its position appended (``name_<i>``)."""
+    names: list[str] = []
+    seen: set[str] = set()
+    for i, text in enumerate(header):
+        name = text if text.strip() else f"_c{i}"
+        if name in seen:
+            name = f"{name}_{i}"
+        seen.add(name)
+        names.append(name)
+    return names
+
+
+def named_data_cells(sheet_cells: DataFrame, headers: DataFrame, names: list[str]) -> DataFrame:
+    """Data-row cells named by position in each file's own header row.
+
+    ``headers`` is :func:`header_table`; every file's header has len(names)
+    cells, and the i-th header cell's column gets ``names[i]``.
+    """
+    data = sheet_cells.join(headers, FILE).filter(F.col("row") > F.col("header_row"))
+    position = F.array_position("header_cols", F.col("col")).cast("int")
+    name = F.when(position > 0, F.element_at(F.array(*[F.lit(n) for n in names]), position))
+    return data.withColumn("name", name).drop("header_row", "header", "header_cols")

@@ -170,3 +170,32 @@ def test_decoder_edge_cells(spark):
     assert got[4] == ("number", None, 3.5, None)
     assert got[5] == ("string", "text result", None, None)
     assert got[6] == ("string", "", None, None)
+
+
+def test_read_excel_from_files(spark, tmp_path):
+    from recordflow.sources.excel import excel_to_csv, read_cells, read_excel
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    # Made-up workbooks for the test: same header, one with a blank and a repeated name.
+    hdr = row(1, s("A1", "id"), s("B1", "name"), s("C1", ""), s("D1", "name"))
+    (folder / "a.xlsx").write_bytes(workbook([("data", [hdr, row(2, n("A2", 1), s("B2", "x"), s("C2", ""), n("D2", 5)),
+                                                        row(3, n("A3", 2), e("B3"), b("C3", True), s("D3", "7"))])]))
+    (folder / "b.xlsx").write_bytes(workbook([("other", [row(1, s("A1", "junk"))]),
+                                              ("data", [hdr, row(4, n("A4", 3), s("B4", ""), b("C4", False))])]))
+    path = str(folder / "*.xlsx")
+    table = read_excel(spark, path, sheet="data", keep_position=True)
+    assert [(f.name, f.dataType.simpleString()) for f in table.schema.fields] == [
+        ("path", "string"), ("row", "int"), ("id", "double"), ("name", "string"), ("_c2", "boolean"),
+        ("name_3", "string")]
+    got = sorted((os.path.basename(r.path), r.row, r.id, r.name, r._c2, r.name_3) for r in table.collect())
+    assert got == [("a.xlsx", 2, 1.0, "x", None, "5"), ("a.xlsx", 3, 2.0, None, True, "7"),
+                   ("b.xlsx", 4, 3.0, None, False, None)]
+    kept = {r.id: r.name for r in read_excel(spark, path, sheet="data", empty_as_null=False).collect()}
+    assert kept == {1.0: "x", 2.0: "#N/A", 3.0: ""}
+    plain = read_excel(spark, path, sheet="data", header=False, infer_schema=False)
+    assert plain.columns == ["_c0", "_c1", "_c2", "_c3"] and plain.count() == 5
+    assert read_cells(spark, path, sheet=0).select("sheet").distinct().count() == 2
+    with pytest.raises(ValueError):
+        read_excel(spark, path, sheet=0)
+    back = excel_to_csv(spark, path, str(tmp_path / "csv"), sheet="data")
+    assert [tuple(r) for r in back.collect()] == [(1.0, "x", None, "5"), (2.0, None, True, "7"), (3.0, None, False, None)]
