@@ -193,3 +193,19 @@ def subscriber_load(records: DataFrame, layout: Layout, subscriber: str) -> Data
         F.min("_t0").alias("first_topic"),
         F.max("_t1").alias("last_topic"),
     )
+
+
+def key_collisions(records: DataFrame) -> DataFrame:
+    """Row keys that different key-field combinations produce.
+
+    The separator is not escaped, so ('a-b', 'c') and ('a', 'b-c') give the
+    same key and overwrite each other.  ``records`` carries ``key_parts``.
+    Counting runs in two aggregation steps (per key and parts, then per key),
+    each reduced on every task first.
+    """
+    per_parts = accepted(records).groupBy("row_key", "key_parts").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        per_parts.groupBy("row_key")
+        .agg(F.count(F.lit(1)).alias("variants"), F.sum("_n").alias("messages"))
+        .filter(F.col("variants") > 1)
+    )

@@ -92,6 +92,7 @@ def keyed_records(
     extra: list[str] | None = None,
     key_sep: str = "-",
     key_trim: bool = False,
+    with_key_parts: bool = False,
 ) -> DataFrame:
     """Parse and key every message.
 
@@ -99,12 +100,14 @@ def keyed_records(
     and, with ``with_cells``, the ``cells`` array (see :func:`named_cells`).
     ``row_key`` is null exactly when ``reason`` is set.  The payload is
     decoded once and split once: the fields array is computed in its own
-    projection and the key and cells refer to it.  Acceptance depends only on the field count, a comma count
-    on the trimmed payload, so filtering on ``reason`` (pushed below the
-    projections by the optimizer) never repeats the split.
+    projection and the key and cells refer to it.  Acceptance depends only on
+    the field count, a comma count on the trimmed payload, so filtering on
+    ``reason`` (pushed below the projections by the optimizer) never repeats
+    the split.
 
     Key parts are joined untrimmed with ``key_sep``; ``key_trim`` strips the
     joined key (``key_sep="_", key_trim=True`` gives the underscore form).
+    ``with_key_parts`` adds the parts themselves as the array ``key_parts``.
     """
     carry = [*MESSAGE_ID, *(extra or []), *(["value"] if with_payload else [])]
     trimmed = messages.select(*carry, _trimmed_payload(F.col("value")).alias("_t"))
@@ -121,6 +124,8 @@ def keyed_records(
         _row_key(fields, count, layout, key_sep, key_trim).alias("row_key"),
         _reason(count, layout).alias("reason"),
         *[c.alias("cells") for c in cells],
+        *([F.array(*[field_or_empty(fields, p) for p in layout.key_positions]).alias("key_parts")]
+          if with_key_parts else []),
     )
 
 

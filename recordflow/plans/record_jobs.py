@@ -196,6 +196,13 @@ def subscriber_load(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.subscriber_load(rec.keyed_records(distinct(spark, folder), lay), lay, lay.columns[0])
 
 
+def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Row keys built from different key fields (the separator is not escaped)."""
+    lay = layout(spark, folder)
+    records = rec.keyed_records(distinct(spark, folder), lay, with_cells=False, with_key_parts=True)
+    return keyed.key_collisions(records)
+
+
 def row_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """REST gateway JSON payload of every current keyed row."""
     latest, lay = _latest(spark, folder)

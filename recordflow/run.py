@@ -51,6 +51,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "cdr_blanked_cells": record_jobs.blanked_cells,
     "cdr_late_arrivals": record_jobs.late_arrivals,
     "cdr_subscriber_load": record_jobs.subscriber_load,
+    "cdr_key_collisions": record_jobs.key_collisions,
     "row_publish": record_jobs.row_payloads,
     "topic_stream": stream_jobs.topic_stream,
     "excel_cell_scan": workbook_jobs.cell_scan,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from recordflow.operators import records as rec
 from recordflow.operators.layout import Layout
 from recordflow.plans import record_jobs as jobs
-from tests.record_model import Model
+from tests.record_model import Model, fields_of
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -325,3 +325,24 @@ def test_gaps_and_versions_with_huge_offsets(spark):
     keyed_rows = df.withColumn("row_key", F.lit("k")).withColumn("reason", F.lit(None).cast("string"))
     versions = sorted((r.offset, r.version) for r in row_versions(keyed_rows).collect())
     assert versions == [(o, i) for i, o in enumerate(offs, 1)]
+
+
+def test_key_collisions(spark, case):
+    folder, model = case
+    parts = defaultdict(Counter)
+    for mid, (key, _, _) in model.accepted().items():
+        fields = fields_of(model.messages[mid]["value"])
+        parts[key][tuple(fields[p] for p in model.keys)] += 1
+    want = {k: (len(v), sum(v.values())) for k, v in parts.items() if len(v) > 1}
+    got = {r.row_key: (r.variants, r.messages) for r in jobs.key_collisions(spark, folder).collect()}
+    assert got == want
+
+
+def test_key_collisions_hand_case(spark):
+    from recordflow.operators.keyed import key_collisions
+    # Made-up payloads: two different key-field combinations give 'a-b-c-d'.
+    rows = [("t", 0, 0, "a-b,c,d"), ("t", 0, 1, "a,b-c,d"), ("t", 0, 2, "a,b-c,d"), ("t", 0, 3, "x,y,z")]
+    df = spark.createDataFrame([(t, p, o, bytearray(v.encode())) for t, p, o, v in rows],
+                               "topic string, partition int, offset long, value binary")
+    got = [tuple(r) for r in key_collisions(rec.keyed_records(df, LAYOUT4, with_key_parts=True)).collect()]
+    assert got == [("a-b-c-d", 2, 3)]
