@@ -153,7 +153,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .select(F.col("node").alias("row"),
                       F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("part")))
-    links = (signed.select("row", "signature", "text").join(placed, "row")
+    # a merge join at every size, so that small runs show the plan of large ones
+    links = (signed.select("row", "signature", "text").join(placed.hint("merge"), "row")
              .repartition("part").sortWithinPartitions("part", "row")
              .mapInArrow(lambda x: _confirmed(x, words, percent), "a long, b long"))
     roots = components(links)
