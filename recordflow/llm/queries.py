@@ -2,13 +2,36 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
+from ..workspace import run_dir
 from .near_duplicates import near_duplicates
+from .packing import cut_documents, pack
+from .token_files import read_token_files, write_token_files
+
+
+def _tokenizer() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document piece in sequences of 2048 tokens."""
+    pieces = cut_documents(read_table(spark, folder, "documents"), _tokenizer())
+    return pack(pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) as ids_crc32"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, on four-word shingles."""
     found = near_duplicates(read_table(spark, folder, "documents"), words=4)
     return found.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id as kept")
+
+
+def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, read them back and return their digests."""
+    target = run_dir(spark, "token_files")
+    write_token_files(read_table(spark, folder, "documents"), target, _tokenizer())
+    return read_token_files(spark, target).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) as ids_crc32")
