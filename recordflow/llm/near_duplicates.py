@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..workspace import run_dir
 from .components import components
@@ -62,7 +63,7 @@ def _signed(batches: Iterator[pa.RecordBatch], words: int, signer: Signer) -> It
     is_word = word_table(SPACE)
     for batch in batches:
         count, set_id, signature, buckets = [], [], [], []
-        for text in batch["text"]:
+        for text in batch["doc"].field("text"):
             value = text.as_buffer()
             items = shingles(word_hashes(lower_ascii(value.to_pybytes()), is_word), words) if value else []
             count.append(len(items))
@@ -74,9 +75,9 @@ def _signed(batches: Iterator[pa.RecordBatch], words: int, signer: Signer) -> It
             signature.append(minima.astype(np.uint8).tobytes())
             buckets.append(signer.buckets(minima))
         yield pa.RecordBatch.from_arrays(
-            [batch["row"], batch["doc_id"], batch["text"], pa.array(count, pa.int64()), pa.array(set_id, pa.binary()),
+            [batch["row"], batch["doc"], pa.array(count, pa.int64()), pa.array(set_id, pa.binary()),
              pa.array(signature, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))],
-            ["row", "doc_id", "text", "n_shingles", "set_id", "signature", "buckets"])
+            ["row", "doc", "n_shingles", "set_id", "signature", "buckets"])
 
 
 def _similar(a: set, b: set, percent: int) -> bool:
@@ -112,32 +113,20 @@ def _confirmed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> I
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = 32, rows: int = 4) -> DataFrame:
-    """Group documents whose word shingle sets are similar.
+def _sign(docs: DataFrame, folder: str, words: int, signer: Signer) -> DataFrame:
+    """Write every row, numbered, with its set's size, identity, signature and buckets."""
+    columns = [F.col(c).cast({"doc_id": "long", "text": "string"}.get(c, kind)).alias(c) for c, kind in docs.dtypes]
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*columns).alias("doc"))
+    schema = (StructType(rows.schema.fields).add("n_shingles", "long").add("set_id", "binary")
+              .add("signature", "binary").add("buckets", "array<long>"))
+    rows.mapInArrow(lambda x: _signed(x, words, signer), schema).write.parquet(f"{folder}/signed")
+    return docs.sparkSession.read.parquet(f"{folder}/signed")
 
-    Words are runs between ASCII white space with A to Z lowered.  Two documents
-    are linked when 100 * common shingles >= ``percent`` * all their shingles.
-
-    ``docs`` needs doc_id (long) and text; other columns are ignored.  Returns one
-    row per input row: ``doc_id``, ``row`` (number of the input row), ``n_shingles``,
-    ``component_id`` (smallest doc_id reachable over links, itself included) and
-    ``kept`` (true for exactly one row of each group, one with the smallest doc_id).
-    Texts that are null, empty or only white space have no shingles and stay
-    alone; so their component_id is their own doc_id and they are kept.  A text of
-    fewer words than ``words`` counts as one shingle.  Repeated rows and repeated
-    doc_ids are separate documents.  A null doc_id never is a component's name
-    unless no member has another.
-    """
-    spark = docs.sparkSession
-    folder = run_dir(spark, "near_duplicates")
-    signer = Signer(bands, rows)
-    (docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                 F.col("text").cast("string").alias("text"))
-     .mapInArrow(lambda x: _signed(x, words, signer),
-                 "row long, doc_id long, text string, n_shingles long, set_id binary, signature binary, buckets array<long>")
-     .write.parquet(f"{folder}/signed"))
-    signed = spark.read.parquet(f"{folder}/signed")
 
+def _group(signed: DataFrame, folder: str, words: int, percent: int) -> DataFrame:
+    """Columns row, doc_id, n_shingles, component_id and kept for every signed row."""
+    spark = signed.sparkSession
+    signed = signed.withColumn("doc_id", F.col("doc.doc_id"))
     classes = (signed.where("set_id is not null").groupBy("set_id")
                .agg(F.min("row").alias("row"), F.min("doc_id").alias("least_id")))
     classes.write.parquet(f"{folder}/classes")
@@ -154,7 +143,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
               .select(F.col("node").alias("row"),
                       F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("part")))
     # a merge join at every size, so that small runs show the plan of large ones
-    links = (signed.select("row", "signature", "text").join(placed.hint("merge"), "row")
+    links = (signed.select("row", "signature", "doc.text").join(placed.hint("merge"), "row")
              .repartition("part").sortWithinPartitions("part", "row")
              .mapInArrow(lambda x: _confirmed(x, words, percent), "a long, b long"))
     roots = components(links)
@@ -170,3 +159,32 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
              .select("row", F.lit(True).alias("kept")))
     return out.join(first, "row", "left").select(
         "row", "doc_id", "n_shingles", "component_id", F.coalesce("kept", F.lit(False)).alias("kept"))
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = 32, rows: int = 4) -> DataFrame:
+    """Group documents whose word shingle sets are similar.
+
+    Words are runs between ASCII white space with A to Z lowered.  Two documents
+    are linked when 100 * common shingles >= ``percent`` * all their shingles.
+
+    ``docs`` needs doc_id (long) and text; other columns are ignored.  Returns one
+    row per input row: ``row`` (number of the input row), ``doc_id``, ``n_shingles``,
+    ``component_id`` (smallest doc_id reachable over links, itself included) and
+    ``kept`` (true for exactly one row of each group, one with the smallest doc_id).
+    Texts that are null, empty or only white space have no shingles and stay
+    alone; so their component_id is their own doc_id and they are kept.  A text of
+    fewer words than ``words`` counts as one shingle.  Repeated rows and repeated
+    doc_ids are separate documents.  A null doc_id never is a component's name
+    unless no member has another.
+    """
+    folder = run_dir(docs.sparkSession, "near_duplicates")
+    signed = _sign(docs.select("doc_id", "text"), folder, words, Signer(bands, rows))
+    return _group(signed, folder, words, percent)
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = 32, rows: int = 4) -> DataFrame:
+    """``docs`` with one row of each group that ``near_duplicates`` finds, all columns kept."""
+    folder = run_dir(docs.sparkSession, "near_duplicates")
+    signed = _sign(docs, folder, words, Signer(bands, rows))
+    dropped = _group(signed, folder, words, percent).where("not kept").select("row")
+    return signed.select("row", "doc").join(dropped, "row", "left_anti").select("doc.*")

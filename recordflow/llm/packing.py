@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..workspace import run_dir
-from .tokens import ID_BYTES, Encoder, flushed, read_tokenizer
+from .tokens import ID_BYTES, encoder, flushed, read_tokenizer
 
 BLOCK_ITEMS = 20_000
 NEARLY_FULL = 1 / 256  # share of a final bin that may stay free
@@ -29,12 +29,12 @@ _PIECES = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("piece", pa.i
 
 
 def _cut(batches: Iterator[pa.RecordBatch], definition: str, length: int, end: bytes) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(definition)
+    encode = encoder(definition).encode
 
     def pieces() -> Iterator[tuple]:
         for batch in batches:
             for row, doc_id, text in zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoder.encode(text.as_py() or "") + end
+                ids = encode(text.as_py() or "") + end
                 total, start, piece = len(ids) // ID_BYTES, 0, 0
                 stop = total % length or min(total, length)
                 while start < total:

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tokens import ID_BYTES, Encoder, flushed, read_tokenizer
+from .tokens import ID_BYTES, encoder, flushed, read_tokenizer
 
 SAMPLE_DOCUMENTS = 1000  # for the dictionary
 SAMPLE_CHARACTERS = 8000  # of each sampled document
@@ -60,7 +60,7 @@ def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, definition: str, dictionary: bytes,
            end: bytes) -> Iterator[pa.RecordBatch]:
-    encoder, place = Encoder(definition), TaskContext.get().partitionId()
+    encode, place = encoder(definition).encode, TaskContext.get().partitionId()
     squeeze = zstandard.ZstdCompressor(level=1, dict_data=_dictionary(dictionary)).compress
     files, base = _open(folder)
     name, at, entries = uuid.uuid4().hex, 0, []
@@ -71,7 +71,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, definition: str, dict
     with files.open_output_stream(f"{base}/data/{name}.tokens") as out:
         while first is not None:
             for doc_id, text in zip(first["doc_id"].to_pylist(), first["text"]):
-                ids = encoder.encode(text.as_py() or "") + end
+                ids = encode(text.as_py() or "") + end
                 frame = squeeze(ids)
                 out.write(frame)
                 entries.append((NO_ID if doc_id is None else doc_id, at, len(frame), len(ids) // ID_BYTES))
@@ -96,9 +96,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def serialized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
+        encode = encoder(definition).encode
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([encoder.encode(t) for t in batch["text"].to_pylist()], pa.binary())], ["ids"])
+            yield pa.RecordBatch.from_arrays([pa.array([encode(t) for t in batch["text"].to_pylist()], pa.binary())], ["ids"])
 
     count = docs.count()
     share = min(1.0, 1.2 * SAMPLE_DOCUMENTS / max(count, 1))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import sys
+import types
 from array import array
 from collections.abc import Iterator
 
@@ -10,7 +12,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-REMEMBERED = 500_000  # words an encoder keeps, about 100 MB
+REMEMBERED = 350_000  # words in each of two generations an encoder keeps, about 150 MB in all
 FLUSH_BYTES = 4 << 20
 
 
@@ -45,6 +47,7 @@ class _Ids(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.model, self.letters = tokenizer, tokenizer.model, byte_letters()
+        self.older: dict[str, bytes] = {}
         self.marks = {mark: self.whole(mark) for mark in ".,;:!?\n"}
 
     def whole(self, text: str) -> bytes:
@@ -56,7 +59,16 @@ class _Ids(dict):
             return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
         return self.whole(space + word)
 
+    def trim(self) -> None:
+        """Forget words that were not seen since the last time this many were new."""
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+
     def __missing__(self, word: str) -> bytes:
+        if word in self.older:
+            self[word] = self.older[word]
+            return self[word]
         line = word[:1] == "\n"
         if word[line:].split() != [word[line:]]:
             raise _Unclear
@@ -94,8 +106,7 @@ class Encoder:
         if not text:
             return b""
         if self.by_word:
-            if len(self.ids) > REMEMBERED:
-                self.ids.clear()
+            self.ids.trim()
             first, *words = text.replace("\n", " \n").split(" ")
             try:
                 if first.split() == [first]:
@@ -105,6 +116,18 @@ class Encoder:
         return self.ids.whole(text)
 
 
+def encoder(definition: str) -> Encoder:
+    """The encoder for a tokenizer file's text, kept for later tasks of this process.
+
+    Each task brings its own copy of this module, so the encoder is kept in a module
+    that belongs to the process.
+    """
+    kept = sys.modules.setdefault("recordflow_kept_encoders", types.ModuleType("recordflow_kept_encoders"))
+    if getattr(kept, "definition", None) != definition:
+        kept.definition, kept.encoder = definition, Encoder(definition)
+    return kept.encoder
+
+
 def flushed(rows: Iterator[tuple], schema: pa.Schema, weigh: int) -> Iterator[pa.RecordBatch]:
     """Batches of ``rows`` with about FLUSH_BYTES in column number ``weigh``."""
     held, size = [], 0
