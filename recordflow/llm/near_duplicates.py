@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from ..workspace import run_dir
 from .components import components
@@ -117,8 +117,8 @@ def _sign(docs: DataFrame, folder: str, words: int, signer: Signer) -> DataFrame
     """Write every row, numbered, with its set's size, identity, signature and buckets."""
     columns = [F.col(c).cast({"doc_id": "long", "text": "string"}.get(c, kind)).alias(c) for c, kind in docs.dtypes]
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*columns).alias("doc"))
-    schema = (StructType(rows.schema.fields).add("n_shingles", "long").add("set_id", "binary")
-              .add("signature", "binary").add("buckets", "array<long>"))
+    schema = (StructType([*rows.schema.fields]).add("n_shingles", "long").add("set_id", "binary")
+              .add("signature", "binary").add("buckets", ArrayType(LongType())))
     rows.mapInArrow(lambda x: _signed(x, words, signer), schema).write.parquet(f"{folder}/signed")
     return docs.sparkSession.read.parquet(f"{folder}/signed")
 
