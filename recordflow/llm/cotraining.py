@@ -35,7 +35,8 @@ def text_view(text: str | None) -> np.ndarray:
     lines, size, counts = line_features(text or "")
     share = size / max(size.sum(), 1)
     words = max(counts["n_words"], 1)
-    return np.r_[share @ lines, lines.max(axis=0)[[1, 4]], counts["n_repeat_words"] / words > 0.5,
+    repeated = counts["n_repeat_words"] / words
+    return np.r_[share @ lines, lines.max(axis=0)[[1, 4]], repeated, repeated > 0.5,
                  counts["n_dup_lines"] / len(lines), np.log1p(counts["n_words"]), np.log1p(size.sum()) - np.log1p(words)]
 
 
@@ -131,5 +132,6 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     others = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20)).withColumn("target", F.lit(-1))
     found = (known.unionByName(others).mapInArrow(_views, "target int, text array<double>, metadata array<double>").toPandas())
     target = found["target"].to_numpy()
-    sides = [np.array(found[c].tolist(), float).reshape(len(found), -1) if len(found) else np.empty((0, 1)) for c in ("text", "metadata")]
+    widths = {"text": len(text_view(None)), "metadata": len(metadata_view(None, None, None))}
+    sides = [np.array(found[c].tolist(), float).reshape(len(found), width) for c, width in widths.items()]
     return co_train([s[target >= 0] for s in sides], target[target >= 0], [s[target < 0] for s in sides])

@@ -6,8 +6,9 @@ sequence of states, and the share of bytes in content lines decides whether a
 document stays.
 
 Only documents are labelled, not lines.  Training starts with every line taking the
-label of its document.  Then lines of poor documents are labelled again by the
-fitted field and the fit is repeated, so that their good lines count as content.
+label of its document, and the first fit looks at lines alone.  Then lines of poor
+documents are labelled again and the whole field is fitted, twice, so that good lines
+of poor documents count as content.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 from .samples import labelled_sample
 from .text_shape import FEATURES, line_features
 
-SAMPLE_ROWS = (1500, 1500)  # most poor and good documents learned from
+SAMPLE_ROWS = (500, 2000)  # most poor and good documents learned from
 STRETCH = 32  # lines in a training sequence; longer texts give several
-STRETCHES = 6000  # most training sequences
+STRETCHES = 4000  # most training sequences
 LEAST_CONTENT = 0.5  # share of content that keeps a document
 
 
@@ -52,8 +53,9 @@ class LineModel:
             states.append(state)
         return np.array(states[::-1], bool)
 
-    def fit(self, features: np.ndarray, real: np.ndarray, state: np.ndarray, steps: int = 150) -> None:
-        """Raise the likelihood of ``state`` [sequence, line]; ``real`` marks lines that exist."""
+    def fit(self, features: np.ndarray, real: np.ndarray, state: np.ndarray, linked: bool, steps: int = 100) -> None:
+        """Raise the likelihood of ``state`` [sequence, line]; ``real`` marks lines that
+        exist.  Unless ``linked``, neighbours do not matter."""
         count, length, _ = features.shape
         x = np.concatenate([features, np.ones((count, length, 1))], axis=2)
         both = real[:, 1:] & real[:, :-1]
@@ -75,7 +77,7 @@ class LineModel:
             chance = np.exp(ahead[:, :, 1] + behind[:, :, 1] - total[:, None]) * real
             joint = np.exp(ahead[:, :-1, :, None] + change + (speaks + behind)[:, 1:, None, :] - total[:, None, None, None])
             slope = np.r_[np.einsum("st,stf->f", (state - chance) * real, x),
-                          (pairs - (joint * both[:, :, None, None]).sum(axis=(0, 1))).ravel()] / real.sum() - 1e-4 * theta
+                          linked * (pairs - (joint * both[:, :, None, None]).sum(axis=(0, 1))).ravel()] / real.sum() - 1e-4 * theta
             speed, size = 0.9 * speed + 0.1 * slope, 0.99 * size + 0.01 * slope**2
             theta = theta + 0.1 * (speed / (1 - 0.9**step)) / (np.sqrt(size / (1 - 0.99**step)) + 1e-8)
         self.weight, self.change = theta[:-4], theta[-4:].reshape(2, 2)
@@ -111,8 +113,8 @@ def learn_lines(docs: DataFrame, labels: DataFrame) -> LineModel:
         features[k, : len(lines)], real[k, : len(lines)] = lines, True
     good = found["target"].to_numpy() == 1
     state = np.repeat(good[:, None], STRETCH, axis=1)
-    for _ in range(3):
-        model.fit(features, real, state.astype(int))
+    for linked in (False, True, True):
+        model.fit(features, real, state.astype(int), linked)
         for k in np.flatnonzero(~good):
             state[k, : real[k].sum()] = model.content(features[k, real[k]])
     return model

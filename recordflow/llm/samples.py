@@ -23,7 +23,7 @@ class Logistic:
     """Logistic regression with a small penalty on standardised features."""
 
     def __init__(self, features: np.ndarray, target: np.ndarray, weight: np.ndarray | None = None, penalty: float = 1.0):
-        features = np.asarray(features, float).reshape(len(target), -1)
+        features = np.asarray(features, float)
         self.center = features.mean(axis=0) if len(target) else np.zeros(features.shape[1])
         self.scale = np.maximum(features.std(axis=0), 1e-6) if len(target) else np.ones(features.shape[1])
         self.factor = np.zeros(features.shape[1] + 1)

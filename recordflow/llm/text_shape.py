@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from .words import SPACE, windows, word_hashes, word_table
+from .words import SPACE, located_words, windows, word_table
 
 SYMBOLS = b"#*$%&|<>~^=+/\\{}[]@_`"
 
@@ -22,17 +22,17 @@ FEATURES = 11
 BLOCK = 1 << 18  # bytes counted at once
 
 
-def repeated_words(hashes: np.ndarray, size: int = 3) -> int:
-    """Words inside runs of ``size`` words that occur at least twice."""
+def repeated_words(hashes: np.ndarray, size: int = 3) -> np.ndarray:
+    """Whether each word lies in a run of ``size`` words that occurs at least twice."""
     runs = windows(hashes, size)
     if not len(runs):
-        return 0
+        return np.zeros(len(hashes), bool)
     _, which, count = np.unique(runs, return_inverse=True, return_counts=True)
     twice = count[which] > 1
     inside = np.zeros(len(hashes), bool)
     for step in range(size):
         inside[step : step + len(runs)] |= twice
-    return int(inside.sum())
+    return inside
 
 
 def repeated_lines(lines: list[str]) -> np.ndarray:
@@ -60,8 +60,9 @@ def line_features(text: str) -> tuple[np.ndarray, np.ndarray, dict[str, int]]:
         part = line[at : at + BLOCK]
         low, high = int(part[0]), int(part[-1]) + 1
         kinds[low:high] += np.bincount(_KIND[values[at : at + BLOCK]] + 7 * (part - low), minlength=7 * (high - low)).reshape(-1, 7)
-    hashes = word_hashes(data, _IS_WORD)
+    starts, hashes = located_words(data, _IS_WORD)
     repeated, again = repeated_words(hashes), repeated_lines(lines)
+    words = np.bincount(line[starts], minlength=len(lines))
     size = kinds.sum(axis=1)
     seen = np.maximum(size - kinds[:, _BLANK], 1)
     share = kinds / seen[:, None]
@@ -69,6 +70,6 @@ def line_features(text: str) -> tuple[np.ndarray, np.ndarray, dict[str, int]]:
     out = np.column_stack([
         share[:, _UPPER], kinds[:, _UPPER] > 0.5 * letters, share[:, _DIGIT], share[:, _SYMBOL], share[:, _SYMBOL] > 0.05,
         share[:, _SHOUT], share[:, _MARK], share[:, _BLANK], np.log1p(size) / 8, again,
-        np.full(len(lines), repeated / max(len(hashes), 1)),
+        np.bincount(line[starts], repeated, len(lines)) / np.maximum(words, 1),
     ])
-    return out, size, {"n_words": len(hashes), "n_repeat_words": repeated, "n_dup_lines": int(again.sum())}
+    return out, size, {"n_words": len(hashes), "n_repeat_words": int(repeated.sum()), "n_dup_lines": int(again.sum())}

@@ -48,19 +48,19 @@ def _power(name: str, base: np.uint64, size: int) -> np.ndarray:
     return _powers[name]
 
 
-def _hash_block(data: np.ndarray, is_word: np.ndarray) -> np.ndarray:
+def _hash_block(data: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside = is_word[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return np.empty(0, np.uint64)
+        return starts, np.empty(0, np.uint64)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power("up", _BASE, len(data))[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * _power("down", _INVERSE, len(data))[starts])
+    return starts, mix((total[ends] - total[starts]) * _power("down", _INVERSE, len(data))[starts])
 
 
-def word_hashes(data: bytes, is_word: np.ndarray) -> np.ndarray:
-    """One 64-bit hash for each word of ``data``, in order."""
+def located_words(data: bytes, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and 64-bit hash of each word of ``data``, in order."""
     values = np.frombuffer(data, np.uint8)
     if len(values) <= BLOCK:
         return _hash_block(values, is_word)
@@ -73,9 +73,15 @@ def word_hashes(data: bytes, is_word: np.ndarray) -> np.ndarray:
                 end += int(ahead[0])
                 break
             end = min(end + BLOCK, len(values))
-        parts.append(_hash_block(values[at:end], is_word))
+        starts, hashes = _hash_block(values[at:end], is_word)
+        parts.append((starts + at, hashes))
         at = end
-    return np.concatenate(parts)
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+
+def word_hashes(data: bytes, is_word: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each word of ``data``, in order."""
+    return located_words(data, is_word)[1]
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
