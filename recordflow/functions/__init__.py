@@ -8,7 +8,6 @@ from recordflow.functions.text import (
     field_or_empty,
     join_key,
     money_amount,
-    split_drop_trailing,
     split_limit,
     strip_control,
     strip_fields,
@@ -22,7 +21,6 @@ __all__ = [
     "field_or_empty",
     "join_key",
     "money_amount",
-    "split_drop_trailing",
     "split_limit",
     "strip_control",
     "strip_fields",

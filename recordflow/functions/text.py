@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
 # An optionally signed plain decimal number, the only salary text that counts.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def decode_utf8(binary: Column) -> Column:
@@ -37,15 +37,6 @@ def split_limit(text: Column, limit: int) -> Column:
     return F.split(text, ",", limit)
 
 
-def split_drop_trailing(text: Column) -> Column:
-    """Split at every comma and drop trailing empty fields.
-
-    A text of commas only, or an empty text, gives one empty field, which is
-    never enough to key a record.
-    """
-    return F.split(F.rtrim(text, F.lit(",")), ",")
-
-
 def comma_fields(text: Column) -> Column:
     """Number of comma-separated fields (commas + 1), without building an array."""
     return (F.length(text) - F.length(F.replace(text, F.lit(","), F.lit(""))) + 1).cast("int")

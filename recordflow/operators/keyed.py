@@ -110,13 +110,11 @@ def fill_rates(latest: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def distinct_keys_approx(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct accepted row keys per topic (HyperLogLog++)."""
-    return (
-        accepted(records)
-        .groupBy("topic")
-        .agg(F.approx_count_distinct("row_key", rsd).cast("double").alias("approx_keys"))
-    )
+def distinct_keys_approx(records: DataFrame, precision: int = 14) -> DataFrame:
+    """Approximate distinct accepted row keys per topic, by a sketch of
+    2 ** ``precision`` registers (14 gives an error below 1%)."""
+    sketch = F.hll_sketch_agg("row_key", precision)
+    return accepted(records).groupBy("topic").agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_keys"))
 
 
 def blanked_cells(records: DataFrame, layout: Layout) -> DataFrame:

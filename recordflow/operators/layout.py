@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -60,13 +59,3 @@ def layout_from_table(table: DataFrame, expected_columns: int | None = 47) -> La
         family=families.pop(),
         key_positions=tuple(position for _, position in keyed),
     )
-
-
-def layout_check(table: DataFrame) -> DataFrame:
-    """One-row summary used to validate a layout table before ingest."""
-    return table.agg(
-        F.count(F.lit(1)).alias("columns"),
-        F.count_distinct("column_name").alias("distinct_names"),
-        F.min("position").alias("min_position"),
-        F.max("position").alias("max_position"),
-    )

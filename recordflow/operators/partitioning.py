@@ -1,26 +1,11 @@
-"""Input spreading for CPU-heavy parsing.
-
-Parsing call records is CPU work per row.  A large input arrives in many
-splits and parses in parallel as read; a small table, one micro-batch or a
-single large row group arrives in fewer splits than the cluster has cores and
-would parse in one or two tasks.  Only then are the rows dealt round-robin
-over the cores, a shuffle that costs little because the input is small.
-"""
+"""Cutting ordered work into ranges."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Repartition ``df`` round-robin when it has fewer partitions than cores."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def offset_range(span: int, column: str = "offset") -> Column:
     """Number of the ``span``-wide range holding each offset.
 

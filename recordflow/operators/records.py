@@ -108,6 +108,7 @@ def keyed_records(
     Key parts are joined untrimmed with ``key_sep``; ``key_trim`` strips the
     joined key (``key_sep="_", key_trim=True`` gives the underscore form).
     ``with_key_parts`` adds the parts themselves as the array ``key_parts``.
+    ``with_payload`` adds the raw payload as ``value``, for failed messages only.
     """
     carry = [*MESSAGE_ID, *(extra or []), *(["value"] if with_payload else [])]
     trimmed = messages.select(*carry, _trimmed_payload(F.col("value")).alias("_t"))
@@ -120,7 +121,7 @@ def keyed_records(
     fields, count = F.col("_fields"), F.col("_n")
     cells = [F.col("_cells")] if with_cells else []
     return split.select(
-        *carry,
+        *[F.when(_reason(count, layout).isNotNull(), F.col(c)).alias(c) if c == "value" else F.col(c) for c in carry],
         _row_key(fields, count, layout, key_sep, key_trim).alias("row_key"),
         _reason(count, layout).alias("reason"),
         *[c.alias("cells") for c in cells],

@@ -132,18 +132,22 @@ def infer_types(data: DataFrame, expected: list[str]) -> DataFrame:
     return out.select("position", "column_name", F.coalesce("data_type", F.lit("string")).alias("data_type"))
 
 
-def typed_value(data_type: str) -> Column:
-    """A cell's value for a column of ``data_type``; '' and errors become null."""
+def typed_value(data_type: str, empty_as_null: bool = True) -> Column:
+    """A cell's value for a column of ``data_type``; '' and errors become null, or
+    keep their text in string columns unless ``empty_as_null``."""
     if data_type in _VALUE_OF_KIND:
         return F.col(_VALUE_OF_KIND[data_type])
+    if not empty_as_null:
+        return F.col("value_text")
     usable = (F.col("kind") != "error") & ~((F.col("kind") == "string") & (F.col("text") == ""))
     return F.when(usable, F.col("value_text"))
 
 
-def typed_rows(data: DataFrame, types: dict[str, str]) -> DataFrame:
-    """One typed row per data row: path, row and each column in its type."""
+def typed_rows(data: DataFrame, types: dict[str, str], empty_as_null: bool = True) -> DataFrame:
+    """One typed row per data row: path, row and each column in its type (double,
+    string, boolean or timestamp without zone)."""
     return data.groupBy(FILE, "row").agg(
-        *[F.max(F.when(F.col("name") == F.lit(n), typed_value(t))).alias(n) for n, t in types.items()]
+        *[F.max(F.when(F.col("name") == F.lit(n), typed_value(t, empty_as_null))).alias(n) for n, t in types.items()]
     )
 
 

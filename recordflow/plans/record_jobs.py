@@ -11,6 +11,7 @@ read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from recordflow.operators import keyed, offsets
 from recordflow.operators import records as rec
 from recordflow.operators.layout import Layout, layout_from_table
-from recordflow.operators.partitioning import spread
 from recordflow.sinks import keyed_table
+from recordflow.sinks.publish import publish
 from recordflow.sources import read_table
 from recordflow.workspace import run_dir
 
@@ -36,11 +37,6 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "cdr_messages")
 
 
-def spread_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages spread over the cores when parsing follows the scan directly."""
-    return spread(messages(spark, folder))
-
-
 def distinct(spark: SparkSession, folder: str) -> DataFrame:
     """One row per message: copies at the same (topic, partition, offset) collapse."""
     return rec.distinct_messages(messages(spark, folder))
@@ -56,27 +52,32 @@ def parse(spark: SparkSession, folder: str) -> DataFrame:
     return rec.parse_records(distinct(spark, folder), layout(spark, folder))
 
 
+def _keyed(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Each message keyed once.  Copies collapse after parsing, so payloads are not moved."""
+    records = rec.keyed_records(messages(spark, folder), layout(spark, folder), with_cells=False, **options)
+    return records.dropDuplicates(rec.MESSAGE_ID)
+
+
 def row_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's row key, or the reason it has none."""
-    return rec.row_keys(distinct(spark, folder), layout(spark, folder))
+    return _keyed(spark, folder).select(*rec.MESSAGE_ID, "row_key", "reason")
 
 
 def outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's one-offset range and success flag."""
-    keyed_msgs = rec.keyed_records(distinct(spark, folder), layout(spark, folder), with_cells=False)
-    return rec.record_outcomes(keyed_msgs)
+    return rec.record_outcomes(_keyed(spark, folder))
 
 
 def _outcomes_any_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Outcomes without moving payloads: parse every row, then collapse copies
     on the small (topic, partition, offset, ok) rows only."""
-    keyed_msgs = rec.keyed_records(spread_messages(spark, folder), layout(spark, folder), with_cells=False)
+    keyed_msgs = rec.keyed_records(messages(spark, folder), layout(spark, folder), with_cells=False)
     return offsets.distinct_outcomes(rec.record_outcomes(keyed_msgs))
 
 
 def failed(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine table: failed messages with reason and raw payload, written then read."""
-    records = rec.keyed_records(spread_messages(spark, folder), layout(spark, folder), with_cells=False, with_payload=True)
+    records = rec.keyed_records(messages(spark, folder), layout(spark, folder), with_cells=False, with_payload=True)
     target = run_dir(spark, "failed_records")
     rec.failed_records(records).dropDuplicates(rec.MESSAGE_ID).write.parquet(target)
     return spark.read.parquet(target)
@@ -123,7 +124,7 @@ def cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def _latest(spark: SparkSession, folder: str) -> tuple[DataFrame, Layout]:
     lay = layout(spark, folder)
-    records = rec.keyed_records(spread_messages(spark, folder), lay)
+    records = rec.keyed_records(messages(spark, folder), lay)
     return keyed.latest_rows(records, lay), lay
 
 
@@ -147,22 +148,20 @@ def upsert_after_cutoff(spark: SparkSession, folder: str, cutoff: dt.datetime =
     lay = layout(spark, folder)
     root = run_dir(spark, "cdr_upsert")
     all_messages = messages(spark, folder)
-    before = F.col("timestamp") < F.lit(cutoff)
+    # both sides without zone, so the session's time zone does not move the cutoff
+    before = F.col("timestamp").cast("timestamp_ntz") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     keyed_table.write_batch(all_messages.filter(before), lay, root, batch_id=0)
-    keyed_table.upsert(spark, root, all_messages.filter(~before), lay, batch_id=1)
-    return keyed_table.read_table(spark, root, lay)
+    return keyed_table.upsert(spark, root, all_messages.filter(F.coalesce(~before, F.lit(True))), lay, batch_id=1)
 
 
 def row_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every accepted write numbered per row key, oldest first, with the current one flagged."""
-    records = rec.keyed_records(distinct(spark, folder), layout(spark, folder), with_cells=False)
-    return keyed.row_versions(records)
+    return keyed.row_versions(_keyed(spark, folder))
 
 
 def top_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 row keys written most often, to expose skew."""
-    records = rec.keyed_records(distinct(spark, folder), layout(spark, folder), with_cells=False)
-    return keyed.top_keys(records, 20)
+    return keyed.top_keys(_keyed(spark, folder), 20)
 
 
 def fill_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,14 +172,14 @@ def fill_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct accepted row keys per topic."""
-    records = rec.keyed_records(spread_messages(spark, folder), layout(spark, folder), with_cells=False)
+    records = rec.keyed_records(messages(spark, folder), layout(spark, folder), with_cells=False)
     return keyed.distinct_keys_approx(records)
 
 
 def blanked_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Cells the current row has empty although an earlier write of the key filled them."""
     lay = layout(spark, folder)
-    return keyed.blanked_cells(rec.keyed_records(spread_messages(spark, folder), lay), lay)
+    return keyed.blanked_cells(rec.keyed_records(messages(spark, folder), lay), lay)
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,14 +197,21 @@ def subscriber_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Row keys built from different key fields (the separator is not escaped)."""
-    lay = layout(spark, folder)
-    records = rec.keyed_records(distinct(spark, folder), lay, with_cells=False, with_key_parts=True)
-    return keyed.key_collisions(records)
+    return keyed.key_collisions(_keyed(spark, folder, with_key_parts=True))
 
 
-def row_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """REST gateway JSON payload of every current keyed row."""
+def row_payloads(spark: SparkSession, folder: str, send: Callable[[list[str]], None] | None = None) -> DataFrame:
+    """REST gateway JSON payload of every current keyed row.
+
+    With ``send`` the rows, reduced to the last write per key, are stored and their
+    payloads delivered in chunks before they are returned.
+    """
     latest, lay = _latest(spark, folder)
+    if send is not None:
+        target = run_dir(spark, "row_payloads")
+        latest.write.parquet(target)
+        latest = spark.read.parquet(target)
+        publish(latest, lay, send)
     return keyed.row_payloads(latest.select("row_key", "cells"), lay)
 
 

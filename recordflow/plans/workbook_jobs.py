@@ -9,25 +9,19 @@ is cut.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from recordflow.operators import spreadsheets as ss
-from recordflow.operators.partitioning import spread
 from recordflow.sinks.csv import read_csv, write_csv
 from recordflow.sources import read_table
+from recordflow.sources.excel import report_left_out
 from recordflow.sources.workbooks import decode_workbooks
 from recordflow.workspace import run_dir
 
-log = logging.getLogger(__name__)
-
 # The site-tracker sheet and its expected header, in column order.
 SHEET = "test"
 SITE_HEADER = ["site_id", "site_name", "circle", "capacity", "active", "commissioned", "lac"]
-SPARK_TYPES = {"double": DoubleType(), "string": StringType(), "boolean": BooleanType(), "timestamp": TimestampNTZType()}
 
 
 def files(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,21 +29,16 @@ def files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "workbook_files")
 
 
-def decoded(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Decode all workbooks once, write the cell table and return it read back."""
+def decoded(spark: SparkSession, folder: str, target: str | None = None, sheets: list[str] | None = None) -> DataFrame:
+    """Decode all workbooks once, write the cell table and return it read back.
+
+    ``sheets`` names the sheets whose cells are needed.
+    """
     target = target or f"{run_dir(spark, 'workbooks')}/cells"
-    # Decoding is the expensive step: files arriving in fewer splits than
-    # there are cores are dealt out over the cores first.
-    decode_workbooks(spread(files(spark, folder))).write.parquet(target)
+    decode_workbooks(files(spark, folder), sheets=sheets).write.parquet(target)
     return spark.read.parquet(target)
 
 
-def _report_left_out(spark: SparkSession, left_out: DataFrame, target: str) -> None:
-    """Write the files left out, with their reason, beside the job's output."""
-    left_out.write.parquet(target)
-    log.warning("workbook files left out, with reasons, are listed in %s", target)
-
-
 def cell_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every valued cell of every sheet of every readable workbook."""
     return ss.cell_table(decoded(spark, folder))
@@ -59,7 +48,7 @@ def first_sheet_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of each workbook's first sheet; unreadable files are reported beside."""
     base = run_dir(spark, "first_sheet_cells")
     cells = decoded(spark, folder, f"{base}/cells")
-    _report_left_out(spark, ss.unreadable(cells).withColumn("reason", F.lit("unreadable")), f"{base}/left_out")
+    report_left_out(ss.unreadable(cells).withColumn("reason", F.lit("unreadable")), f"{base}/left_out")
     return ss.first_sheet_cells(cells)
 
 
@@ -70,7 +59,7 @@ def sheet_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_check(spark: SparkSession, folder: str) -> DataFrame:
     """Header of each readable workbook's 'test' sheet and whether it matches."""
-    cells = decoded(spark, folder)
+    cells = decoded(spark, folder, sheets=[SHEET])
     with_sheet = cells.filter((F.col("entry") == "sheet") & (F.col("sheet") == SHEET)).select("path").distinct()
     hdr = ss.headers(ss.named_sheet_cells(cells, SHEET), SITE_HEADER)
     joined = with_sheet.join(hdr, "path", "left")
@@ -82,7 +71,7 @@ def header_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sheet_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return ss.named_sheet_cells(decoded(spark, folder), SHEET)
+    return ss.named_sheet_cells(decoded(spark, folder, sheets=[SHEET]), SHEET)
 
 
 def header_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,33 +96,27 @@ def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def bad_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files that give no data row, with the first reason that applies."""
-    return ss.bad_files(files(spark, folder), decoded(spark, folder), SHEET, SITE_HEADER)
+    return ss.bad_files(files(spark, folder), decoded(spark, folder, sheets=[SHEET]), SHEET, SITE_HEADER)
 
 
-def _typed(spark: SparkSession, folder: str, base: str) -> tuple[DataFrame, StructType]:
-    cells = decoded(spark, folder, f"{base}/cells")
-    _report_left_out(spark, ss.bad_files(files(spark, folder), cells, SHEET, SITE_HEADER), f"{base}/left_out")
+def _typed(spark: SparkSession, folder: str, base: str) -> DataFrame:
+    cells = decoded(spark, folder, f"{base}/cells", sheets=[SHEET])
+    report_left_out(ss.bad_files(files(spark, folder), cells, SHEET, SITE_HEADER), f"{base}/left_out")
     data = ss.data_cells(ss.named_sheet_cells(cells, SHEET), SITE_HEADER)
     # One type per header column: a handful of rows, needed to build the plan.
     inferred = {r["column_name"]: r["data_type"] for r in ss.infer_types(data, SITE_HEADER).collect()}
-    types = {name: inferred[name] for name in SITE_HEADER}
-    rows = ss.typed_rows(data, types)
-    schema = StructType([StructField(n, SPARK_TYPES[t]) for n, t in types.items()])
-    typed = rows.select("path", "row", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return typed, schema
+    return ss.typed_rows(data, {name: inferred[name] for name in SITE_HEADER})
 
 
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The 'test' sheets of all workbooks as one typed table (path, row, columns)."""
-    typed, _ = _typed(spark, folder, run_dir(spark, "excel_table"))
-    return typed
+    return _typed(spark, folder, run_dir(spark, "excel_table"))
 
 
 def to_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the typed table, in file and sheet-row order, as one CSV file with
     a header; return it read back with the inferred schema."""
     base = run_dir(spark, "excel_csv")
-    typed, schema = _typed(spark, folder, base)
-    target = f"{base}/csv"
-    write_csv(typed, target, num_files=1, order_by=["path", "row"], columns=schema.fieldNames())
-    return read_csv(spark, target, schema)
+    typed = _typed(spark, folder, base)
+    write_csv(typed, f"{base}/csv", num_files=1, order_by=["path", "row"], columns=SITE_HEADER)
+    return read_csv(spark, f"{base}/csv", typed.select(*SITE_HEADER).schema)

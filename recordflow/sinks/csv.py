@@ -5,10 +5,17 @@ values, and both an empty string and a null can come back as null.  The
 options below keep outer spaces, write '' as a quoted empty field, write null
 as an unquoted empty field, and escape quotes by doubling them, so that every
 value, including text with commas, quotes or line breaks, reads back as written.
+
+Every export is a new folder ``export=TIME-ID`` under the given path.  It replaces the
+earlier ones, because readers take the newest complete export; nothing is deleted,
+and a reader that has begun on an older export can finish.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,10 +32,10 @@ _COMMON = {
 # Written: null as an unquoted empty field, '' as a quoted one.
 _WRITE = {**_COMMON, "nullValue": "", "emptyValue": '""'}
 
-# Read: the parser hands an unquoted empty field over as ``nullValue``, so a
-# marker that never occurs in data maps it to null while a quoted empty field
-# stays ''.
-_READ = {**_COMMON, "nullValue": "\u0001null\u0001", "emptyValue": "", "multiLine": "true"}
+# Read: the parser hands an unquoted empty field over as ``nullValue``, so a marker
+# that is not in the data (:func:`read_csv` draws one) maps it to null while a quoted
+# empty field stays ''.
+_READ = {**_COMMON, "emptyValue": "", "multiLine": "true"}
 
 
 def write_csv(
@@ -38,10 +45,7 @@ def write_csv(
     order_by: list[str] | None = None,
     columns: list[str] | None = None,
 ) -> None:
-    """Write ``df`` as CSV with a header into the new folder ``path``.
-
-    The folder must not exist: output is never overwritten, so a rerun writes
-    to a new folder and readers switch to it.
+    """Write ``df`` as CSV with a header under ``path``, replacing earlier exports there.
 
     ``num_files=1`` gives exactly one part file (all rows pass through one
     writer task, as a single file requires); ``None`` keeps the upstream
@@ -49,16 +53,27 @@ def write_csv(
     ``order_by`` sorts rows first; with one file the order is kept in the file.
     ``columns`` selects what is written, after sorting (sort keys may be left out).
     """
-    out = df
+    out = df if num_files is None else df.repartition(num_files)
     if order_by:
-        out = out.orderBy(*order_by)
+        # one file: one partition, sorted in place; several: ranges in order
+        out = df.orderBy(*order_by) if num_files != 1 else out.sortWithinPartitions(*order_by)
     if columns is not None:
         out = out.select(*columns)
-    if num_files is not None:
-        out = out.coalesce(num_files) if order_by else out.repartition(num_files)
-    out.write.options(**_WRITE).csv(path)
+    started = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    out.write.options(**_WRITE).csv(f"{path}/export={started}-{uuid.uuid4().hex[:8]}")
+
+
+def newest_export(spark: SparkSession, path: str) -> str:
+    """Folder of the newest complete export under ``path``."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/export=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    folders = sorted(status.getPath().getParent().toString() for status in found or [])
+    if not folders:
+        raise FileNotFoundError(f"no complete CSV export under {path}")
+    return folders[-1]
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV written by :func:`write_csv` with a known schema."""
-    return spark.read.options(**_READ).schema(schema).csv(path)
+    """Read the newest export that :func:`write_csv` wrote under ``path``."""
+    marker = uuid.uuid4().hex
+    return spark.read.options(**_READ, nullValue=marker).schema(schema).csv(newest_export(spark, path))

@@ -1,16 +1,19 @@
 """The keyed last-write-wins table with its quarantine and audit tables.
 
-Layout under a table root::
-
-    rows/batch_id=N/attempt=A/       last write per row key within batch N: position and cells array
-    failed/batch_id=N/attempt=A/     messages that could not be keyed: reason, raw payload
-    outcomes/batch_id=N/attempt=A/   one-offset range and success flag per message
-    ranges/batch_id=N/attempt=A/     offset range and message count read per topic partition
-    commits/batch_id=N/attempt=A/    commit position and first failed offset per topic partition
-    _batches/batch_id=N/attempt=A/   completion marker, written after the five tables
-
-Storage is append-only.  Every attempt at a batch writes new folders and,
-once all five tables are written, its completion marker.  Readers take one
+Layout under a table root, with FOLDER for source=S/batch_id=N/attempt=A::
+
+    rows/FOLDER        last write per row key within a batch: position and cells array
+    failed/FOLDER      messages that could not be keyed: reason, raw payload
+    outcomes/FOLDER    one-offset range and success flag per message
+    ranges/FOLDER      offset range and message count read per topic partition
+    commits/FOLDER     commit position and first failed offset per topic partition
+    _batches/FOLDER    completion marker, written after the five tables
+    merged/version=V/attempt=A    the whole table's last writes at one time
+    _merged/version=V/attempt=A   the batches in them, written after them
+
+Storage is append-only.  A source is one writer with its own batch numbers, such
+as one stream checkpoint, so two writers never share a batch.  Every attempt at a
+batch writes new folders and then its completion marker.  Readers take one
 completed attempt per batch (all attempts of a batch read the same input and
 hold the same rows), so a batch replayed after a failure between its writes
 and the stream checkpoint changes no table, an attempt that died half-way is
@@ -18,12 +21,14 @@ never read, and nothing is ever deleted.
 
 The current table is the last write per key over all batches, chosen by
 (topic, partition, offset), never by batch number, so batch boundaries and
-late redeliveries cannot change it.  Read cost grows with the number of
-batches; :func:`compact` writes a snapshot that later batches merge into.
+late redeliveries cannot change it.  :func:`merge` writes it out; readers then take
+the newest merged table and only the batches that are not in it.  The
+quarantine and audit readers always cover the whole history.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark import StorageLevel
@@ -34,52 +39,88 @@ from pyspark.sql.utils import AnalysisException
 from recordflow.operators import keyed, offsets
 from recordflow.operators import records as rec
 from recordflow.operators.layout import Layout
-from recordflow.operators.partitioning import spread
 
 ROWS_SCHEMA = "row_key string, topic string, partition int, offset long, cells array<string>"
 FAILED_SCHEMA = "topic string, partition int, offset long, reason string, payload binary"
 OUTCOMES_SCHEMA = "topic string, partition int, from_offset long, until_offset long, ok boolean"
 RANGES_SCHEMA = "topic string, partition int, from_offset long, until_offset long, messages long"
 COMMITS_SCHEMA = "topic string, partition int, commit_position long, first_failed_offset long"
-ATTEMPT = "batch_id long, attempt string"
+BATCH = ["source", "batch_id"]
+FOLDER = "source string, batch_id long, attempt string"
+SINGLE = "batch"  # source of batches written without naming one
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet."""
     try:
-        return spark.read.schema(f"{schema}, {ATTEMPT}").parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def _completed(spark: SparkSession, root: str) -> DataFrame | None:
-    """One completed attempt per batch: (batch_id, attempt)."""
-    markers = _read_or_none(spark, f"{root}/_batches", "rows long")
+    """One completed attempt per batch: (source, batch_id, attempt)."""
+    markers = _read_or_none(spark, f"{root}/_batches", f"rows long, {FOLDER}")
     if markers is None:
         return None
-    return markers.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return markers.groupBy(*BATCH).agg(F.max("attempt").alias("attempt"))
 
 
 def _read_part(spark: SparkSession, root: str, part: str, schema: str, keep_batch: bool = False) -> DataFrame:
     """Rows of one table from the completed attempt of every batch."""
     completed = _completed(spark, root)
-    stored = _read_or_none(spark, f"{root}/{part}", schema) if completed is not None else None
+    stored = _read_or_none(spark, f"{root}/{part}", f"{schema}, {FOLDER}") if completed is not None else None
     if stored is None:
-        return spark.createDataFrame([], f"{schema}, batch_id long" if keep_batch else schema)
-    kept = stored.join(completed, ["batch_id", "attempt"], "left_semi")
-    return kept.drop("attempt") if keep_batch else kept.drop("batch_id", "attempt")
+        return spark.createDataFrame([], f"{schema}, source string, batch_id long" if keep_batch else schema)
+    kept = stored.join(completed, [*BATCH, "attempt"], "left_semi")
+    return kept.drop("attempt") if keep_batch else kept.drop(*BATCH, "attempt")
+
+
+def _newest_merged(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """Version and attempt of the newest merged table."""
+    markers = _read_or_none(spark, f"{root}/_merged", "source string, batch_id long, version long, attempt string")
+    newest = markers.agg(F.max(F.struct("version", "attempt")).alias("m")).first()["m"] if markers is not None else None
+    return (newest.version, newest.attempt) if newest is not None else None
 
 
-def write_batch(messages: DataFrame, layout: Layout, root: str, batch_id: int) -> None:
+def _current(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Stored last writes that decide the current table, and the batches in them."""
+    completed = _completed(spark, root)
+    if completed is None:
+        return spark.createDataFrame([], ROWS_SCHEMA), spark.createDataFrame([], "source string, batch_id long")
+    merged = _newest_merged(spark, root)
+    if merged is None:
+        return _read_part(spark, root, "rows", ROWS_SCHEMA), completed.select(*BATCH)
+    folder = f"version={merged[0]}/attempt={merged[1]}"
+    rows = spark.read.schema(ROWS_SCHEMA).parquet(f"{root}/merged/{folder}")
+    inside = spark.read.schema("source string, batch_id long").parquet(f"{root}/_merged/{folder}")
+    # only the folders of batches written since are read, one name for each
+    later = [f"{root}/rows/source={b.source}/batch_id={b.batch_id}/attempt={b.attempt}"
+             for b in completed.join(inside, BATCH, "left_anti").collect()]
+    if later:
+        rows = rows.unionByName(spark.read.schema(ROWS_SCHEMA).parquet(*later))
+    return rows, completed.select(*BATCH)
+
+
+def write_batch(messages: DataFrame, layout: Layout, root: str, batch_id: int, source: str = SINGLE) -> str:
     """Parse, key and store one batch of messages (any envelope DataFrame).
 
+    ``source`` names the writer that numbers its batches with ``batch_id``: letters,
+    digits, '-' and '_'.  Writing a batch again changes nothing.  Returns the folder
+    of the batch's rows.
+
     The parsed batch is persisted once and feeds all five writes; the
     completion marker follows them.  A bad message never stops the batch; it
     goes to the quarantine table.  An error while writing fails the batch so
     that it is replayed.
     """
-    records = rec.keyed_records(spread(messages), layout, with_cells=True, with_payload=True)
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", source):
+        raise ValueError(f"not a source name: {source!r}")
+    records = rec.keyed_records(messages, layout, with_cells=True, with_payload=True)
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
-    folder = f"batch_id={int(batch_id)}/attempt=a{uuid.uuid4().hex}"
+    folder = f"source={source}/batch_id={int(batch_id)}/attempt=a{uuid.uuid4().hex}"
     try:
         keyed.latest_rows(records).write.parquet(f"{root}/rows/{folder}")
         failed = rec.failed_records(records).dropDuplicates(rec.MESSAGE_ID)
@@ -97,25 +138,44 @@ def write_batch(messages: DataFrame, layout: Layout, root: str, batch_id: int) -
             outcomes.unpersist()
     finally:
         records.unpersist()
+    return f"{root}/rows/{folder}"
+
+
+def merge(spark: SparkSession, root: str) -> None:
+    """Write the current table's last writes as a new merged table.
+
+    Later readers start from it, so a long-running ingest that merges from time to
+    time reads the newest merged table and the few batches since.
+    """
+    rows, batches = _current(spark, root)
+    merged = _newest_merged(spark, root)
+    folder = f"version={merged[0] + 1 if merged else 0}/attempt=a{uuid.uuid4().hex}"
+    batches = batches.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        keyed.latest_rows(rows).write.parquet(f"{root}/merged/{folder}")
+        batches.coalesce(1).write.parquet(f"{root}/_merged/{folder}")
+    finally:
+        batches.unpersist()
 
 
-def upsert(spark: SparkSession, root: str, messages: DataFrame, layout: Layout, batch_id: int) -> DataFrame:
+def upsert(spark: SparkSession, root: str, messages: DataFrame, layout: Layout, batch_id: int, source: str = SINGLE) -> DataFrame:
     """Merge newly arrived messages into the existing keyed table at ``root``.
 
-    The new batch is stored beside the existing batches; the merged table is
-    the last write per key over both, so whole rows are replaced, untouched
-    rows stay, and merging the same messages again (same ``batch_id``)
-    changes nothing.  Returns the merged table.
+    The new batch is stored beside the existing ones and the merged table is
+    written: the last write per key over both, so whole rows are replaced and
+    untouched rows stay.  Merging the same messages again (same ``source`` and
+    ``batch_id``) changes nothing.  Returns the merged table.
     """
     if batch_id != 0 and _completed(spark, root) is None:
         raise ValueError(f"no existing keyed table under {root}")
-    write_batch(messages, layout, root, batch_id)
+    write_batch(messages, layout, root, batch_id, source)
+    merge(spark, root)
     return read_table(spark, root, layout)
 
 
 def read_latest(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
     """Last write per row key over all committed batches, with its position."""
-    return keyed.latest_rows(_read_part(spark, root, "rows", ROWS_SCHEMA))
+    return keyed.latest_rows(_current(spark, root)[0])
 
 
 def read_table(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
@@ -133,7 +193,7 @@ def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_batch_ranges(spark: SparkSession, root: str) -> DataFrame:
-    """Offset range read per batch and topic partition (batch_id included)."""
+    """Offset range read per batch and topic partition (source and batch_id included)."""
     return _read_part(spark, root, "ranges", RANGES_SCHEMA, keep_batch=True)
 
 
@@ -174,16 +234,3 @@ def reconcile(spark: SparkSession, root: str, messages: DataFrame) -> dict[str,
             and counts["failed"] == counts["quarantined"]):
         raise ValueError(f"keyed table at {root} does not reconcile with its input: {counts}")
     return counts
-
-
-def compact(spark: SparkSession, root: str, layout: Layout, target: str) -> None:
-    """Write the current rows, with positions, as batch 0 of a new table root
-    (rows only; the quarantine and audit tables stay with the history).
-
-    Later batches written under ``target`` merge with the snapshot exactly as
-    with the full history, so long-running ingest can bound its read cost.
-    """
-    folder = f"batch_id=0/attempt=a{uuid.uuid4().hex}"
-    latest = read_latest(spark, root, layout)
-    latest.write.parquet(f"{target}/rows/{folder}")
-    latest.agg(F.count(F.lit(1)).alias("rows")).coalesce(1).write.parquet(f"{target}/_batches/{folder}")

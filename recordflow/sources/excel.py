@@ -7,39 +7,54 @@ types are inferred from the cells.  ``read_cells`` gives the long cell table
 and ``excel_to_csv`` converts straight to CSV.  Workbooks are decoded once,
 on the executors, into a cell table written under the shared checkpoint
 folder; only the header and the inferred types (a handful of values) reach
-the Spark driver.
+the Spark driver.  Files that cannot be read are listed with the reason in a table
+beside the cells, whose path is logged.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DataType, DatetimeType, NumericType, StructType
 
 from recordflow.operators import spreadsheets as ss
-from recordflow.operators.partitioning import spread
 from recordflow.sinks.csv import read_csv, write_csv
 from recordflow.sources.workbooks import decode_workbooks, read_workbook_files
 from recordflow.workspace import run_dir
 
-_TYPES = {"double": DoubleType(), "string": StringType(), "boolean": BooleanType(), "timestamp": TimestampNTZType()}
+log = logging.getLogger(__name__)
 
 
 def _files(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     return read_workbook_files(spark, source) if isinstance(source, str) else source
 
 
-def _decoded(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    target = f"{run_dir(spark, 'excel')}/cells"
-    decode_workbooks(spread(_files(spark, source))).write.parquet(target)
-    return spark.read.parquet(target)
+def report_left_out(left_out: DataFrame, target: str) -> None:
+    """Write files left out (path and reason) as a table and log where it is."""
+    left_out.write.parquet(target)
+    count = left_out.sparkSession.read.parquet(target).count()
+    if count:
+        log.warning("%d workbook files left out; they are listed with reasons in %s", count, target)
+
+
+def _decoded(spark: SparkSession, source: str | DataFrame, sheet: str | int | None, partitions: int | None) -> DataFrame:
+    base = run_dir(spark, "excel")
+    sheets = [sheet] if isinstance(sheet, str) else None
+    decode_workbooks(_files(spark, source), partitions, sheets).write.parquet(f"{base}/cells")
+    decoded = spark.read.parquet(f"{base}/cells")
+    report_left_out(ss.unreadable(decoded).withColumnRenamed("detail", "reason"), f"{base}/left_out")
+    return decoded
 
 
-def read_cells(spark: SparkSession, source: str | DataFrame, sheet: str | int | None = 0) -> DataFrame:
+def read_cells(
+    spark: SparkSession, source: str | DataFrame, sheet: str | int | None = 0, partitions: int | None = None
+) -> DataFrame:
     """Every valued cell of one sheet (by name or position) or, with
     ``sheet=None``, of all sheets: path, sheet, sheet_index, row, col, kind,
     text, number, flag, date."""
-    cells = ss.cell_table(_decoded(spark, source))
+    cells = ss.cell_table(_decoded(spark, source, sheet, partitions))
     if sheet is None:
         return cells
     if isinstance(sheet, int):
@@ -47,18 +62,13 @@ def read_cells(spark: SparkSession, source: str | DataFrame, sheet: str | int |
     return cells.filter(F.col("sheet") == sheet)
 
 
-def _value(data_type: DataType, empty_as_null: bool):
-    """A cell's value for a column of ``data_type``.  Error cells and, with
-    ``empty_as_null``, empty strings give null; without it, string columns
-    keep '' and an error's text."""
-    usable = (F.col("kind") != "error") & ~((F.col("kind") == "string") & (F.col("text") == ""))
-    if isinstance(data_type, DoubleType):
-        return F.when(usable, F.col("number"))
+def _kind(data_type: DataType) -> str:
+    """The cell type from which a column of ``data_type`` is cast."""
+    if isinstance(data_type, NumericType):
+        return "double"
     if isinstance(data_type, BooleanType):
-        return F.when(usable, F.col("flag"))
-    if isinstance(data_type, TimestampNTZType):
-        return F.when(usable, F.col("date"))
-    return F.when(usable, F.col("value_text")) if empty_as_null else F.col("value_text")
+        return "boolean"
+    return "timestamp" if isinstance(data_type, DatetimeType) else "string"
 
 
 def read_excel(
@@ -70,6 +80,7 @@ def read_excel(
     infer_schema: bool = True,
     schema: StructType | None = None,
     keep_position: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One sheet of every workbook as one table.
 
@@ -81,10 +92,11 @@ def read_excel(
     ``infer_schema``, a column whose non-empty, non-error cells are all of one
     kind takes its type (number: double, boolean, date: timestamp, text:
     string) and mixed columns are strings; otherwise, or for strings, cells
-    are their text forms and error cells become null.  ``schema`` fixes the
-    names and types instead.  ``keep_position`` adds path and row.
+    are their text forms and error cells become null.  ``schema`` gives the columns,
+    from left to right, its names and types instead.  ``keep_position`` adds path and
+    row.  ``partitions`` decodes the files in that many tasks.
     """
-    cells = ss.cells(_decoded(spark, source))
+    cells = ss.cells(_decoded(spark, source, sheet, partitions))
     cells = cells.filter((F.col("sheet_index") == sheet) if isinstance(sheet, int) else (F.col("sheet") == sheet))
     if header:
         headers = ss.header_table(cells)
@@ -98,17 +110,17 @@ def read_excel(
         names = [f"_c{i}" for i in range(top)]
         data = cells.withColumn("name", F.concat(F.lit("_c"), (F.col("col") - 1).cast("string")))
     if schema is not None:
-        names = schema.fieldNames()
-        types = {f.name: f.dataType for f in schema.fields}
+        if len(schema.fields) != len(names):
+            raise ValueError(f"the schema has {len(schema.fields)} columns and the sheet {len(names)}")
+        types = {n: _kind(f.dataType) for n, f in zip(names, schema.fields)}
     elif infer_schema:
-        inferred = {r["column_name"]: r["data_type"] for r in ss.infer_types(data, names).collect()}
-        types = {n: _TYPES[inferred[n]] for n in names}
+        types = {r["column_name"]: r["data_type"] for r in ss.infer_types(data, names).orderBy("position").collect()}
     else:
-        types = {n: StringType() for n in names}
-    rows = data.groupBy("path", "row").agg(
-        *[F.max(F.when(F.col("name") == n, _value(t, empty_as_null))).alias(n) for n, t in types.items()]
-    )
-    typed = rows.select("path", "row", *[F.col(n).cast(t).alias(n) for n, t in types.items()])
+        types = dict.fromkeys(names, "string")
+    typed = ss.typed_rows(data, types, empty_as_null)
+    if schema is not None:
+        typed = typed.toDF("path", "row", *schema.fieldNames()).select(
+            "path", "row", *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
     return typed if keep_position else typed.drop("path", "row")
 
 

@@ -51,22 +51,23 @@ def read_topics(
     spark: SparkSession,
     servers: str,
     topics: list[str],
-    starting_offsets: str = "latest",
+    starting_offsets: str | None = None,
     **options: str,
 ) -> DataFrame:
     """Subscribe to ``topics`` on a Kafka cluster as a stream.
 
     Several topics form one stream (a union of all their messages).  Progress
     lives in the query checkpoint, so a restarted query resumes where it
-    stopped rather than at ``starting_offsets``.
+    stopped rather than at ``starting_offsets``.  That argument goes before a start in
+    ``options``; without either, reading starts at the latest message.
     """
+    start = starting_offsets or options.get("startingOffsets", "latest")
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", ",".join(topics))
-        .option("startingOffsets", starting_offsets)
     )
-    for key, value in options.items():
+    for key, value in {**options, "startingOffsets": start}.items():
         reader = reader.option(key, value)
     return reader.load().select(
         "topic", "partition", "offset", F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import itertools
 import re
 import sys
 import zipfile
@@ -159,25 +160,6 @@ def _sheets(zf: zipfile.ZipFile, names: set[str]) -> tuple[list[tuple[str, str]]
     return sheets, date1904
 
 
-class _Out:
-    """Column buffers flushed as Arrow record batches."""
-
-    def __init__(self) -> None:
-        self.cols: dict[str, list] = {f.name: [] for f in _ARROW_SCHEMA}
-
-    def add(self, **values) -> None:
-        for name, buf in self.cols.items():
-            buf.append(values.get(name))
-
-    def __len__(self) -> int:
-        return len(self.cols["path"])
-
-    def flush(self) -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_pydict(self.cols, schema=_ARROW_SCHEMA)
-        self.cols = {f.name: [] for f in _ARROW_SCHEMA}
-        return batch
-
-
 def _cells_of_sheet(zf, part, strings, date_styles, epoch) -> Iterator[tuple]:
     """(row, col, kind, text, number, flag, date, value_text) for each valued cell."""
     row_no = 0
@@ -230,6 +212,9 @@ def _cells_of_sheet(zf, part, strings, date_styles, epoch) -> Iterator[tuple]:
             yield row_here, col_no, "error", v, None, None, None, v
         elif v.strip() == "":
             continue
+        elif ctype == "d":  # an ISO 8601 date, not a serial number
+            when = dt.datetime.fromisoformat(v.strip()).replace(tzinfo=None)
+            yield row_here, col_no, "date", None, None, None, when, when.strftime("%Y-%m-%d")
         else:
             number = float(v)
             when = None
@@ -244,61 +229,69 @@ def _cells_of_sheet(zf, part, strings, date_styles, epoch) -> Iterator[tuple]:
                 yield row_here, col_no, "number", None, number, None, None, number_text(number)
 
 
-def _decode_file(path: str, content: bytes, out: _Out) -> None:
-    """Append one file's entries to ``out``; a file that fails anywhere is
-    reported as unreadable and contributes no cells."""
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        names = set(zf.namelist())
-        if "xl/workbook.xml" not in names:
-            raise ValueError("no workbook part")
-        sheets, date1904 = _sheets(zf, names)
-        strings = _shared_strings(zf, names)
-        date_styles = _date_styles(zf, names)
-        for _, part in sheets:
-            if part not in names:
-                raise ValueError(f"missing sheet part {part}")
-    except Exception as exc:
-        out.add(path=path, entry="unreadable", detail=f"{type(exc).__name__}: {exc}"[:200])
-        return
+def _entry(**values) -> tuple:
+    return tuple(values.get(name) for name in _ARROW_SCHEMA.names)
+
+
+def _entries(path: str, content: bytes | None, wanted: frozenset[str] | None) -> Iterator[tuple]:
+    """All entries of one readable file; raises where it cannot be read."""
+    if content is None:
+        raise ValueError("no content")
+    zf = zipfile.ZipFile(io.BytesIO(content))
+    names = set(zf.namelist())
+    if "xl/workbook.xml" not in names:
+        raise ValueError("no workbook part")
+    sheets, date1904 = _sheets(zf, names)
+    strings = _shared_strings(zf, names)
+    date_styles = _date_styles(zf, names)
+    for _, part in sheets:
+        if part not in names:
+            raise ValueError(f"missing sheet part {part}")
     epoch = _EPOCH_1904 if date1904 else _EPOCH_1900
-    start = len(out)
+    for index, (name, part) in enumerate(sheets):
+        yield _entry(path=path, entry="sheet", sheet=name, sheet_index=index)
+        if wanted is not None and name not in wanted:
+            continue
+        for row, col, kind, text, number, flag, when, value_text in _cells_of_sheet(zf, part, strings, date_styles, epoch):
+            yield _entry(path=path, entry="cell", sheet=name, sheet_index=index, row=row, col=col, kind=kind,
+                         text=text, number=number, flag=flag, date=when, value_text=value_text)
+
+
+def _decode_file(path: str, content: bytes | None, wanted: frozenset[str] | None) -> Iterator[tuple]:
+    """One file's entries; a file that fails anywhere is reported as unreadable and
+    gives no cells.  So a file longer than one batch is read to its end first, and
+    then again for its cells; a task never holds more than a batch of them."""
     try:
-        for index, (name, part) in enumerate(sheets):
-            out.add(path=path, entry="sheet", sheet=name, sheet_index=index)
-            for row, col, kind, text, number, flag, when, value_text in _cells_of_sheet(
-                zf, part, strings, date_styles, epoch
-            ):
-                out.add(path=path, entry="cell", sheet=name, sheet_index=index, row=row, col=col, kind=kind,
-                        text=text, number=number, flag=flag, date=when, value_text=value_text)
+        entries = _entries(path, content, wanted)
+        first = list(itertools.islice(entries, _BATCH_ROWS))
+        longer = len(first) == _BATCH_ROWS
+        for _ in entries:
+            pass
     except Exception as exc:
-        for buf in out.cols.values():
-            del buf[start:]
-        out.add(path=path, entry="unreadable", detail=f"{type(exc).__name__}: {exc}"[:200])
-
-
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    out = _Out()
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            if content is None:
-                out.add(path=path, entry="unreadable", detail="no content")
-            else:
-                _decode_file(path, content, out)
-            if len(out) >= _BATCH_ROWS:
-                yield out.flush()
-    if len(out):
-        yield out.flush()
+        yield _entry(path=path, entry="unreadable", detail=f"{type(exc).__name__}: {exc}")
+        return
+    yield from _entries(path, content, wanted) if longer else first
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch], wanted: frozenset[str] | None) -> Iterator[pa.RecordBatch]:
+    entries = (
+        entry
+        for batch in batches
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content"))
+        for entry in _decode_file(path, content.as_py(), wanted)
+    )
+    while rows := list(itertools.islice(entries, _BATCH_ROWS)):
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), _ARROW_SCHEMA.types)]
+        yield pa.RecordBatch.from_arrays(columns, schema=_ARROW_SCHEMA)
 
 
-def decode_workbooks(files: DataFrame, partitions: int | None = None) -> DataFrame:
+def decode_workbooks(files: DataFrame, partitions: int | None = None, sheets: list[str] | None = None) -> DataFrame:
     """Decode workbook files (``path``, ``content``) into the long cell table.
 
     ``partitions`` spreads the files over that many tasks first (one shuffle
     of the file bytes), which pays off when a few input splits hold many
-    files, because decoding is the expensive step.
+    files, because decoding is the expensive step.  ``sheets`` decodes only the
+    cells of sheets with these names; the others are still listed.
     """
     # Ship this module's code with the task, so executors need only the
     # standard library and pyarrow, not this package.
@@ -306,7 +299,8 @@ def decode_workbooks(files: DataFrame, partitions: int | None = None) -> DataFra
     source = files.select("path", "content")
     if partitions:
         source = source.repartition(partitions, "path")
-    return source.mapInArrow(_decode_batches, CELLS_SCHEMA)
+    wanted = None if sheets is None else frozenset(sheets)
+    return source.mapInArrow(lambda batches: _decode_batches(batches, wanted), CELLS_SCHEMA)
 
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:

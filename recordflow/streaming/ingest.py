@@ -14,12 +14,14 @@ never do.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.operators.layout import Layout
 from recordflow.sinks import keyed_table
+from recordflow.sinks.publish import publish
 
 DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
 
@@ -32,24 +34,35 @@ def start_ingest(
     trigger: dict | None = None,
     after_batch: Callable[[int], None] | None = None,
     name: str | None = None,
+    send: Callable[[list[str]], None] | None = None,
 ) -> StreamingQuery:
     """Start ingesting ``stream`` (a message envelope stream) into the table at ``root``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (every 2 seconds by
     default; ``{"availableNow": True}`` processes what is there and stops).
     ``after_batch`` is called with the batch id once all of a batch's tables
-    are written, before the checkpoint records it.
+    are written, before the checkpoint records it.  ``send`` delivers each batch to
+    an external store, reduced to the last write per key (see
+    :func:`recordflow.sinks.publish.publish`); a replayed batch is sent again.
+
+    Batches are stored under the id that the checkpoint keeps, so several
+    checkpoints may feed one table and a new one never hides earlier batches.
     """
+    checkpoint_id: Future[str] = Future()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.write_batch(batch, layout, root, batch_id)
+        rows = keyed_table.write_batch(batch, layout, root, batch_id, source=checkpoint_id.result())
+        if send is not None:
+            publish(batch.sparkSession.read.schema(keyed_table.ROWS_SCHEMA).parquet(rows), layout, send)
         if after_batch is not None:
             after_batch(batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+    query = writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+    checkpoint_id.set_result(query.id)
+    return query
 
 
 def stream_to_table(stream: DataFrame, layout: Layout, root: str, checkpoint: str) -> None:

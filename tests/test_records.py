@@ -185,7 +185,7 @@ def test_cells(spark, case):
     rows = jobs.cells(spark, folder).collect()
     accepted = model.accepted()
     assert len(rows) == 47 * len(accepted)
-    for r in rows[:2000]:
+    for r in rows:
         mid = (r.topic, r.partition, r.offset)
         key, _, cells = accepted[mid]
         assert r.row_key == key and r.family == "CF1"
@@ -199,7 +199,7 @@ def test_row_payloads_decode_back(spark, case):
     table = model.table()
     rows = jobs.row_payloads(spark, folder).collect()
     assert len(rows) == len(table)
-    for r in rows[:500]:
+    for r in rows:
         body = json.loads(r.body)["Row"][0]
         assert base64.b64decode(body["key"]).decode() == r.row_key
         cols = [base64.b64decode(c["column"]).decode() for c in body["Cell"]]

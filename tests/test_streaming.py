@@ -96,8 +96,8 @@ def test_restart_between_write_and_checkpoint(spark, landing, tmp_path):
     clean_root = str(tmp_path / "clean")
     stream_to_table(read_message_files(spark, landing, max_files_per_trigger=1), LAYOUT, clean_root, str(tmp_path / "c2"))
     assert _tables(spark, root) == _tables(spark, clean_root)
-    before = sorted(map(tuple, keyed_table.read_batch_ranges(spark, root).collect()))
-    assert before == sorted(map(tuple, keyed_table.read_batch_ranges(spark, clean_root).collect()))
+    before = sorted(map(tuple, keyed_table.read_batch_ranges(spark, root).drop("source").collect()))
+    assert before == sorted(map(tuple, keyed_table.read_batch_ranges(spark, clean_root).drop("source").collect()))
 
 
 def test_replay_and_empty_batch_change_nothing(spark, tmp_path):
@@ -173,16 +173,49 @@ def test_consumer_options():
     }
 
 
-def test_compacted_table_merges_like_history(spark, tmp_path):
-    history, snapshot = str(tmp_path / "h"), str(tmp_path / "s")
-    first, second = FILES[0] + FILES[1], FILES[2] + [_msg("t1", 0, 20, "k1,d,x,new")]
-    keyed_table.write_batch(spark.createDataFrame(first, MESSAGE_SCHEMA), LAYOUT, history, 0)
-    keyed_table.compact(spark, history, LAYOUT, snapshot)
-    for root in (history, snapshot):
-        keyed_table.write_batch(spark.createDataFrame(second, MESSAGE_SCHEMA), LAYOUT, root, 1)
-    got = sorted(map(tuple, keyed_table.read_table(spark, snapshot, LAYOUT).collect()))
-    assert got == sorted(map(tuple, keyed_table.read_table(spark, history, LAYOUT).collect()))
-    assert ("k1-d-x", "k1", "d", "x", "new") in got
+def test_new_checkpoint_after_a_merge_keeps_every_key(spark, landing, tmp_path):
+    root = str(tmp_path / "t")
+    old = [_msg("t1", 7, 0, "old,d,x,1"), _msg("t1", 7, 1, "k1,d,x,older")]
+    keyed_table.write_batch(spark.createDataFrame(old, MESSAGE_SCHEMA), LAYOUT, root, 0)
+    keyed_table.merge(spark, root)
+    for name in ("first", "second"):  # both checkpoints number their batches from 0
+        stream_to_table(read_message_files(spark, landing, max_files_per_trigger=1), LAYOUT, root, str(tmp_path / name))
+        table = _tables(spark, root)
+        assert [r[0] for r in table[0]] == ["k1-d-x", "k2-d-x", "k3-d-x", "k4-d-x", "old-d-x"]
+    later = spark.createDataFrame([_msg("t1", 9, 0, "k2,d,x,new")], MESSAGE_SCHEMA)
+    keyed_table.merge(spark, root)
+    for _ in range(2):  # merging the same messages again changes nothing
+        got = sorted(map(tuple, keyed_table.upsert(spark, root, later, LAYOUT, 1).collect()))
+        assert got == sorted([r for r in table[0] if r[0] != "k2-d-x"] + [("k2-d-x", "k2", "d", "x", "new")])
+    assert {(r.topic, r.partition) for r in keyed_table.read_ranges(spark, root).collect()} == {
+        ("t1", 0), ("t1", 1), ("t1", 7), ("t1", 9), ("t2", 0)}
+
+
+def _sender(target):
+    def send(chunk):
+        with open(os.path.join(target, uuid.uuid4().hex + ".json"), "w") as fh:
+            fh.write(merge_bodies(chunk))
+    return send
+
+
+def _sent(folder):
+    """Row key and decoded cells of every row in the delivered chunks."""
+    text = lambda value: base64.b64decode(value).decode()
+    rows = [r for p in os.listdir(folder) for r in json.loads(open(os.path.join(folder, p)).read())["Row"]]
+    return sorted((text(r["key"]), *(text(c["$"]) for c in r["Cell"])) for r in rows)
+
+
+def test_ingest_and_job_deliver_rows(spark, landing, tmp_path, sf0001):
+    from recordflow.plans import record_jobs
+    (tmp_path / "stream").mkdir()
+    (tmp_path / "job").mkdir()
+    query = start_ingest(read_message_files(spark, landing), LAYOUT, str(tmp_path / "t"), str(tmp_path / "c"),
+                         trigger={"availableNow": True}, send=_sender(str(tmp_path / "stream")))
+    query.awaitTermination()
+    assert _sent(tmp_path / "stream") == _tables(spark, str(tmp_path / "t"))[0]
+    bodies = record_jobs.row_payloads(spark, sf0001, send=_sender(str(tmp_path / "job"))).count()
+    table = sorted(map(tuple, record_jobs.ingest_batch(spark, sf0001).collect()))
+    assert _sent(tmp_path / "job") == table and bodies == len(table)
 
 
 def test_reconcile_counts_and_detects_loss(spark, tmp_path):
@@ -204,9 +237,36 @@ def test_attempt_without_marker_is_ignored(spark, tmp_path):
     before = _tables(spark, root)
     # A batch that died after writing its rows but before its marker.
     half = spark.createDataFrame([_msg("t1", 0, 99, "k1,d,x,lost")], MESSAGE_SCHEMA)
-    keyed.latest_rows(rec.keyed_records(half, LAYOUT)).write.parquet(f"{root}/rows/batch_id=1/attempt=adead")
+    keyed.latest_rows(rec.keyed_records(half, LAYOUT)).write.parquet(f"{root}/rows/source=batch/batch_id=1/attempt=adead")
     assert _tables(spark, root) == before
     keyed_table.write_batch(half, LAYOUT, root, 1)
     assert ("k1-d-x", "k1", "d", "x", "lost") in _tables(spark, root)[0]
     batches = sorted({r.batch_id for r in keyed_table.read_batch_ranges(spark, root).collect()})
     assert batches == [0, 1]
+
+
+def test_explicit_start_goes_first(monkeypatch):
+    from recordflow.sources import messages
+
+    class Reader:
+        def __init__(self):
+            self.options = {}
+
+        def format(self, _):
+            return self
+
+        def option(self, key, value):
+            self.options[key] = value
+            return self
+
+        def load(self):
+            raise StopIteration
+
+    def start(*args, **settings):
+        reader = Reader()
+        with pytest.raises(StopIteration):
+            messages.read_topics(type("Session", (), {"readStream": reader}), "broker:9092", ["a"], *args, **settings)
+        return reader.options["startingOffsets"]
+
+    settings = consumer_options({"auto.offset.reset": "earliest"})
+    assert (start("latest", **settings), start(**settings), start()) == ("latest", "earliest", "latest")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,12 +122,14 @@ def test_types_and_table(spark, decoded, tmp_path):
     typed = ss.typed_rows(data, types).select("path", "row", *[F.col(c) for c in HEADER])
     target = str(tmp_path / "csv")
     write_csv(typed, target, num_files=1, order_by=["path", "row"], columns=HEADER)
-    parts = [p for p in os.listdir(target) if p.endswith(".csv")]
-    assert len(parts) == 1
     schema = typed.select(*HEADER).schema
     back = read_csv(spark, target, schema).collect()
     want = typed.orderBy("path", "row").select(*HEADER).collect()
     assert back == want
+    # a second, smaller export replaces the first
+    write_csv(typed.limit(2), target, num_files=1, order_by=["path", "row"], columns=HEADER)
+    assert read_csv(spark, target, schema).count() == 2
+    assert [sum(p.endswith(".csv") for p in os.listdir(os.path.join(target, e))) for e in os.listdir(target)] == [1, 1]
 
 
 def test_bad_files(files, decoded):
@@ -172,6 +175,41 @@ def test_decoder_edge_cells(spark):
     assert got[6] == ("string", "", None, None)
 
 
+def test_iso_dates_and_wanted_sheets(spark):
+    iso = '<c r="A1" t="d"><v>2021-03-04T05:06:07</v></c>'
+    content = workbook([("one", [row(1, iso)]), ("two", [row(1, n("A1", 2))])])
+    df = spark.createDataFrame([("/d/iso.xlsx", bytearray(content))], "path string, content binary")
+    assert [(r.sheet, r.date, r.number) for r in ss.cell_table(decode_workbooks(df)).orderBy("sheet").collect()] == [
+        ("one", dt.datetime(2021, 3, 4, 5, 6, 7), None), ("two", None, 2.0)]
+    only = decode_workbooks(df, sheets=["two"])
+    assert [r.sheet for r in ss.cell_table(only).collect()] == ["two"] and ss.sheet_list(only).count() == 2
+
+
+def test_batches_stay_bounded_inside_a_workbook():
+    from recordflow.sources import workbooks
+    good = workbook([("big", [row(i, n(f"A{i}", i), n(f"B{i}", i)) for i in range(1, 9001)])])
+    # made-up damage: the last cell of a long sheet is no number
+    bad = workbook([("big", [row(i, n(f"A{i}", i if i < 9000 else "x")) for i in range(1, 9001)])])
+    files = pa.RecordBatch.from_pydict({"path": ["good", "bad"], "content": [good, bad]})
+    batches = list(workbooks._decode_batches(iter([files]), None))
+    assert max(b.num_rows for b in batches) <= workbooks._BATCH_ROWS and sum(b.num_rows for b in batches) == 18_002
+    last = batches[-1].to_pylist()[-1]
+    assert (last["path"], last["entry"]) == ("bad", "unreadable") and "float" in last["detail"]
+
+
+def test_read_excel_schema_and_left_out_files(spark, tmp_path, caplog):
+    from pyspark.sql.types import IntegerType, StringType, StructType
+
+    from recordflow.sources.excel import read_excel
+    content = workbook([("data", [row(1, s("A1", "id"), s("B1", "name")), row(2, n("A2", 7), s("B2", "x"))])])
+    df = spark.createDataFrame([("/d/a.xlsx", bytearray(content)), ("/d/b.xlsx", bytearray(b"no workbook"))], "path string, content binary")
+    schema = StructType().add("number", IntegerType()).add("label", StringType())
+    table = read_excel(spark, df, schema=schema)
+    assert table.schema == schema and [tuple(r) for r in table.collect()] == [(7, "x")]
+    [message] = [r.getMessage() for r in caplog.records if "left out" in r.getMessage()]
+    assert [r.path for r in spark.read.parquet(message.rsplit(" ", 1)[-1]).collect()] == ["/d/b.xlsx"]
+
+
 def test_read_excel_from_files(spark, tmp_path):
     from recordflow.sources.excel import excel_to_csv, read_cells, read_excel
     folder = tmp_path / "drop"
