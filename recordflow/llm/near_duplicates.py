@@ -80,12 +80,13 @@ def _signed(batches: Iterator[pa.RecordBatch], words: int, signer: Signer) -> It
             ["row", "doc", "n_shingles", "set_id", "signature", "buckets"])
 
 
-def _similar(a: set, b: set, percent: int) -> bool:
-    common = len(a & b)
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets are similar enough."""
+    common = np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a)
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def _search(rows: np.ndarray, signatures: np.ndarray, sets: list[set], percent: int) -> list[tuple[int, int]]:
+def _search(rows: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links (row, earlier row) that join what is connected among these documents."""
     least = signatures.shape[1] * (percent / 100 - SIGNATURE_MARGIN)
     left, links = np.arange(len(rows)), []
@@ -107,8 +108,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> I
     for group in runs(batches, ["part"]):
         rows = group["row"].to_numpy()
         signatures = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(len(rows), -1)
-        sets = [set(shingles(word_hashes(lower_ascii(t.encode()), is_word), words).tolist())
-                for t in group["text"].to_pylist()]
+        sets = [shingles(word_hashes(lower_ascii(t.as_buffer().to_pybytes()), is_word), words) for t in group["text"]]
         links = _search(rows, signatures, sets, percent)
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-REMEMBERED = 350_000  # words in each of two generations an encoder keeps, about 150 MB in all
+REMEMBERED = 300_000  # words in each of two generations an encoder keeps, about 100 MB in all
 FLUSH_BYTES = 4 << 20
 
 
