@@ -223,3 +223,14 @@ def named_data_cells(sheet_cells: DataFrame, headers: DataFrame, names: list[str
     position = F.array_position("header_cols", F.col("col")).cast("int")
     name = F.when(position > 0, F.element_at(F.array(*[F.lit(n) for n in names]), position))
     return data.withColumn("name", name).drop("header_row", "header", "header_cols")
+
+
+def current_sites(typed: DataFrame, files: DataFrame, header: list[str]) -> DataFrame:
+    """One row per site (first header column): the row of the newest workbook, with its
+    path and row, and ``workbooks``, how many list the site.  Ties go to the greatest
+    path, then to the lowest row of the sheet."""
+    site, *others = header
+    dated = typed.where(F.col(site).isNotNull()).join(files.select(FILE, "modificationTime"), FILE)
+    newest = F.max(F.struct("modificationTime", FILE, "row", *others)).alias("_c")
+    return (dated.groupBy(site).agg(newest, F.count_distinct(FILE).alias("workbooks"))
+            .select(site, *[F.col(f"_c.{c}").alias(c) for c in (*others, FILE, "row")], "workbooks"))

@@ -8,9 +8,11 @@ returns, sits beside the job as a constant; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from recordflow.operators import payroll as pay
+from recordflow.operators import payroll_load as pl
 from recordflow.sinks.csv import read_csv, write_csv
 from recordflow.sources import read_table
 from recordflow.workspace import run_dir
@@ -84,6 +86,30 @@ def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     return pay.duplicate_lines(payroll_lines(spark, folder))
 
 
+def load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the exports into a typed table and set unreadable lines aside.
+
+    Both tables are written and the loaded one is read back.  Loaded, repeated,
+    header and quarantined lines must add up to all lines.
+    """
+    base = run_dir(spark, "payroll_load")
+    lines = pl.classify(payroll_lines(spark, folder))
+    pl.loaded(lines).write.parquet(f"{base}/loaded")
+    pl.quarantined(lines).write.parquet(f"{base}/quarantined")
+    loaded = spark.read.parquet(f"{base}/loaded")
+    counts = lines.agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason") == "header").alias("headers")).first()
+    kept = loaded.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]  # repeats included
+    aside = spark.read.parquet(f"{base}/quarantined").count()
+    if counts.lines != kept + aside + counts.headers:
+        raise ValueError(f"{counts.lines} lines gave {kept} readable, {aside} quarantined and {counts.headers} header lines")
+    return loaded.drop("copies")
+
+
+def cost_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Payroll cost per fiscal year and agency, with yearly totals and a grand total."""
+    return pl.cost_report(load(spark, folder))
+
+
 PARSED_SCHEMA = StructType(
     [StructField("source_file", StringType()), StructField("line_no", LongType())]
     + [StructField(name, StringType()) for name in pay.PAYROLL_FIELDS]

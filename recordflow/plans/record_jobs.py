@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators import keyed, offsets
+from recordflow.operators import keyed, offsets, traffic
 from recordflow.operators import records as rec
 from recordflow.operators.layout import Layout, layout_from_table
 from recordflow.sinks import keyed_table
@@ -122,7 +122,8 @@ def cells(spark: SparkSession, folder: str) -> DataFrame:
     return rec.to_cells(rec.keyed_records(distinct(spark, folder), lay), lay)
 
 
-def _latest(spark: SparkSession, folder: str) -> tuple[DataFrame, Layout]:
+def latest_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, Layout]:
+    """The last accepted write per row key, and the layout of its cells."""
     lay = layout(spark, folder)
     records = rec.keyed_records(messages(spark, folder), lay)
     return keyed.latest_rows(records, lay), lay
@@ -166,7 +167,7 @@ def top_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per layout column, the share of current keyed rows with a non-empty cell."""
-    latest, lay = _latest(spark, folder)
+    latest, lay = latest_rows(spark, folder)
     return keyed.fill_rates(latest, lay)
 
 
@@ -200,13 +201,23 @@ def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.key_collisions(_keyed(spark, folder, with_key_parts=True))
 
 
+def daily_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and seconds per subscriber, day and event type; corrected calls count once."""
+    return traffic.daily_usage(*latest_rows(spark, folder))
+
+
+def peak_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Most voice calls in progress at once per switching centre, and when."""
+    return traffic.peak_calls(*latest_rows(spark, folder))
+
+
 def row_payloads(spark: SparkSession, folder: str, send: Callable[[list[str]], None] | None = None) -> DataFrame:
     """REST gateway JSON payload of every current keyed row.
 
     With ``send`` the rows, reduced to the last write per key, are stored and their
     payloads delivered in chunks before they are returned.
     """
-    latest, lay = _latest(spark, folder)
+    latest, lay = latest_rows(spark, folder)
     if send is not None:
         target = run_dir(spark, "row_payloads")
         latest.write.parquet(target)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators import spreadsheets as ss
+from recordflow.operators import traffic
+from recordflow.plans.record_jobs import latest_rows
 from recordflow.sinks.csv import read_csv, write_csv
 from recordflow.sources import read_table
 from recordflow.sources.excel import report_left_out
@@ -120,3 +122,18 @@ def to_csv(spark: SparkSession, folder: str) -> DataFrame:
     typed = _typed(spark, folder, base)
     write_csv(typed, f"{base}/csv", num_files=1, order_by=["path", "row"], columns=SITE_HEADER)
     return read_csv(spark, f"{base}/csv", typed.select(*SITE_HEADER).schema)
+
+
+def site_register(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per site over all workbooks, written as a table and read back.
+
+    The row of the newest workbook replaces older ones whole.
+    """
+    base = run_dir(spark, "site_register")
+    ss.current_sites(_typed(spark, folder, base), files(spark, folder), SITE_HEADER).write.parquet(f"{base}/register")
+    return spark.read.parquet(f"{base}/register")
+
+
+def area_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Call traffic per location area beside the sites and capacity registered there."""
+    return traffic.area_load(*latest_rows(spark, folder), site_register(spark, folder))

@@ -25,6 +25,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "payroll_unparsable_salaries": payroll_jobs.unparsable_salaries,
     "payroll_max_salary_text": payroll_jobs.max_salary_text,
     "payroll_duplicate_lines": payroll_jobs.duplicate_lines,
+    "payroll_load": payroll_jobs.load,
+    "payroll_cost_report": payroll_jobs.cost_report,
     "salary_sum_by_borough": payroll_jobs.salary_sum,
     "salary_sum_by_borough_basis": payroll_jobs.salary_sum_by_basis,
     "salary_stats_by_borough": payroll_jobs.salary_stats,
@@ -52,6 +54,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "cdr_late_arrivals": record_jobs.late_arrivals,
     "cdr_subscriber_load": record_jobs.subscriber_load,
     "cdr_key_collisions": record_jobs.key_collisions,
+    "cdr_daily_usage": record_jobs.daily_usage,
+    "msc_peak_calls": record_jobs.peak_calls,
     "row_publish": record_jobs.row_payloads,
     "topic_stream": stream_jobs.topic_stream,
     "excel_cell_scan": workbook_jobs.cell_scan,
@@ -65,6 +69,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "excel_to_csv": workbook_jobs.to_csv,
     "workbook_bad_files": workbook_jobs.bad_files,
     "workbook_site_conflicts": workbook_jobs.site_conflicts,
+    "site_register": workbook_jobs.site_register,
+    "lac_load_report": workbook_jobs.area_load,
 }
 
 

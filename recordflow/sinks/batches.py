@@ -1,0 +1,61 @@
+"""Append-only storage of numbered batches.
+
+A batch's tables lie under ``ROOT/TABLE/source=S/batch_id=N/attempt=A``.  Every
+attempt at a batch writes new folders and at last a marker under ``ROOT/_batches``.
+Readers take one completed attempt of each batch, so a batch that is replayed, or
+died half-way, counts once or not at all, and nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH = ["source", "batch_id"]
+FOLDER = "source string, batch_id long, attempt string"
+SINGLE = "batch"  # source of batches written without naming one
+
+
+def new_attempt(source: str, batch_id: int) -> str:
+    """Relative folder of a new attempt at a batch.  ``source`` names the writer that
+    numbers its batches: letters, digits, '-' and '_'."""
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", source):
+        raise ValueError(f"not a source name: {source!r}")
+    return f"source={source}/batch_id={int(batch_id)}/attempt=a{uuid.uuid4().hex}"
+
+
+def finish(marker: DataFrame, root: str, folder: str) -> None:
+    """Mark an attempt as complete; ``marker`` has one row with a column ``rows``."""
+    marker.coalesce(1).write.parquet(f"{root}/_batches/{folder}")
+
+
+def read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def completed(spark: SparkSession, root: str) -> DataFrame | None:
+    """One completed attempt per batch: (source, batch_id, attempt)."""
+    markers = read_or_none(spark, f"{root}/_batches", f"rows long, {FOLDER}")
+    if markers is None:
+        return None
+    return markers.groupBy(*BATCH).agg(F.max("attempt").alias("attempt"))
+
+
+def read_batches(spark: SparkSession, root: str, table: str, schema: str, keep_batch: bool = False) -> DataFrame:
+    """Rows of one table from the completed attempt of every batch."""
+    done = completed(spark, root)
+    stored = read_or_none(spark, f"{root}/{table}", f"{schema}, {FOLDER}") if done is not None else None
+    if stored is None:
+        return spark.createDataFrame([], f"{schema}, source string, batch_id long" if keep_batch else schema)
+    kept = stored.join(done, [*BATCH, "attempt"], "left_semi")
+    return kept.drop("attempt") if keep_batch else kept.drop(*BATCH, "attempt")

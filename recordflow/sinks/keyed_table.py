@@ -28,87 +28,54 @@ quarantine and audit readers always cover the whole history.
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from recordflow.operators import keyed, offsets
 from recordflow.operators import records as rec
 from recordflow.operators.layout import Layout
+from recordflow.sinks.batches import BATCH, SINGLE, completed, finish, new_attempt, read_batches, read_or_none
 
 ROWS_SCHEMA = "row_key string, topic string, partition int, offset long, cells array<string>"
 FAILED_SCHEMA = "topic string, partition int, offset long, reason string, payload binary"
 OUTCOMES_SCHEMA = "topic string, partition int, from_offset long, until_offset long, ok boolean"
 RANGES_SCHEMA = "topic string, partition int, from_offset long, until_offset long, messages long"
 COMMITS_SCHEMA = "topic string, partition int, commit_position long, first_failed_offset long"
-BATCH = ["source", "batch_id"]
-FOLDER = "source string, batch_id long, attempt string"
-SINGLE = "batch"  # source of batches written without naming one
-
-
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The table at ``path``, or None if nothing was written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def _completed(spark: SparkSession, root: str) -> DataFrame | None:
-    """One completed attempt per batch: (source, batch_id, attempt)."""
-    markers = _read_or_none(spark, f"{root}/_batches", f"rows long, {FOLDER}")
-    if markers is None:
-        return None
-    return markers.groupBy(*BATCH).agg(F.max("attempt").alias("attempt"))
-
-
-def _read_part(spark: SparkSession, root: str, part: str, schema: str, keep_batch: bool = False) -> DataFrame:
-    """Rows of one table from the completed attempt of every batch."""
-    completed = _completed(spark, root)
-    stored = _read_or_none(spark, f"{root}/{part}", f"{schema}, {FOLDER}") if completed is not None else None
-    if stored is None:
-        return spark.createDataFrame([], f"{schema}, source string, batch_id long" if keep_batch else schema)
-    kept = stored.join(completed, [*BATCH, "attempt"], "left_semi")
-    return kept.drop("attempt") if keep_batch else kept.drop(*BATCH, "attempt")
 
 
 def _newest_merged(spark: SparkSession, root: str) -> tuple[int, str] | None:
     """Version and attempt of the newest merged table."""
-    markers = _read_or_none(spark, f"{root}/_merged", "source string, batch_id long, version long, attempt string")
+    markers = read_or_none(spark, f"{root}/_merged", "source string, batch_id long, version long, attempt string")
     newest = markers.agg(F.max(F.struct("version", "attempt")).alias("m")).first()["m"] if markers is not None else None
     return (newest.version, newest.attempt) if newest is not None else None
 
 
 def _current(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Stored last writes that decide the current table, and the batches in them."""
-    completed = _completed(spark, root)
-    if completed is None:
+    done = completed(spark, root)
+    if done is None:
         return spark.createDataFrame([], ROWS_SCHEMA), spark.createDataFrame([], "source string, batch_id long")
     merged = _newest_merged(spark, root)
     if merged is None:
-        return _read_part(spark, root, "rows", ROWS_SCHEMA), completed.select(*BATCH)
+        return read_batches(spark, root, "rows", ROWS_SCHEMA), done.select(*BATCH)
     folder = f"version={merged[0]}/attempt={merged[1]}"
     rows = spark.read.schema(ROWS_SCHEMA).parquet(f"{root}/merged/{folder}")
     inside = spark.read.schema("source string, batch_id long").parquet(f"{root}/_merged/{folder}")
     # only the folders of batches written since are read, one name for each
     later = [f"{root}/rows/source={b.source}/batch_id={b.batch_id}/attempt={b.attempt}"
-             for b in completed.join(inside, BATCH, "left_anti").collect()]
+             for b in done.join(inside, BATCH, "left_anti").collect()]
     if later:
         rows = rows.unionByName(spark.read.schema(ROWS_SCHEMA).parquet(*later))
-    return rows, completed.select(*BATCH)
+    return rows, done.select(*BATCH)
 
 
 def write_batch(messages: DataFrame, layout: Layout, root: str, batch_id: int, source: str = SINGLE) -> str:
     """Parse, key and store one batch of messages (any envelope DataFrame).
 
-    ``source`` names the writer that numbers its batches with ``batch_id``: letters,
-    digits, '-' and '_'.  Writing a batch again changes nothing.  Returns the folder
+    ``source`` names the writer that numbers its batches with ``batch_id``.  Writing a batch again changes nothing.  Returns the folder
     of the batch's rows.
 
     The parsed batch is persisted once and feeds all five writes; the
@@ -116,11 +83,9 @@ def write_batch(messages: DataFrame, layout: Layout, root: str, batch_id: int, s
     goes to the quarantine table.  An error while writing fails the batch so
     that it is replayed.
     """
-    if not re.fullmatch(r"[A-Za-z0-9_-]+", source):
-        raise ValueError(f"not a source name: {source!r}")
     records = rec.keyed_records(messages, layout, with_cells=True, with_payload=True)
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
-    folder = f"source={source}/batch_id={int(batch_id)}/attempt=a{uuid.uuid4().hex}"
+    folder = new_attempt(source, batch_id)
     try:
         keyed.latest_rows(records).write.parquet(f"{root}/rows/{folder}")
         failed = rec.failed_records(records).dropDuplicates(rec.MESSAGE_ID)
@@ -132,8 +97,7 @@ def write_batch(messages: DataFrame, layout: Layout, root: str, batch_id: int, s
             outcomes.write.parquet(f"{root}/outcomes/{folder}")
             offsets.offset_ranges(outcomes).write.parquet(f"{root}/ranges/{folder}")
             offsets.commit_offsets(outcomes).write.parquet(f"{root}/commits/{folder}")
-            marker = outcomes.agg(F.count(F.lit(1)).alias("rows"))
-            marker.coalesce(1).write.parquet(f"{root}/_batches/{folder}")
+            finish(outcomes.agg(F.count(F.lit(1)).alias("rows")), root, folder)
         finally:
             outcomes.unpersist()
     finally:
@@ -166,7 +130,7 @@ def upsert(spark: SparkSession, root: str, messages: DataFrame, layout: Layout,
     untouched rows stay.  Merging the same messages again (same ``source`` and
     ``batch_id``) changes nothing.  Returns the merged table.
     """
-    if batch_id != 0 and _completed(spark, root) is None:
+    if batch_id != 0 and completed(spark, root) is None:
         raise ValueError(f"no existing keyed table under {root}")
     write_batch(messages, layout, root, batch_id, source)
     merge(spark, root)
@@ -178,6 +142,12 @@ def read_latest(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
     return keyed.latest_rows(_current(spark, root)[0])
 
 
+def read_touched(spark: SparkSession, root: str, rows: str) -> DataFrame:
+    """Current last write of every row key in ``rows``, the folder of one batch's rows."""
+    keys = spark.read.schema(ROWS_SCHEMA).parquet(rows).select("row_key")
+    return keyed.latest_rows(_current(spark, root)[0].join(keys, "row_key", "left_semi"))
+
+
 def read_table(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
     """The current keyed table: row_key and the layout cells."""
     return keyed.table_rows(read_latest(spark, root, layout), layout)
@@ -185,16 +155,16 @@ def read_table(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
 
 def read_failed(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined messages, each once even if it was delivered in several batches."""
-    return _read_part(spark, root, "failed", FAILED_SCHEMA).dropDuplicates(rec.MESSAGE_ID)
+    return read_batches(spark, root, "failed", FAILED_SCHEMA).dropDuplicates(rec.MESSAGE_ID)
 
 
 def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return offsets.distinct_outcomes(_read_part(spark, root, "outcomes", OUTCOMES_SCHEMA))
+    return offsets.distinct_outcomes(read_batches(spark, root, "outcomes", OUTCOMES_SCHEMA))
 
 
 def read_batch_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Offset range read per batch and topic partition (source and batch_id included)."""
-    return _read_part(spark, root, "ranges", RANGES_SCHEMA, keep_batch=True)
+    return read_batches(spark, root, "ranges", RANGES_SCHEMA, keep_batch=True)
 
 
 def read_ranges(spark: SparkSession, root: str) -> DataFrame:
@@ -204,7 +174,7 @@ def read_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 def read_commits(spark: SparkSession, root: str) -> DataFrame:
     """Commit position and first failed offset per topic partition over all batches."""
-    stored = _read_part(spark, root, "commits", COMMITS_SCHEMA)
+    stored = read_batches(spark, root, "commits", COMMITS_SCHEMA)
     return stored.groupBy("topic", "partition").agg(
         F.max("commit_position").alias("commit_position"),
         F.min("first_failed_offset").alias("first_failed_offset"),

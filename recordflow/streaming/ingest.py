@@ -42,8 +42,9 @@ def start_ingest(
     default; ``{"availableNow": True}`` processes what is there and stops).
     ``after_batch`` is called with the batch id once all of a batch's tables
     are written, before the checkpoint records it.  ``send`` delivers each batch to
-    an external store, reduced to the last write per key (see
-    :func:`recordflow.sinks.publish.publish`); a replayed batch is sent again.
+    an external store (see :func:`recordflow.sinks.publish.publish`): for every row key
+    in it, the row that is current in the table, so a late message never replaces a
+    newer one.  A failed delivery fails the batch; a replayed batch is sent again.
 
     Batches are stored under the id that the checkpoint keeps, so several
     checkpoints may feed one table and a new one never hides earlier batches.
@@ -53,7 +54,7 @@ def start_ingest(
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = keyed_table.write_batch(batch, layout, root, batch_id, source=checkpoint_id.result())
         if send is not None:
-            publish(batch.sparkSession.read.schema(keyed_table.ROWS_SCHEMA).parquet(rows), layout, send)
+            publish(keyed_table.read_touched(batch.sparkSession, root, rows), layout, send)
         if after_batch is not None:
             after_batch(batch_id)
 
