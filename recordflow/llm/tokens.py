@@ -53,11 +53,14 @@ class _Ids(dict):
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def plain(self, word: str, space: str = "") -> bytes:
-        if word.isalpha():  # one piece for the tokenizer, so its model can take it as it is
-            spelled = (space + word).encode().decode("latin-1").translate(self.letters)
-            return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
-        return self.whole(space + word)
+    def letters_only(self, word: str) -> bytes:
+        """Ids of letters with at most one space in front: one piece for the tokenizer,
+        so its model can take them as they are."""
+        spelled = word.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+
+    def plain(self, word: str) -> bytes:
+        return self.letters_only(word) if word.isalpha() else self.whole(word)
 
     def trim(self) -> None:
         """Forget words that were not seen since the last time this many were new."""
@@ -66,18 +69,17 @@ class _Ids(dict):
             self.clear()
 
     def __missing__(self, word: str) -> bytes:
-        if word in self.older:
-            self[word] = self.older[word]
-            return self[word]
-        line = word[:1] == "\n"
-        if word[line:].split() != [word[line:]]:
-            raise _Unclear
-        if line:
-            ids = self.marks["\n"] + self.plain(word[1:])
-        elif word[-1] in self.marks and word[:-1].isalpha():
-            ids = self[word[:-1]] + self.marks[word[-1]]
-        else:
-            ids = self.plain(word, " ")
+        ids = self.older.get(word)
+        if ids is None:
+            if word.isalpha():
+                ids = self.letters_only(" " + word)
+            elif word[-1:] in self.marks and word[:-1].isalpha():
+                ids = self[word[:-1]] + self.marks[word[-1]]
+            else:
+                line = word[:1] == "\n"
+                if word[line:].split() != [word[line:]]:
+                    raise _Unclear
+                ids = self.marks["\n"] + self.plain(word[1:]) if line else self.whole(" " + word)
         self[word] = ids
         return ids
 
