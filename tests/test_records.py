@@ -346,3 +346,19 @@ def test_key_collisions_hand_case(spark):
                                "topic string, partition int, offset long, value binary")
     got = [tuple(r) for r in key_collisions(rec.keyed_records(df, LAYOUT4, with_key_parts=True)).collect()]
     assert got == [("a-b-c-d", 2, 3)]
+
+
+def test_topic_stream_delivers_every_envelope(spark, case):
+    from recordflow.plans import stream_jobs
+    folder, model = case
+    names = ("topic", "partition", "offset", "timestamp", "key", "value")
+    want = Counter(tuple(m[n] for n in names) for m in model.raw)
+    got = Counter((*r[:4], *(None if x is None else bytes(x) for x in r[4:])) for r in stream_jobs.topic_stream(spark, folder).collect())
+    assert got == want
+
+
+def test_amounts_end_with_the_number(spark):
+    from recordflow.functions import money_amount
+    texts = ["12.50", "$12.50", "12.50\r", "12.50\n", "-3", "1,200.00"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, t string").select("k", money_amount(F.col("t")).alias("a")).orderBy("k")
+    assert [None if r.a is None else float(r.a) for r in rows.collect()] == [12.5, 12.5, None, None, -3.0, None]

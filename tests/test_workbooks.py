@@ -152,6 +152,23 @@ def test_jobs_on_tables(spark, odd, sf001):
         assert csv_rows == table.orderBy("path", "row").drop("path", "row").collect()
 
 
+def test_jobs_on_made_up_workbooks(spark, files, tmp_path):
+    files.withColumn("modificationTime", F.current_timestamp()).withColumn("length", F.length("content")).write.parquet(
+        str(tmp_path / "workbook_files.parquet"))
+    first = {(r.path, r.row, r.col): (r.sheet, r.text if r.kind == "string" else r.number)
+             for r in jobs.first_sheet_cells(spark, str(tmp_path)).collect()}
+    header = {(c, HEADER[c - 1]) for c in range(1, 8)}
+    assert first[("/d/good.xlsx", 1, 1)] == ("notes", "made up for the test")
+    assert first[("/d/no_sheet.xlsx", 1, 1)] == ("Sheet1", "x")
+    assert {(c, v[1]) for (p, r, c), v in first.items() if p == "/d/header_only.xlsx"} == header
+    assert first[("/d/second.xlsx", 2, 1)] == ("test", 201.0) and first[("/d/second.xlsx", 2, 7)] == ("test", 1.0)
+    assert sum(p == "/d/good.xlsx" for p, _, _ in first) == 1 and not any("corrupt" in p or "legacy" in p for p, _, _ in first)
+    found = {r.path: (list(r.header), r.matches) for r in jobs.header_check(spark, str(tmp_path)).collect()}
+    assert found == {
+        "/d/good.xlsx": (HEADER, True), "/d/second.xlsx": (HEADER, True), "/d/header_only.xlsx": (HEADER, True),
+        "/d/renamed.xlsx": (HEADER[:3] + ["capacity_erl"] + HEADER[4:], False), "/d/repeated.xlsx": (HEADER + ["capacity"], False)}
+
+
 def test_site_conflicts(spark):
     rows = [("/a", 2, "1", "X", "N", "5"), ("/b", 2, "1", "Y", "N", "5"), ("/b", 3, "1", "Y", "N", "5"),
             ("/a", 3, "2", "Z", "N", "1"), ("/b", 4, "2", "Z", "N", None), ("/c", 2, "3", "W", "S", "1"),
