@@ -120,18 +120,22 @@ def distinct_keys_approx(records: DataFrame, precision: int = 14) -> DataFrame:
 def blanked_cells(records: DataFrame, layout: Layout) -> DataFrame:
     """Cells a later, shorter record blanked although an earlier record filled them.
 
-    First the current row of every key is found (one partial aggregation).
-    Then each earlier write of a key is joined to its current row and offers
-    the cells the current row has empty while it had a value; the latest such
-    offer per (row key, column) is the lost value.  Keys written once drop out
-    at the join, and a hot key is split by adaptive skew-join handling rather
-    than aggregated in one task.
+    Most keys are written once, so keys with several writes are counted first,
+    from the key and position alone, and only their cells are moved.  Then the
+    current row of each is found (one partial aggregation).  Each earlier write is
+    joined to it and offers the cells the current row has empty while it had a
+    value; the latest such offer per (row key, column) is the lost value.  A hot
+    key is split by adaptive skew-join handling rather than aggregated in one task.
     """
     position = F.struct(*POSITION)
-    current = latest_rows(records).select(
+    writes = accepted(records)
+    several = (writes.groupBy("row_key").agg(F.min(position).alias("_first"), F.max(position).alias("_last"))
+               .filter("_first < _last").select("row_key"))
+    writes = writes.join(several, "row_key")
+    current = latest_rows(writes).select(
         "row_key", position.alias("_cur_pos"), F.col("cells").alias("_cur")
     )
-    earlier = accepted(records).join(current, "row_key").filter(position < F.col("_cur_pos"))
+    earlier = writes.join(current, "row_key").filter(position < F.col("_cur_pos"))
     pairs = earlier.select(
         *POSITION, "row_key", F.posexplode(F.arrays_zip(F.col("_cur").alias("cur"), F.col("cells").alias("value")))
     )
