@@ -48,7 +48,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document at least once; those of small sources up to REPETITION times on average."""
-    return mix_sources(docs, entropy=None, repetition=REPETITION).select(*docs.columns)
+    return mix_sources(docs, entropy=None, repetition=REPETITION).select(*[f"`{c}`" for c in docs.columns])
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -105,10 +105,10 @@ def mix_sources(docs: DataFrame, source: str = "source", entropy: float | None =
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "mixing")
-    columns = [c for c in docs.columns if c.lower() not in ("mix_pass", "mix_order")]
+    columns = [f"`{c}`" for c in docs.columns if c.lower() not in ("mix_pass", "mix_order")]
     size = F.greatest(F.lit(1), F.coalesce(tokens if tokens is not None else estimated_tokens(F.col("text")), F.lit(1))).cast("long")
-    place = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns if c in ("doc_id", "text")] or [F.struct(*columns)])
-    rows = docs.select(F.struct(*columns).alias("doc"), F.col(source).cast("string").alias("source"), size.alias("tokens"), place.alias("place"))
+    place = F.xxhash64(F.lit(seed), *([c for c in columns if c in ("`doc_id`", "`text`")] or [F.struct(*columns)]))
+    rows = docs.select(F.struct(*columns).alias("doc"), F.col(f"`{source}`").cast("string").alias("source"), size.alias("tokens"), place.alias("place"))
 
     (rows.groupBy("source").agg(F.sum("tokens").alias("total")).write.parquet(f"{folder}/totals"))
     totals = spark.read.parquet(f"{folder}/totals")

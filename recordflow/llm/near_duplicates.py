@@ -68,7 +68,8 @@ def _signed(batches: Iterator[pa.RecordBatch], words: int, signer: Signer) -> It
             items = shingles(word_hashes(lower_ascii(value.to_pybytes()), is_word), words) if value else []
             count.append(len(items))
             if not len(items):
-                set_id.append(None), signature.append(None), buckets.append(None)
+                for column in (set_id, signature, buckets):
+                    column.append(None)
                 continue
             set_id.append(np.array([items.sum(), mix(items).sum()], np.uint64).tobytes())
             minima = signer.minima(items)
@@ -115,7 +116,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> I
 
 def _sign(docs: DataFrame, folder: str, words: int, signer: Signer) -> DataFrame:
     """Write every row, numbered, with its set's size, identity, signature and buckets."""
-    columns = [F.col(c).cast({"doc_id": "long", "text": "string"}.get(c, kind)).alias(c) for c, kind in docs.dtypes]
+    columns = [F.col(f"`{c}`").cast({"doc_id": "long", "text": "string"}.get(c, kind)).alias(c) for c, kind in docs.dtypes]
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*columns).alias("doc"))
     schema = (StructType([*rows.schema.fields]).add("n_shingles", "long").add("set_id", "binary")
               .add("signature", "binary").add("buckets", ArrayType(LongType())))

@@ -26,5 +26,5 @@ def odd_documents(spark):
 
 def with_clashing_columns(docs):
     """``docs`` with extra columns named like those that operators make or use inside."""
-    names = ("row", "score", "target", "length", "offset", "kept", "block", "tokens", "total", "of", "vector", "rank")
+    names = ("row", "score", "target", "length", "offset", "kept", "block", "tokens", "total", "of", "vector", "rank", "a.b")
     return docs.selectExpr("*", *(f"'mine' as `{n}`" for n in names))
