@@ -14,6 +14,7 @@ of poor documents count as content.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -21,14 +22,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..workspace import run_dir
 from .samples import labelled_sample
 from .text_shape import FEATURES, line_features
 
 SAMPLE_ROWS = (500, 2000)  # most poor and good documents learned from
 STRETCH = 32  # lines in a training sequence; longer texts give several
-STRETCHES = 4000  # most training sequences
+STRETCHES = 4000  # most training sequences of each label
 LEAST_CONTENT = 0.5  # share of content that keeps a document
 
+_STRETCHES = pa.schema([("target", pa.int32()), ("turn", pa.int32()), ("draw", pa.int64()), ("features", pa.list_(pa.float32()))])
+
 
 class LineModel:
     """Weights of the field: for each feature and a constant, and between states."""
@@ -84,25 +88,31 @@ class LineModel:
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sequences of lines.  ``draw`` is a hash of document and position, and ``turn``
+    numbers the sequences of a text by it."""
     for batch in batches:
-        targets, rows = [], []
-        for text, target in zip(batch["text"].to_pylist(), batch["target"].to_pylist()):
+        rows = []
+        for doc_id, text, target in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "target"))):
             features = line_features(text or "")[0].astype(np.float32)
-            for at in range(0, len(features), STRETCH):
-                targets.append(target)
-                rows.append(features[at : at + STRETCH].ravel())
-        yield pa.RecordBatch.from_arrays([pa.array(targets, pa.int32()), pa.array(rows, pa.list_(pa.float32()))], ["target", "features"])
+            drawn = sorted((crc32(f"{doc_id} {at}".encode()), at) for at in range(0, len(features), STRETCH))
+            rows += [(target, turn, draw, features[at : at + STRETCH].ravel()) for turn, (draw, at) in enumerate(drawn)]
+        yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], t) for k, t in enumerate(_STRETCHES.types)], schema=_STRETCHES)
 
 
 def learn_lines(docs: DataFrame, labels: DataFrame) -> LineModel:
     """Learn from documents (doc_id, text) and labels (doc_id, quality 0 or 1).
 
-    At most SAMPLE_ROWS documents of each label and STRETCHES sequences of lines are
-    used.  Without both labels every line counts as content.
+    At most SAMPLE_ROWS documents and STRETCHES sequences of lines of each label are
+    used.  Every one of these documents gives a sequence before any gives a second, so
+    long texts do not displace others.  Without both labels every line counts as content.
     """
+    folder = run_dir(docs.sparkSession, "line_quality")
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "quality", SAMPLE_ROWS)
-    found = (sample.select("text", F.col("target").cast("int").alias("target"))
-             .mapInArrow(_stretches, "target int, features array<float>").limit(STRETCHES).toPandas())
+    (sample.select("doc_id", "text", F.col("target").cast("int").alias("target"))
+     .mapInArrow(_stretches, "target int, turn int, draw long, features array<float>").write.parquet(folder))
+    stretches = docs.sparkSession.read.parquet(folder)
+    poor, good = (stretches.where(F.col("target") == k).orderBy("turn", "draw").limit(STRETCHES) for k in (0, 1))
+    found = poor.union(good).select("target", "features").toPandas()
     model = LineModel()
     if found["target"].nunique() < 2:
         return model

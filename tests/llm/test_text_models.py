@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from recordflow.llm import line_quality
 from recordflow.llm.cotraining import learn_quality
 from recordflow.llm.language import ORDER, SYMBOLS, LanguageModel, context_tree, learn_languages
 from recordflow.llm.licences import evaluate, licence_notices
@@ -97,6 +98,15 @@ def test_boilerplate_lines_are_found(spark):
     assert tuple(found[4])[:5] == (7, 9, 1, 1, 6)
 
 
+def test_a_long_text_leaves_room_for_other_documents(spark, monkeypatch):
+    monkeypatch.setattr(line_quality, "STRETCHES", 40)
+    docs, labels = labelled_documents(spark)
+    long = spark.createDataFrame([(1001, ".\n".join(sentence(12, k).capitalize() for k in range(40 * 32)), "en", "s", 100)], SCHEMA)
+    model = learn_lines(long.union(docs), labels.union(spark.createDataFrame([(1001, 1)], "doc_id long, quality int")))
+    found = score(spark, line_report(F.col("text"), model), [sentence(30, 5) + ".", poor(8)])
+    assert [r.content for r in found] == [1, 0]
+
+
 def test_lines_without_labels_are_content(spark):
     model = learn_lines(odd_documents(spark), spark.createDataFrame([], NONE))
     assert odd_documents(spark).select(line_report(F.col("text"), model).alias("x")).where("x.n_words > 0 and x.content < 1").count() == 0
