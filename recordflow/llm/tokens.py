@@ -90,24 +90,24 @@ class Encoder:
     A byte-level BPE tokenizer never lets a token span the gap between a word and
     a single space or line break after it.  So texts are encoded word by word, and
     ids of words seen before are taken from memory.  Texts with other white space,
-    and all texts for other tokenizers, are encoded as a whole.  Strings that look
-    like special tokens are ordinary text.
+    texts that hold an added token such as <|endoftext|>, and all texts for other
+    tokenizers, are encoded as a whole.  An added token in a text becomes its own id.
     """
 
     def __init__(self, definition: str):
         tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
         parts = json.loads(definition)
         before = parts.get("pre_tokenizer") or {}
         self.by_word = (parts["model"]["type"] == "BPE" and before.get("type") == "ByteLevel"
                         and before.get("use_regex", True) and not before.get("add_prefix_space")
                         and not parts.get("normalizer"))
+        self.added = [token["content"] for token in parts.get("added_tokens") or []]
         self.ids = _Ids(tokenizer)
 
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        if self.by_word:
+        if self.by_word and not any(token in text for token in self.added):
             self.ids.trim()
             first, *words = text.replace("\n", " \n").split(" ")
             try:
