@@ -117,7 +117,10 @@ def mix_sources(docs: DataFrame, source: str = "source", entropy: float | None =
         return docs.select(*columns).withColumn("mix_pass", F.lit(0).cast("long")).withColumn("mix_order", F.lit(0.0))
     weights = source_weights(totals.withColumn("share", F.col("total") / every), entropy, repetition)
     least = budget if budget is not None else weights.agg(F.max(F.col("total") / F.col("weight"))).first()[0]
-    quotas = (weights.withColumn("quota", F.floor(F.col("weight") * F.lit(float(least)) + 1e-6))
+    quota = F.floor(F.col("weight") * F.lit(float(least)) + 1e-6)
+    if budget is None:  # rounding must not take a source's last document
+        quota = F.greatest(quota, F.col("total"))
+    quotas = (weights.withColumn("quota", quota)
               .select("source", "total", "quota", F.floor(F.col("quota") / F.col("total")).alias("passes"),
                       F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.lit(1), F.col("total") / BLOCK_TOKENS)))).cast("long").alias("blocks"))
               .withColumn("rest", F.col("quota") - F.col("passes") * F.col("total")))

@@ -52,6 +52,14 @@ def test_mixture_uses_every_document_and_meets_its_weights(spark, monkeypatch, b
     assert half["big"] == pytest.approx(0.5, abs=0.15)
 
 
+def test_large_sources_keep_their_last_document(spark):
+    totals = {"a": 2011577095747, "b": 1100998021128}  # their weights round down
+    docs = spark.createDataFrame([(k, s, size) for s, total in totals.items() for k, size in enumerate((total - 5, 5))],
+                                 "doc_id long, source string, size long")
+    found = mix_sources(docs, entropy=None, repetition=None, tokens=F.col("size")).collect()
+    assert sorted((r.source, r.doc_id) for r in found) == [("a", 0), ("a", 1), ("b", 0), ("b", 1)]
+
+
 def test_budget_cuts_sources(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_TOKENS", 64)
     docs = documents(spark)
