@@ -16,6 +16,7 @@ from .line_quality import LEAST_CONTENT, learn_lines, line_report
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
 from .packing import cut_documents, pack
+from .resampling import resample
 from .token_files import read_token_files, write_token_files
 from .toxicity import learn_toxicity
 from .vector_index import nearest_vectors
@@ -100,3 +101,8 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     target = run_dir(spark, "token_files")
     write_token_files(read_table(spark, folder, "documents"), target, tokenizer_path())
     return read_token_files(spark, target).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) as ids_crc32")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of the longer documents so that they resemble the benchmark texts."""
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), share=25, seed=7)
