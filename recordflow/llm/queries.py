@@ -11,6 +11,7 @@ from ..sources.tables import read_table
 from ..workspace import run_dir
 from .cotraining import learn_quality
 from .language import learn_languages
+from .lexical_packing import pack_related
 from .licences import licence_notices
 from .line_quality import LEAST_CONTENT, learn_lines, line_report
 from .mixing import mix_sources
@@ -26,9 +27,9 @@ HELD_OUT = "coalesce(crc32(cast(doc_id as string)) % 4 = 2, false)"
 TOXIC = 0.3  # score from which a document counts as toxic
 
 
-def tokenizer_path() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file, by default the byte-level one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,3 +107,9 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Draw a quarter of the longer documents so that they resemble the benchmark texts."""
     return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), share=25, seed=7)
+
+
+def related_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document piece in full sequences of 4096 tokens, related documents together."""
+    return (pack_related(read_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"), length=4096, end_id=2)
+            .selectExpr("doc_id", "start", "length", "crc32(ids) as ids_crc32", "doc_tokens", "sequence_id", "offset"))
