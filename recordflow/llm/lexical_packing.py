@@ -18,6 +18,7 @@ import re
 import sys
 import types
 from array import array
+from bisect import bisect
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -25,17 +26,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..workspace import run_dir
-from .tokens import ID_BYTES, byte_letters, flushed, read_tokenizer
+from .tokens import byte_letters, flushed, read_tokenizer
 
 SHARD_TOKENS = 1 << 21
 TELLING = 32  # tokens by which a document is found
 SATURATION, LENGTH_SHARE = 1.2, 0.75  # BM25's k1 and b
-REMEMBERED = 400_000  # words an encoder keeps
+REMEMBERED = 300_000  # words in each of two generations an encoder keeps
+SAMPLED = 100  # documents for each task that say where its range of keys ends
 
 _ENCODED = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("ids", pa.binary())])
 _PIECES = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
@@ -43,36 +45,45 @@ _PIECES = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("start", pa.i
 
 
 class _WordIds(dict):
-    """Ids of words by word, for tokenizers that drop white space and lower the case."""
+    """Ids of words by word, for tokenizers that drop white space and lower the case.
 
-    latin = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+    Ids take two bytes each if the vocabulary allows it."""
+
+    parts = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")  # letters, then symbols other than an apostrophe
 
     def __init__(self, definition: str):
         self.tokenizer, self.letters = Tokenizer.from_str(definition), byte_letters()
-        self.marks = {mark: self.whole(mark) for mark in ".,;:!?"}
+        self.code = np.dtype(id_kind(self.tokenizer)).char
+        self.model, self.older = self.tokenizer.model, {}
         self[""] = b""
 
-    def whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
     def __missing__(self, word: str) -> bytes:
-        if self.latin.fullmatch(word):  # one piece for the tokenizer, so its model can take the letters as they are
-            spelled = word.lower().encode().decode("latin-1").translate(self.letters)
-            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
-        elif word[-1] in self.marks and self.latin.fullmatch(word[:-1]):
-            ids = self[word[:-1]] + self.marks[word[-1]]
-        else:
-            ids = self.whole(word)
+        ids = self.older.get(word)
+        if ids is None:
+            known = self.parts.fullmatch(word)
+            if known and known[1] and known[2]:  # the tokenizer always parts them
+                ids = self[known[1]] + self[known[2]]
+            elif known and known[1]:  # one piece for the tokenizer, so its model can take the letters as they are
+                spelled = word.lower().encode().decode("latin-1").translate(self.letters)
+                ids = array(self.code, [t.id for t in self.model.tokenize(spelled)]).tobytes()
+            else:
+                ids = array(self.code, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
             self[""] = b""
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+def id_kind(tokenizer: Tokenizer) -> str:
+    """Type of an id: the narrower of two that holds the whole vocabulary."""
+    return "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+
+
 def word_encoder(definition: str) -> _WordIds:
     """The encoder for a tokenizer file's text, kept for later tasks of this process."""
     kept = sys.modules.setdefault("recordflow_kept_word_ids", types.ModuleType("recordflow_kept_word_ids"))
@@ -81,14 +92,15 @@ def word_encoder(definition: str) -> _WordIds:
     return kept.encoder
 
 
-def _ids(value: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(value.as_buffer(), np.uint32)
+def _ids(value: pa.Scalar, kind: str) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), kind)
 
 
 class Telling(NamedTuple):
     """What BM25 needs to know of the corpus."""
 
     rarity: np.ndarray  # of each token; 0 if it occurs in one document only
+    documents: int
     tokens: float  # in a document, on average
 
     def of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,12 +113,12 @@ class Telling(NamedTuple):
         return tokens[best], weight[best]
 
 
-def _telling(encoded: DataFrame, size: int) -> Telling:
+def _telling(encoded: DataFrame, size: int, kind: str) -> Telling:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size + 2, np.int64)  # documents, then tokens, behind the counts of all ids
         for batch in batches:
             for value in batch["ids"]:
-                ids = _ids(value)
+                ids = _ids(value, kind)
                 total[np.unique(ids)] += 1
                 total[size:] += (1, len(ids))
         seen = np.flatnonzero(total)
@@ -117,7 +129,16 @@ def _telling(encoded: DataFrame, size: int) -> Telling:
         total[row.id] = row.n
     held, (documents, tokens) = total[:size], total[size:]
     rarity = np.where(held > 1, np.log1p((documents - held + 0.5) / (held + 0.5)), 0)
-    return Telling(rarity, tokens / max(documents, 1))
+    return Telling(rarity, int(documents), tokens / max(documents, 1))
+
+
+def _range_ends(table: DataFrame, known: Column, tasks: int, documents: int) -> list[tuple[int, int]]:
+    """Keys and rows that split the documents into about equal ranges, from a sample.
+
+    Spark's own range partitioning would find the keys of all documents twice."""
+    sample = table.sample(min(1.0, SAMPLED * tasks / max(documents, 1)), 7)
+    found = sorted((row.key, row.row) for row in sample.select("row", known).select("row", "known.key").collect())
+    return [found[len(found) * task // tasks] for task in range(1, tasks)] if found else []
 
 
 class Part(NamedTuple):
@@ -201,12 +222,12 @@ def powers_of_two(parts: list[Part]) -> list[list[Part]]:
     return out
 
 
-def _pack(batches: Iterator[pa.RecordBatch], length: int, shard_tokens: int) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], kind: str, length: int, shard_tokens: int) -> Iterator[pa.RecordBatch]:
     def windows() -> Iterator[list[Part]]:
         parts, held = [], 0
         for batch in batches:
             for row, doc_id, ids, tokens, weights in zip(*(batch[c] for c in ("row", "doc_id", "ids", "tokens", "weights"))):
-                ids = _ids(ids)
+                ids = _ids(ids, kind)
                 parts.append(Part(row.as_py(), doc_id.as_py(), 0, ids, len(ids), tokens.values.to_numpy(), weights.values.to_numpy()))
                 held += len(ids)
                 if held >= shard_tokens:
@@ -221,7 +242,7 @@ def _pack(batches: Iterator[pa.RecordBatch], length: int, shard_tokens: int) ->
         for number, window in enumerate(windows(), TaskContext.get().partitionId() << 33):
             offset = 0
             for part in window:
-                yield part.row, part.doc_id, part.start, len(part.ids), part.ids.tobytes(), part.doc_tokens, number, offset
+                yield part.row, part.doc_id, part.start, len(part.ids), part.ids.astype("<u4").tobytes(), part.doc_tokens, number, offset
                 offset += len(part.ids)
 
     return flushed(pieces(), _PIECES, 4)
@@ -242,8 +263,10 @@ def pack_related(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: in
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "lexical_packing")
-    definition, end = read_tokenizer(tokenizer), int(end_id).to_bytes(ID_BYTES, "little")
-    size = max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1)
+    definition = read_tokenizer(tokenizer)
+    plain = Tokenizer.from_str(definition)
+    kind, size = id_kind(plain), max(plain.get_vocab_size(), end_id + 1)
+    end = np.array([end_id], kind).tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(definition).encode
@@ -253,18 +276,27 @@ def pack_related(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: in
     (docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
      .mapInArrow(encoded, "row long, doc_id long, ids binary").write.option("compression", "zstd").parquet(folder))
     table = spark.read.parquet(folder)
-    telling = _telling(table, size)
-
-    @F.arrow_udf("key long, tokens array<int>, weights array<float>")
-    def known_by(ids: pa.Array) -> pa.Array:
-        found = [telling.of(_ids(value)) for value in ids]
-        keys = [(int(t[0]) << 32) + int(t[min(1, len(t) - 1)]) if len(t) else -1 for t, _ in found]
-        ends = np.cumsum([0, *(len(t) for t, _ in found)])
-        lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([f[k] for f in found]) if found else [], kind))
-                 for k, kind in enumerate((pa.int32(), pa.float32()))]
-        return pa.StructArray.from_arrays([pa.array(keys, pa.int64()), *lists], ["key", "tokens", "weights"])
-
-    return (table.withColumn("known", known_by("ids")).select("row", "doc_id", "ids", "known.*")
-            .repartitionByRange("key", "row").sortWithinPartitions("key", "row")
-            .mapInArrow(lambda x: _pack(x, length, shard_tokens),
+    telling = _telling(table, size, kind)
+
+    def known_by(range_ends: list[tuple[int, int]]) -> Column:
+        """A document's sort key, the task whose range it falls into, and its telling tokens."""
+
+        @F.arrow_udf("key long, task int, tokens array<int>, weights array<float>")
+        def known(ids: pa.Array, rows: pa.Array) -> pa.Array:
+            found = [telling.of(_ids(value, kind)) for value in ids]
+            keys = [(int(t[0]) << 32) + int(t[min(1, len(t) - 1)]) if len(t) else -1 for t, _ in found]
+            tasks = [bisect(range_ends, place) for place in zip(keys, rows.to_pylist())]
+            ends = np.cumsum([0, *(len(t) for t, _ in found)])
+            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([f[k] for f in found]) if found else [], kind))
+                     for k, kind in enumerate((pa.int32(), pa.float32()))]
+            return pa.StructArray.from_arrays([pa.array(keys, pa.int64()), pa.array(tasks, pa.int32()), *lists], ["key", "task", "tokens", "weights"])
+
+        return known("ids", "row").alias("known")
+
+    # as many tasks as the session wants, but none with less than a shard
+    tasks = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), int(telling.documents * telling.tokens) // shard_tokens))
+    ends = _range_ends(table, known_by([]), tasks, telling.documents)
+    return (table.select("row", "doc_id", "ids", known_by(ends)).select("row", "doc_id", "ids", "known.*")
+            .repartitionById(tasks, "task").sortWithinPartitions("key", "row")
+            .mapInArrow(lambda x: _pack(x, kind, length, shard_tokens),
                         "row long, doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"))

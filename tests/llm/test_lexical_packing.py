@@ -30,9 +30,9 @@ def plain_ids(path):
 
 def test_word_by_word_ids_equal_those_of_whole_texts(path, plain_ids):
     texts = [*ODD_TEXTS, "It's, they'LL. go!\nNext\tline\n\nlast \n", "ÄRGER É. ÿ Ÿ, İx, ΣΑΣ Σ. ª º², ½!! é, äb ́x", "a b c\x85d",
-             "<|endoftext|>, a<|startoftext|>b", "'s 't' don't' Don'T.", "12,5%?! x1 1x"]
+             "<|endoftext|>, a<|startoftext|>b", "'s 't' don't' Don'T.", "12,5%?! x1 1x", "Une&&& a_b a_ _ é$$$. x<|y z~' (w) [v]"]
     for text in texts * 2:
-        assert word_encoder(read_tokenizer(path)).encode(text or "") == plain_ids(text)[:-1].tobytes(), text
+        assert word_encoder(read_tokenizer(path)).encode(text or "") == plain_ids(text)[:-1].astype("<u2").tobytes(), text
 
 
 def check_pieces(rows, lengths):
