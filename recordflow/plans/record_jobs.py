@@ -134,8 +134,10 @@ def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     quarantine and audit tables; return the keyed table."""
     lay = layout(spark, folder)
     root = run_dir(spark, "cdr_table")
-    keyed_table.write_batch(messages(spark, folder), lay, root, batch_id=0)
-    keyed_table.reconcile(spark, root, messages(spark, folder))
+    keyed_table.write_records(messages(spark, folder), lay, root)
+    records = keyed_table.read_records(spark, root)
+    keyed_table.write_tables(records, root)
+    keyed_table.reconcile(records, root, messages(spark, folder))
     return keyed_table.read_table(spark, root, lay)
 
 
@@ -151,8 +153,10 @@ def upsert_after_cutoff(spark: SparkSession, folder: str, cutoff: dt.datetime =
     all_messages = messages(spark, folder)
     # both sides without zone, so the session's time zone does not move the cutoff
     before = F.col("timestamp").cast("timestamp_ntz") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
-    keyed_table.write_batch(all_messages.filter(before), lay, root, batch_id=0)
-    return keyed_table.upsert(spark, root, all_messages.filter(F.coalesce(~before, F.lit(True))), lay, batch_id=1)
+    later = F.coalesce(~before, F.lit(True))
+    keyed.latest_rows(rec.keyed_records(all_messages.filter(before), lay)).write.parquet(f"{root}/before/rows")
+    keyed_table.upsert(spark.read.parquet(f"{root}/before/rows"), all_messages.filter(later), lay, f"{root}/after")
+    return keyed_table.read_table(spark, f"{root}/after", lay)
 
 
 def row_versions(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,206 +1,96 @@
-"""The keyed last-write-wins table with its quarantine and audit tables.
-
-Layout under a table root, with FOLDER for source=S/batch_id=N/attempt=A::
-
-    rows/FOLDER        last write per row key within a batch: position and cells array
-    failed/FOLDER      messages that could not be keyed: reason, raw payload
-    outcomes/FOLDER    one-offset range and success flag per message
-    ranges/FOLDER      offset range and message count read per topic partition
-    commits/FOLDER     commit position and first failed offset per topic partition
-    _batches/FOLDER    completion marker, written after the five tables
-    merged/version=V/attempt=A    the whole table's last writes at one time
-    _merged/version=V/attempt=A   the batches in them, written after them
-
-Storage is append-only.  A source is one writer with its own batch numbers, such
-as one stream checkpoint, so two writers never share a batch.  Every attempt at a
-batch writes new folders and then its completion marker.  Readers take one
-completed attempt per batch (all attempts of a batch read the same input and
-hold the same rows), so a batch replayed after a failure between its writes
-and the stream checkpoint changes no table, an attempt that died half-way is
-never read, and nothing is ever deleted.
-
-The current table is the last write per key over all batches, chosen by
-(topic, partition, offset), never by batch number, so batch boundaries and
-late redeliveries cannot change it.  :func:`merge` writes it out; readers then take
-the newest merged table and only the batches that are not in it.  The
-quarantine and audit readers always cover the whole history.
+"""Stored call records, and the tables that follow from them.
+
+``ROOT/records`` holds every parsed message: its position, its row key or the reason why
+it has none, its cells, and the raw payload of a failed one.  A batch job or the streaming
+ingest (:mod:`recordflow.streaming.ingest`) writes them, and only ever adds to them.
+
+All else follows from the records.  The keyed table is the last write per row key, chosen by
+(topic, partition, offset), so neither batch boundaries nor late redeliveries can change
+it.  The quarantine and the offset audits count each message once however often it was
+delivered.  :func:`write_tables` saves all four as they stand.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recordflow.operators import keyed, offsets
 from recordflow.operators import records as rec
 from recordflow.operators.layout import Layout
-from recordflow.sinks.batches import BATCH, SINGLE, completed, finish, new_attempt, read_batches, read_or_none
-
-ROWS_SCHEMA = "row_key string, topic string, partition int, offset long, cells array<string>"
-FAILED_SCHEMA = "topic string, partition int, offset long, reason string, payload binary"
-OUTCOMES_SCHEMA = "topic string, partition int, from_offset long, until_offset long, ok boolean"
-RANGES_SCHEMA = "topic string, partition int, from_offset long, until_offset long, messages long"
-COMMITS_SCHEMA = "topic string, partition int, commit_position long, first_failed_offset long"
-
-
-def _newest_merged(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """Version and attempt of the newest merged table."""
-    markers = read_or_none(spark, f"{root}/_merged", "source string, batch_id long, version long, attempt string")
-    newest = markers.agg(F.max(F.struct("version", "attempt")).alias("m")).first()["m"] if markers is not None else None
-    return (newest.version, newest.attempt) if newest is not None else None
-
-
-def _current(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Stored last writes that decide the current table, and the batches in them."""
-    done = completed(spark, root)
-    if done is None:
-        return spark.createDataFrame([], ROWS_SCHEMA), spark.createDataFrame([], "source string, batch_id long")
-    merged = _newest_merged(spark, root)
-    if merged is None:
-        return read_batches(spark, root, "rows", ROWS_SCHEMA), done.select(*BATCH)
-    folder = f"version={merged[0]}/attempt={merged[1]}"
-    rows = spark.read.schema(ROWS_SCHEMA).parquet(f"{root}/merged/{folder}")
-    inside = spark.read.schema("source string, batch_id long").parquet(f"{root}/_merged/{folder}")
-    # only the folders of batches written since are read, one name for each
-    later = [f"{root}/rows/source={b.source}/batch_id={b.batch_id}/attempt={b.attempt}"
-             for b in done.join(inside, BATCH, "left_anti").collect()]
-    if later:
-        rows = rows.unionByName(spark.read.schema(ROWS_SCHEMA).parquet(*later))
-    return rows, done.select(*BATCH)
-
-
-def write_batch(messages: DataFrame, layout: Layout, root: str, batch_id: int, source: str = SINGLE) -> str:
-    """Parse, key and store one batch of messages (any envelope DataFrame).
-
-    ``source`` names the writer that numbers its batches with ``batch_id``.  Writing a batch again changes nothing.  Returns the folder
-    of the batch's rows.
-
-    The parsed batch is persisted once and feeds all five writes; the
-    completion marker follows them.  A bad message never stops the batch; it
-    goes to the quarantine table.  An error while writing fails the batch so
-    that it is replayed.
-    """
-    records = rec.keyed_records(messages, layout, with_cells=True, with_payload=True)
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
-    folder = new_attempt(source, batch_id)
-    try:
-        keyed.latest_rows(records).write.parquet(f"{root}/rows/{folder}")
-        failed = rec.failed_records(records).dropDuplicates(rec.MESSAGE_ID)
-        failed.write.parquet(f"{root}/failed/{folder}")
-
-        outcomes = offsets.distinct_outcomes(rec.record_outcomes(records))
-        outcomes = outcomes.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            outcomes.write.parquet(f"{root}/outcomes/{folder}")
-            offsets.offset_ranges(outcomes).write.parquet(f"{root}/ranges/{folder}")
-            offsets.commit_offsets(outcomes).write.parquet(f"{root}/commits/{folder}")
-            finish(outcomes.agg(F.count(F.lit(1)).alias("rows")), root, folder)
-        finally:
-            outcomes.unpersist()
-    finally:
-        records.unpersist()
-    return f"{root}/rows/{folder}"
-
-
-def merge(spark: SparkSession, root: str) -> None:
-    """Write the current table's last writes as a new merged table.
-
-    Later readers start from it, so a long-running ingest that merges from time to
-    time reads the newest merged table and the few batches since.
-    """
-    rows, batches = _current(spark, root)
-    merged = _newest_merged(spark, root)
-    folder = f"version={merged[0] + 1 if merged else 0}/attempt=a{uuid.uuid4().hex}"
-    batches = batches.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        keyed.latest_rows(rows).write.parquet(f"{root}/merged/{folder}")
-        batches.coalesce(1).write.parquet(f"{root}/_merged/{folder}")
-    finally:
-        batches.unpersist()
-
-
-def upsert(spark: SparkSession, root: str, messages: DataFrame, layout: Layout, batch_id: int, source: str = SINGLE) -> DataFrame:
-    """Merge newly arrived messages into the existing keyed table at ``root``.
-
-    The new batch is stored beside the existing ones and the merged table is
-    written: the last write per key over both, so whole rows are replaced and
-    untouched rows stay.  Merging the same messages again (same ``source`` and
-    ``batch_id``) changes nothing.  Returns the merged table.
-    """
-    if batch_id != 0 and completed(spark, root) is None:
-        raise ValueError(f"no existing keyed table under {root}")
-    write_batch(messages, layout, root, batch_id, source)
-    merge(spark, root)
-    return read_table(spark, root, layout)
 
+RECORDS_SCHEMA = (
+    "topic string, partition int, offset long, value binary, row_key string, reason string, cells array<string>"
+)
 
-def read_latest(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
-    """Last write per row key over all committed batches, with its position."""
-    return keyed.latest_rows(_current(spark, root)[0])
 
+def parsed(messages: DataFrame, layout: Layout) -> DataFrame:
+    """Messages, batch or streaming, as they are stored."""
+    return rec.keyed_records(messages, layout, with_payload=True)
 
-def read_touched(spark: SparkSession, root: str, rows: str) -> DataFrame:
-    """Current last write of every row key in ``rows``, the folder of one batch's rows."""
-    keys = spark.read.schema(ROWS_SCHEMA).parquet(rows).select("row_key")
-    return keyed.latest_rows(_current(spark, root)[0].join(keys, "row_key", "left_semi"))
 
+def write_records(messages: DataFrame, layout: Layout, root: str) -> None:
+    """Parse a batch of messages and add them to the records at ``root``.
 
-def read_table(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
-    """The current keyed table: row_key and the layout cells."""
-    return keyed.table_rows(read_latest(spark, root, layout), layout)
+    A bad message never stops the batch; it is stored with its reason and payload.
+    Adding the same messages again changes none of the tables.
+    """
+    parsed(messages, layout).write.mode("append").parquet(f"{root}/records")
+
+
+def read_records(spark: SparkSession, root: str) -> DataFrame:
+    """All stored records.  Of a stream's files only those of finished micro-batches are read."""
+    return spark.read.schema(RECORDS_SCHEMA).parquet(f"{root}/records")
 
 
-def read_failed(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined messages, each once even if it was delivered in several batches."""
-    return read_batches(spark, root, "failed", FAILED_SCHEMA).dropDuplicates(rec.MESSAGE_ID)
+def outcomes(records: DataFrame) -> DataFrame:
+    """One-offset range and success flag of each message."""
+    return offsets.distinct_outcomes(rec.record_outcomes(records))
 
 
-def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return offsets.distinct_outcomes(read_batches(spark, root, "outcomes", OUTCOMES_SCHEMA))
+def quarantine(records: DataFrame) -> DataFrame:
+    """Messages that could not be keyed, each once, with reason and raw payload."""
+    return rec.failed_records(records).dropDuplicates(rec.MESSAGE_ID)
 
 
-def read_batch_ranges(spark: SparkSession, root: str) -> DataFrame:
-    """Offset range read per batch and topic partition (source and batch_id included)."""
-    return read_batches(spark, root, "ranges", RANGES_SCHEMA, keep_batch=True)
+def write_tables(records: DataFrame, target: str) -> None:
+    """Write the keyed table (``rows``), the quarantine (``failed``), the commit positions
+    (``commits``) and the offset ranges (``ranges``) into the new folder ``target``."""
+    found = outcomes(records)
+    for name, table in {
+        "rows": keyed.latest_rows(records),
+        "failed": quarantine(records),
+        "commits": offsets.commit_offsets(found),
+        "ranges": offsets.offset_ranges(found),
+    }.items():
+        table.write.parquet(f"{target}/{name}")
 
 
-def read_ranges(spark: SparkSession, root: str) -> DataFrame:
-    """Offset range and distinct message count per topic partition over all batches."""
-    return offsets.offset_ranges(read_outcomes(spark, root))
+def read_table(spark: SparkSession, target: str, layout: Layout) -> DataFrame:
+    """The written keyed table as users see it: row_key and the layout cells."""
+    return keyed.table_rows(spark.read.parquet(f"{target}/rows"), layout)
 
 
-def read_commits(spark: SparkSession, root: str) -> DataFrame:
-    """Commit position and first failed offset per topic partition over all batches."""
-    stored = read_batches(spark, root, "commits", COMMITS_SCHEMA)
-    return stored.groupBy("topic", "partition").agg(
-        F.max("commit_position").alias("commit_position"),
-        F.min("first_failed_offset").alias("first_failed_offset"),
-    )
+def upsert(rows: DataFrame, messages: DataFrame, layout: Layout, target: str) -> None:
+    """Merge newly arrived messages into the keyed table ``rows`` and write it to ``target``.
+
+    ``rows`` is what :func:`write_tables` or an earlier merge wrote.  Whole rows are replaced
+    by the last write and untouched rows stay.  Merging the same messages again changes nothing.
+    """
+    new = keyed.latest_rows(rec.keyed_records(messages, layout))
+    keyed.latest_rows(rows.unionByName(new)).write.parquet(f"{target}/rows")
 
 
-def reconcile(spark: SparkSession, root: str, messages: DataFrame) -> dict[str, int]:
-    """Check the written tables against the input messages.
+def reconcile(records: DataFrame, target: str, messages: DataFrame) -> dict[str, int]:
+    """Check that no message was lost: those accepted into ``records`` and those in the
+    quarantine at ``target`` add up to the distinct ``messages``.
 
-    Every distinct message has exactly one outcome, accepted plus failed
-    equals the distinct messages, and the quarantine holds exactly the failed
-    ones.  Returns the counts; raises ``ValueError`` when they disagree.
+    Returns the counts; raises ``ValueError`` when they disagree.
     """
-    outcome_counts = read_outcomes(spark, root).agg(
-        F.count(F.lit(1)).alias("outcomes"),
-        F.count_if("ok").alias("accepted"),
-        F.count_if(~F.col("ok")).alias("failed"),
-    ).first()
     counts = {
         "messages": messages.select(*rec.MESSAGE_ID).distinct().count(),
-        "outcomes": outcome_counts["outcomes"],
-        "accepted": outcome_counts["accepted"],
-        "failed": outcome_counts["failed"],
-        "quarantined": read_failed(spark, root).count(),
+        "accepted": keyed.accepted(records).select(*rec.MESSAGE_ID).distinct().count(),
+        "failed": records.sparkSession.read.parquet(f"{target}/failed").count(),
     }
-    if not (counts["messages"] == counts["outcomes"] == counts["accepted"] + counts["failed"]
-            and counts["failed"] == counts["quarantined"]):
-        raise ValueError(f"keyed table at {root} does not reconcile with its input: {counts}")
+    if counts["messages"] != counts["accepted"] + counts["failed"]:
+        raise ValueError(f"tables at {target} do not reconcile with their input: {counts}")
     return counts

@@ -1,5 +1,7 @@
-"""Structured Streaming ingest of call records."""
+"""Structured Streaming jobs on call records: ingest, delivery and live traffic."""
 
-from recordflow.streaming.ingest import start_ingest, stream_to_table
+from recordflow.streaming.delivery import start_delivery
+from recordflow.streaming.ingest import AVAILABLE_NOW, start_ingest, stored_records
+from recordflow.streaming.traffic import read_traffic, start_traffic
 
-__all__ = ["start_ingest", "stream_to_table"]
+__all__ = ["AVAILABLE_NOW", "read_traffic", "start_delivery", "start_ingest", "start_traffic", "stored_records"]

@@ -1,74 +1,41 @@
-"""Micro-batch ingest of call-record streams into the keyed table.
+"""Ingest of call-record streams into stored records.
 
-Every micro-batch is parsed, keyed and written with
-:func:`recordflow.sinks.keyed_table.write_batch`: the keyed rows, the
-quarantine of failed messages and the offset audit tables, then a completion
-marker.  Progress lives in the query checkpoint.  If the query stops between
-a batch's writes and its checkpoint commit, the restart replays that batch
-under the same id; readers take one completed attempt per batch, so every
-table ends as after an uninterrupted run and nothing is overwritten.  A write
-error fails the batch (and the query) instead of skipping it; bad messages
-never do.
+Messages are parsed, keyed and appended by Spark's own Parquet sink.  Its commit log and
+the query's checkpoint make every micro-batch count exactly once: one that is cut off is
+written again after a restart, and one that was finished is not.  A write error fails
+the micro-batch and the query; bad messages never do.
+
+Readers of the records, such as delivery and live traffic, are streams of their own with
+their own progress.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import Future
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.operators.layout import Layout
 from recordflow.sinks import keyed_table
-from recordflow.sinks.publish import publish
 
 DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
+AVAILABLE_NOW = {"availableNow": True}
 
 
-def start_ingest(
-    stream: DataFrame,
-    layout: Layout,
-    root: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    after_batch: Callable[[int], None] | None = None,
-    name: str | None = None,
-    send: Callable[[list[str]], None] | None = None,
-) -> StreamingQuery:
-    """Start ingesting ``stream`` (a message envelope stream) into the table at ``root``.
-
-    ``trigger`` is passed to ``DataStreamWriter.trigger`` (every 2 seconds by
-    default; ``{"availableNow": True}`` processes what is there and stops).
-    ``after_batch`` is called with the batch id once all of a batch's tables
-    are written, before the checkpoint records it.  ``send`` delivers each batch to
-    an external store (see :func:`recordflow.sinks.publish.publish`): for every row key
-    in it, the row that is current in the table, so a late message never replaces a
-    newer one.  A failed delivery fails the batch; a replayed batch is sent again.
+def start_ingest(stream: DataFrame, layout: Layout, root: str, trigger: dict | None = None, name: str = "ingest") -> StreamingQuery:
+    """Start adding ``stream`` (a message envelope stream) to the records at ``root``.
 
-    Batches are stored under the id that the checkpoint keeps, so several
-    checkpoints may feed one table and a new one never hides earlier batches.
+    ``trigger`` is passed to ``DataStreamWriter.trigger`` (every 2 seconds by default;
+    AVAILABLE_NOW processes what is there and stops).  The checkpoint lies beside the
+    records, because the sink's log numbers its files by the batches of one checkpoint.
     """
-    checkpoint_id: Future[str] = Future()
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = keyed_table.write_batch(batch, layout, root, batch_id, source=checkpoint_id.result())
-        if send is not None:
-            publish(keyed_table.read_touched(batch.sparkSession, root, rows), layout, send)
-        if after_batch is not None:
-            after_batch(batch_id)
-
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    query = writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
-    checkpoint_id.set_result(query.id)
-    return query
+    writer = keyed_table.parsed(stream, layout).writeStream.format("parquet").queryName(name)
+    writer = writer.option("path", f"{root}/records").option("checkpointLocation", f"{root}/checkpoint")
+    return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
-def stream_to_table(stream: DataFrame, layout: Layout, root: str, checkpoint: str) -> None:
-    """Ingest everything currently available, then stop (``availableNow``)."""
-    query = start_ingest(stream, layout, root, checkpoint, trigger={"availableNow": True})
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"ingest stopped with an error: {query.exception()}")
+def stored_records(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The records at ``root`` as a stream, from the first one on."""
+    reader = spark.readStream.schema(keyed_table.RECORDS_SCHEMA)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{root}/records")

@@ -1,14 +1,15 @@
 """A live table of call traffic per topic and hour of call start.
 
-Every micro-batch stores the accepted messages that no earlier batch held, and how
-many messages and row keys each hour gains by them.  The table is the sum of these
-gains, so a message counts in its own hour however late it comes, a redelivered one
-counts once, and a replayed batch replaces its own gains.
+Spark's state store remembers which messages and which row keys of an hour were counted,
+and the counts themselves.  A message counts in its own hour however late it comes, a
+redelivered one counts once, and a micro-batch reads no earlier records.
+
+Every micro-batch appends the new counts of the hours it touched.  Counts only grow, so
+the greatest one of an hour is the current one, also when a micro-batch was replayed.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,46 +18,29 @@ from recordflow.operators import records as rec
 from recordflow.operators.keyed import accepted
 from recordflow.operators.layout import Layout
 from recordflow.operators.traffic import cell, exact_time
-from recordflow.sinks.batches import SINGLE, finish, new_attempt, read_batches
+from recordflow.streaming.ingest import DEFAULT_TRIGGER
 
-MESSAGES = "topic string, partition int, offset long, hour timestamp_ntz, row_key string"
-GAINS = "topic string, hour timestamp_ntz, messages long, calls long"
-CALL = ["topic", "hour", "row_key"]
+HOUR = ["topic", "hour"]
+COUNTS = ["messages", "calls"]
 
 
-def add_batch(messages: DataFrame, layout: Layout, root: str, batch_id: int) -> None:
-    """Count one batch of messages; a batch counted before is replaced."""
-    spark = messages.sparkSession
+def hourly_counts(records: DataFrame, layout: Layout) -> DataFrame:
+    """Distinct messages and distinct row keys per topic and hour of call start."""
     start = exact_time(cell(layout, "event_start_date"), cell(layout, "event_start_time"))
-    found = (accepted(rec.keyed_records(messages, layout))
-             .select(*rec.MESSAGE_ID, F.date_trunc("hour", start).cast("timestamp_ntz").alias("hour"), "row_key")
-             .dropDuplicates(rec.MESSAGE_ID))
-    earlier = read_batches(spark, root, "messages", MESSAGES, keep_batch=True).where(F.col("batch_id") < batch_id)
-    new = found.join(earlier.select(*rec.MESSAGE_ID), rec.MESSAGE_ID, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-    folder = new_attempt(SINGLE, batch_id)
-    try:
-        new.write.parquet(f"{root}/messages/{folder}")
-        known = earlier.select(*CALL).distinct().withColumn("known", F.lit(True))
-        same = [F.col(f"n.{c}").eqNullSafe(F.col(f"k.{c}")) for c in CALL]
-        calls = (new.groupBy(*CALL).agg(F.count(F.lit(1)).alias("messages")).alias("n")
-                 .join(known.alias("k"), same, "left").select("n.*", F.col("known").isNull().cast("long").alias("call")))
-        gains = calls.groupBy("topic", "hour").agg(F.sum("messages").alias("messages"), F.sum("call").alias("calls"))
-        gains.write.parquet(f"{root}/gains/{folder}")
-        finish(new.agg(F.count(F.lit(1)).alias("rows")), root, folder)
-    finally:
-        new.unpersist()
-
+    found = accepted(records).select(*rec.MESSAGE_ID, F.date_trunc("hour", start).cast("timestamp_ntz").alias("hour"), "row_key")
+    messages = found.dropDuplicates(rec.MESSAGE_ID).select(*HOUR, F.lit(1).alias("messages"), F.lit(0).alias("calls"))
+    calls = found.dropDuplicates([*HOUR, "row_key"]).select(*HOUR, F.lit(0).alias("messages"), F.lit(1).alias("calls"))
+    return messages.unionByName(calls).groupBy(*HOUR).agg(*[F.sum(c).alias(c) for c in COUNTS])
 
-def read_traffic(spark: SparkSession, root: str) -> DataFrame:
-    """Messages and distinct row keys per topic and hour over all batches so far."""
-    gains = read_batches(spark, root, "gains", GAINS)
-    return gains.groupBy("topic", "hour").agg(F.sum("messages").alias("messages"), F.sum("calls").alias("calls"))
 
+def start_traffic(records: DataFrame, layout: Layout, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the traffic table at ``root`` up to date with ``records``, a stream such as
+    ``stored_records``.  The checkpoint lies beside the table."""
+    writer = hourly_counts(records, layout).writeStream.outputMode("update").foreachBatch(
+        lambda counts, _: counts.write.mode("append").parquet(f"{root}/counts"))
+    return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
-def start_traffic(stream: DataFrame, layout: Layout, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the traffic table at ``root`` up to date with a message stream.
 
-    One table belongs to one checkpoint, which numbers its batches.
-    """
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: add_batch(batch, layout, root, batch_id))
-    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "2 seconds"})).start()
+def read_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Messages and distinct row keys per topic and hour so far."""
+    return spark.read.parquet(f"{root}/counts").groupBy(*HOUR).agg(*[F.max(c).alias(c) for c in COUNTS])

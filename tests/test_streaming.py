@@ -9,12 +9,13 @@ import time
 import uuid
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from recordflow.operators.layout import Layout
 from recordflow.sinks import keyed_table
 from recordflow.sinks.publish import merge_bodies, publish
 from recordflow.sources.messages import MESSAGE_SCHEMA, consumer_options, read_message_files
-from recordflow.streaming import start_ingest, stream_to_table
+from recordflow.streaming import AVAILABLE_NOW, start_delivery, start_ingest, stored_records
 
 LAYOUT = Layout(columns=("a", "b", "c", "d"), family="CF1", key_positions=(0, 1, 2))
 ENVELOPE = "topic string, partition int, offset long, value binary"
@@ -54,77 +55,87 @@ def _all(spark):
 
 
 def _tables(spark, root):
+    """Write the tables that follow from the records at ``root`` and read them."""
+    target = f"{root}/tables-{uuid.uuid4().hex}"
+    keyed_table.write_tables(keyed_table.read_records(spark, root), target)
     return (
-        sorted(map(tuple, keyed_table.read_table(spark, root, LAYOUT).collect())),
-        sorted(map(tuple, keyed_table.read_failed(spark, root).collect())),
-        sorted(map(tuple, keyed_table.read_commits(spark, root).collect())),
-        sorted(map(tuple, keyed_table.read_ranges(spark, root).collect())),
+        sorted(map(tuple, keyed_table.read_table(spark, target, LAYOUT).collect())),
+        *(sorted(map(tuple, spark.read.parquet(f"{target}/{t}").collect())) for t in ("failed", "commits", "ranges")),
     )
 
 
+def _ingest(spark, landing, root, files=1):
+    query = start_ingest(read_message_files(spark, landing, max_files_per_trigger=files), LAYOUT, root, AVAILABLE_NOW)
+    query.awaitTermination()
+    return [p.batchId for p in query.recentProgress]
+
+
 def test_stream_equals_batch(spark, landing, tmp_path):
-    batch_root = str(tmp_path / "batch")
-    keyed_table.write_batch(_all(spark), LAYOUT, batch_root, 0)
-    stream_root = str(tmp_path / "stream")
-    stream = read_message_files(spark, landing, max_files_per_trigger=1)
-    stream_to_table(stream, LAYOUT, stream_root, str(tmp_path / "ckpt"))
-    assert len(keyed_table.read_batch_ranges(spark, stream_root).select("batch_id").distinct().collect()) == 3
+    batch_root, stream_root = str(tmp_path / "batch"), str(tmp_path / "stream")
+    keyed_table.write_records(_all(spark), LAYOUT, batch_root)
+    assert _ingest(spark, landing, stream_root) == [0, 1, 2]
     table, failed, commits, ranges = _tables(spark, stream_root)
     assert (table, failed, commits, ranges) == _tables(spark, batch_root)
     assert table == [("k1-d-x", "k1", "d", "x", "9"), ("k2-d-x", "k2", "d", "x", "2"),
                      ("k3-d-x", "k3", "d", "x", ""), ("k4-d-x", "k4", "d", "x", "4")]
     assert [(r[2], r[3]) for r in failed] == [(2, "null_payload"), (4, "missing_key_field"), (9, "missing_key_field")]
     assert commits == [("t1", 0, 4, 2), ("t1", 1, 1, None), ("t2", 0, 8, 9)]
+    assert ranges == [("t1", 0, 0, 5, 5), ("t1", 1, 0, 1, 1), ("t2", 0, 5, 10, 3)]
 
 
 def test_restart_between_write_and_checkpoint(spark, landing, tmp_path):
-    root, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
-
-    def stop(batch_id):
-        if batch_id == 1:
-            raise RuntimeError("stop after writing batch 1")
-
-    first = start_ingest(read_message_files(spark, landing, max_files_per_trigger=1), LAYOUT, root, ckpt,
-                         trigger={"availableNow": True}, after_batch=stop)
-    with pytest.raises(Exception):
-        first.awaitTermination()
-    seen = []
-    second = start_ingest(read_message_files(spark, landing, max_files_per_trigger=1), LAYOUT, root, ckpt,
-                          trigger={"availableNow": True}, after_batch=seen.append)
-    second.awaitTermination()
-    assert seen == [1, 2]
-    clean_root = str(tmp_path / "clean")
-    stream_to_table(read_message_files(spark, landing, max_files_per_trigger=1), LAYOUT, clean_root, str(tmp_path / "c2"))
-    assert _tables(spark, root) == _tables(spark, clean_root)
-    before = sorted(map(tuple, keyed_table.read_batch_ranges(spark, root).drop("source").collect()))
-    assert before == sorted(map(tuple, keyed_table.read_batch_ranges(spark, clean_root).drop("source").collect()))
-
-
-def test_replay_and_empty_batch_change_nothing(spark, tmp_path):
+    root, clean = tmp_path / "table", str(tmp_path / "clean")
+    last = os.path.join(landing, "part-2.parquet")
+    os.rename(last, tmp_path / "later.parquet")
+    assert _ingest(spark, landing, str(root)) == [0, 1]
+    for name in ("1", ".1.crc"):  # as if the ingest had died after writing micro-batch 1
+        os.remove(root / "checkpoint" / "commits" / name)
+    os.rename(tmp_path / "later.parquet", last)
+    assert _ingest(spark, landing, str(root))[0] == 1
+    _ingest(spark, landing, clean)
+    assert _tables(spark, str(root)) == _tables(spark, clean)
+    assert keyed_table.read_records(spark, str(root)).count() == sum(map(len, FILES))
+
+
+def test_files_of_an_unfinished_micro_batch_are_not_read(spark, landing, tmp_path):
     root = str(tmp_path / "t")
-    df = _all(spark)
-    keyed_table.write_batch(df, LAYOUT, root, 0)
+    _ingest(spark, landing, root)
+    before = _tables(spark, root)
+    lost = spark.createDataFrame([_msg("t1", 0, 99, "k1,d,x,lost")], MESSAGE_SCHEMA)
+    keyed_table.parsed(lost, LAYOUT).write.mode("append").parquet(f"{root}/other")
+    part = next(p for p in os.listdir(f"{root}/other") if p.endswith(".parquet"))
+    os.rename(f"{root}/other/{part}", f"{root}/records/{part}")
+    assert _tables(spark, root) == before
+
+
+def test_repeated_and_empty_batches_change_nothing(spark, tmp_path):
+    root = str(tmp_path / "t")
+    keyed_table.write_records(_all(spark), LAYOUT, root)
     once = _tables(spark, root)
-    keyed_table.write_batch(df, LAYOUT, root, 0)
-    keyed_table.write_batch(df.limit(0), LAYOUT, root, 1)
+    keyed_table.write_records(_all(spark), LAYOUT, root)
+    keyed_table.write_records(_all(spark).limit(0), LAYOUT, root)
     assert _tables(spark, root) == once
 
 
-def test_short_record_blanks_earlier_cells(spark, tmp_path):
-    root = str(tmp_path / "t")
-    rows = [_msg("t", 0, 0, "1,2,3,4"), _msg("t", 0, 1, "1,2,3")]
-    keyed_table.write_batch(spark.createDataFrame(rows, MESSAGE_SCHEMA), LAYOUT, root, 0)
-    assert [tuple(r) for r in keyed_table.read_table(spark, root, LAYOUT).collect()] == [("1-2-3", "1", "2", "3", "")]
+def test_upsert_replaces_whole_rows_and_keeps_others(spark, tmp_path):
+    old = [_msg("t", 0, 0, "1,2,3,4"), _msg("t", 0, 5, "5,6,7,8"), _msg("t", 0, 9, "9,9,9,new")]
+    later = [_msg("t", 0, 6, "1,2,3"), _msg("t", 0, 1, "9,9,9,old"), _msg("t", 0, 7, None)]
+    keyed_table.write_records(spark.createDataFrame(old, MESSAGE_SCHEMA), LAYOUT, str(tmp_path / "t"))
+    keyed_table.write_tables(keyed_table.read_records(spark, str(tmp_path / "t")), str(tmp_path / "0"))
+    for step in range(2):  # the second merge brings the same messages again
+        keyed_table.upsert(spark.read.parquet(str(tmp_path / f"{step}/rows")), spark.createDataFrame(later, MESSAGE_SCHEMA),
+                           LAYOUT, str(tmp_path / f"{step + 1}"))
+        assert sorted(map(tuple, keyed_table.read_table(spark, str(tmp_path / f"{step + 1}"), LAYOUT).collect())) == [
+            ("1-2-3", "1", "2", "3", ""), ("5-6-7", "5", "6", "7", "8"), ("9-9-9", "9", "9", "9", "new")]
 
 
 def test_commit_position_passes_failures(spark, tmp_path):
     root = str(tmp_path / "t")
     rows = [_msg("t", 0, 10, "1,2,3"), _msg("t", 0, 11, "1"), _msg("t", 0, 12, "1,2,4"), _msg("t", 0, 13, None),
             _msg("t", 1, 0, None)]
-    keyed_table.write_batch(spark.createDataFrame(rows, MESSAGE_SCHEMA), LAYOUT, root, 0)
-    commits = sorted(map(tuple, keyed_table.read_commits(spark, root).collect()))
+    keyed_table.write_records(spark.createDataFrame(rows, MESSAGE_SCHEMA), LAYOUT, root)
+    _, _, commits, ranges = _tables(spark, root)
     assert commits == [("t", 0, 13, 11), ("t", 1, None, 0)]
-    ranges = sorted(map(tuple, keyed_table.read_ranges(spark, root).collect()))
     assert ranges == [("t", 0, 10, 14, 4), ("t", 1, 0, 1, 1)]
 
 
@@ -173,24 +184,6 @@ def test_consumer_options():
     }
 
 
-def test_new_checkpoint_after_a_merge_keeps_every_key(spark, landing, tmp_path):
-    root = str(tmp_path / "t")
-    old = [_msg("t1", 7, 0, "old,d,x,1"), _msg("t1", 7, 1, "k1,d,x,older")]
-    keyed_table.write_batch(spark.createDataFrame(old, MESSAGE_SCHEMA), LAYOUT, root, 0)
-    keyed_table.merge(spark, root)
-    for name in ("first", "second"):  # both checkpoints number their batches from 0
-        stream_to_table(read_message_files(spark, landing, max_files_per_trigger=1), LAYOUT, root, str(tmp_path / name))
-        table = _tables(spark, root)
-        assert [r[0] for r in table[0]] == ["k1-d-x", "k2-d-x", "k3-d-x", "k4-d-x", "old-d-x"]
-    later = spark.createDataFrame([_msg("t1", 9, 0, "k2,d,x,new")], MESSAGE_SCHEMA)
-    keyed_table.merge(spark, root)
-    for _ in range(2):  # merging the same messages again changes nothing
-        got = sorted(map(tuple, keyed_table.upsert(spark, root, later, LAYOUT, 1).collect()))
-        assert got == sorted([r for r in table[0] if r[0] != "k2-d-x"] + [("k2-d-x", "k2", "d", "x", "new")])
-    assert {(r.topic, r.partition) for r in keyed_table.read_ranges(spark, root).collect()} == {
-        ("t1", 0), ("t1", 1), ("t1", 7), ("t1", 9), ("t2", 0)}
-
-
 def _sender(target):
     def send(chunk):
         with open(os.path.join(target, uuid.uuid4().hex + ".json"), "w") as fh:
@@ -205,14 +198,45 @@ def _sent(folder):
     return sorted((text(r["key"]), *(text(c["$"]) for c in r["Cell"])) for r in rows)
 
 
-def test_ingest_and_job_deliver_rows(spark, landing, tmp_path, sf0001):
+def _by_batch(folder):
+    """A sender for each micro-batch, with a folder of its own."""
+    def sender(batch_id):
+        os.makedirs(f"{folder}/{batch_id}", exist_ok=True)
+        return _sender(f"{folder}/{batch_id}")
+    return sender
+
+
+def test_delivery_sends_current_rows_once_per_micro_batch(spark, tmp_path):
+    # made-up records: the second micro-batch brings an older write of k1, a newer one of k2 and a new key
+    files = [[_msg("t", 0, 5, "k1,d,x,new"), _msg("t", 0, 6, "k2,d,x,old"), _msg("t", 0, 7, "bad")],
+             [_msg("t", 0, 1, "k1,d,x,old"), _msg("t", 0, 8, "k2,d,x,mid"), _msg("t", 0, 9, "k2,d,x,new"), _msg("t", 0, 2, "k3,d,x,1")]]
+    root, store = str(tmp_path / "t"), tmp_path / "store"
+    for number, rows in enumerate(files):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        _ingest(spark, str(tmp_path / "landing"), root)
+        start_delivery(stored_records(spark, root), LAYOUT, _by_batch(store), str(tmp_path / "c"), AVAILABLE_NOW).awaitTermination()
+    assert _sent(store / "0") == [("k1-d-x", "k1", "d", "x", "new"), ("k2-d-x", "k2", "d", "x", "old")]
+    assert _sent(store / "1") == [("k1-d-x", "k1", "d", "x", "new"), ("k2-d-x", "k2", "d", "x", "new"), ("k3-d-x", "k3", "d", "x", "1")]
+
+
+def test_failed_delivery_is_sent_again(spark, landing, tmp_path):
+    root = str(tmp_path / "t")
+    _ingest(spark, landing, root, files=3)
+
+    def broken(batch_id):
+        def send(chunk):
+            raise ConnectionError("the store is away")
+        return send
+
+    with pytest.raises(StreamingQueryException):
+        start_delivery(stored_records(spark, root), LAYOUT, broken, str(tmp_path / "c"), AVAILABLE_NOW).awaitTermination()
+    start_delivery(stored_records(spark, root), LAYOUT, _by_batch(tmp_path / "s"), str(tmp_path / "c"), AVAILABLE_NOW).awaitTermination()
+    assert _sent(tmp_path / "s" / "0") == _tables(spark, root)[0]
+
+
+def test_job_delivers_rows(spark, tmp_path, sf0001):
     from recordflow.plans import record_jobs
-    (tmp_path / "stream").mkdir()
     (tmp_path / "job").mkdir()
-    query = start_ingest(read_message_files(spark, landing), LAYOUT, str(tmp_path / "t"), str(tmp_path / "c"),
-                         trigger={"availableNow": True}, send=_sender(str(tmp_path / "stream")))
-    query.awaitTermination()
-    assert _sent(tmp_path / "stream") == _tables(spark, str(tmp_path / "t"))[0]
     bodies = record_jobs.row_payloads(spark, sf0001, send=_sender(str(tmp_path / "job"))).count()
     table = sorted(map(tuple, record_jobs.ingest_batch(spark, sf0001).collect()))
     assert _sent(tmp_path / "job") == table and bodies == len(table)
@@ -221,28 +245,13 @@ def test_ingest_and_job_deliver_rows(spark, landing, tmp_path, sf0001):
 def test_reconcile_counts_and_detects_loss(spark, tmp_path):
     root = str(tmp_path / "t")
     df = _all(spark)
-    keyed_table.write_batch(df, LAYOUT, root, 0)
-    counts = keyed_table.reconcile(spark, root, df)
-    assert counts == {"messages": 9, "outcomes": 9, "accepted": 6, "failed": 3, "quarantined": 3}
+    keyed_table.write_records(df, LAYOUT, root)
+    records = keyed_table.read_records(spark, root)
+    keyed_table.write_tables(records, root)
+    assert keyed_table.reconcile(records, root, df) == {"messages": 9, "accepted": 6, "failed": 3}
     extra = spark.createDataFrame([_msg("t9", 0, 0, "z,z,z")], MESSAGE_SCHEMA)
     with pytest.raises(ValueError):
-        keyed_table.reconcile(spark, root, df.unionByName(extra))
-
-
-def test_attempt_without_marker_is_ignored(spark, tmp_path):
-    from recordflow.operators import keyed
-    from recordflow.operators import records as rec
-    root = str(tmp_path / "t")
-    keyed_table.write_batch(_all(spark), LAYOUT, root, 0)
-    before = _tables(spark, root)
-    # A batch that died after writing its rows but before its marker.
-    half = spark.createDataFrame([_msg("t1", 0, 99, "k1,d,x,lost")], MESSAGE_SCHEMA)
-    keyed.latest_rows(rec.keyed_records(half, LAYOUT)).write.parquet(f"{root}/rows/source=batch/batch_id=1/attempt=adead")
-    assert _tables(spark, root) == before
-    keyed_table.write_batch(half, LAYOUT, root, 1)
-    assert ("k1-d-x", "k1", "d", "x", "lost") in _tables(spark, root)[0]
-    batches = sorted({r.batch_id for r in keyed_table.read_batch_ranges(spark, root).collect()})
-    assert batches == [0, 1]
+        keyed_table.reconcile(records, root, df.unionByName(extra))
 
 
 def test_explicit_start_goes_first(monkeypatch):

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from recordflow.operators.layout import Layout
 from recordflow.operators.traffic import exact_date, exact_time, peak_calls
 from recordflow.plans import record_jobs, workbook_jobs
-from recordflow.streaming.traffic import add_batch, read_traffic
+from recordflow.sinks.keyed_table import write_records
+from recordflow.streaming import AVAILABLE_NOW, read_traffic, start_traffic, stored_records
 from tests.record_model import Model
 
 
@@ -93,10 +94,14 @@ def test_live_traffic_table(spark, case, tmp_path):
         total[1].add(key)
     messages, layout = record_jobs.messages(spark, folder), record_jobs.layout(spark, folder)
     part = F.pmod(F.xxhash64("offset", "timestamp"), F.lit(3))
-    batches = [messages.where(part != 0), messages.where(part != 1), messages.where(part == 2)]  # they share messages
-    for batch_id, batch in [*enumerate(batches), (2, batches[2])]:  # and the last one is replayed
-        add_batch(batch, layout, str(tmp_path / "t"), batch_id)
-    got = {(r.topic, r.hour): (r.messages, r.calls) for r in read_traffic(spark, str(tmp_path / "t")).collect()}
+    root = str(tmp_path / "t")
+    for batch in (messages.where(part != 0), messages.where(part != 1)):  # they share messages
+        write_records(batch, layout, root)
+        start_traffic(stored_records(spark, root), layout, f"{root}/traffic", AVAILABLE_NOW).awaitTermination()
+    for name in ("1", ".1.crc"):  # as if it had died after writing the second micro-batch
+        os.remove(f"{root}/traffic/checkpoint/commits/{name}")
+    start_traffic(stored_records(spark, root), layout, f"{root}/traffic", AVAILABLE_NOW).awaitTermination()
+    got = {(r.topic, r.hour): (r.messages, r.calls) for r in read_traffic(spark, f"{root}/traffic").collect()}
     assert got == {k: (n, len(keys)) for k, (n, keys) in want.items()}
 
 
