@@ -228,7 +228,7 @@ def named_data_cells(sheet_cells: DataFrame, headers: DataFrame, names: list[str
 def current_sites(typed: DataFrame, files: DataFrame, header: list[str]) -> DataFrame:
     """One row per site (first header column): the row of the newest workbook, with its
     path and row, and ``workbooks``, how many list the site.  Ties go to the greatest
-    path, then to the lowest row of the sheet."""
+    path, then to the highest row number of the sheet."""
     site, *others = header
     dated = typed.where(F.col(site).isNotNull()).join(files.select(FILE, "modificationTime"), FILE)
     newest = F.max(F.struct("modificationTime", FILE, "row", *others)).alias("_c")

@@ -1,10 +1,8 @@
 """Site-tracker workbook jobs over ``workbook_files`` (path, modificationTime,
 length, content), the schema of Spark's ``binaryFile`` source.
 
-Workbooks are decoded once per job into a cell table written under the
-shared checkpoint folder; every later step reads that table, so the
-expensive decoding never runs twice and the lineage back to the raw bytes
-is cut.
+Workbooks are decoded once per job into a cell table under the shared
+checkpoint folder; every later step reads that table.
 """
 
 from __future__ import annotations
@@ -31,14 +29,9 @@ def files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "workbook_files")
 
 
-def decoded(spark: SparkSession, folder: str, target: str | None = None, sheets: list[str] | None = None) -> DataFrame:
-    """Decode all workbooks once, write the cell table and return it read back.
-
-    ``sheets`` names the sheets whose cells are needed.
-    """
-    target = target or f"{run_dir(spark, 'workbooks')}/cells"
-    decode_workbooks(files(spark, folder), sheets=sheets).write.parquet(target)
-    return spark.read.parquet(target)
+def decoded(spark: SparkSession, folder: str, sheets: list[str] | None = None) -> DataFrame:
+    """All workbooks as one cell table; ``sheets`` names the sheets whose cells are needed."""
+    return decode_workbooks(files(spark, folder), sheets=sheets)
 
 
 def cell_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +42,7 @@ def cell_scan(spark: SparkSession, folder: str) -> DataFrame:
 def first_sheet_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of each workbook's first sheet; unreadable files are reported beside."""
     base = run_dir(spark, "first_sheet_cells")
-    cells = decoded(spark, folder, f"{base}/cells")
+    cells = decoded(spark, folder)
     report_left_out(ss.unreadable(cells).withColumn("reason", F.lit("unreadable")), f"{base}/left_out")
     return ss.first_sheet_cells(cells)
 
@@ -101,13 +94,15 @@ def bad_files(spark: SparkSession, folder: str) -> DataFrame:
     return ss.bad_files(files(spark, folder), decoded(spark, folder, sheets=[SHEET]), SHEET, SITE_HEADER)
 
 
-def _typed(spark: SparkSession, folder: str, base: str) -> DataFrame:
-    cells = decoded(spark, folder, f"{base}/cells", sheets=[SHEET])
+def _typed(spark: SparkSession, folder: str, base: str, texts: tuple[str, ...] = ()) -> DataFrame:
+    """Data rows of all 'test' sheets, each column in its inferred type or, for those in
+    ``texts``, as text."""
+    cells = decoded(spark, folder, sheets=[SHEET])
     report_left_out(ss.bad_files(files(spark, folder), cells, SHEET, SITE_HEADER), f"{base}/left_out")
     data = ss.data_cells(ss.named_sheet_cells(cells, SHEET), SITE_HEADER)
     # One type per header column: a handful of rows, needed to build the plan.
     inferred = {r["column_name"]: r["data_type"] for r in ss.infer_types(data, SITE_HEADER).collect()}
-    return ss.typed_rows(data, {name: inferred[name] for name in SITE_HEADER})
+    return ss.typed_rows(data, {name: "string" if name in texts else inferred[name] for name in SITE_HEADER})
 
 
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,16 +119,17 @@ def to_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, f"{base}/csv", typed.select(*SITE_HEADER).schema)
 
 
-def site_register(spark: SparkSession, folder: str) -> DataFrame:
+def site_register(spark: SparkSession, folder: str, texts: tuple[str, ...] = ()) -> DataFrame:
     """One current row per site over all workbooks, written as a table and read back.
 
-    The row of the newest workbook replaces older ones whole.
+    The row of the newest workbook replaces older ones whole.  Columns in ``texts`` are
+    kept as text, whatever their cells hold.
     """
     base = run_dir(spark, "site_register")
-    ss.current_sites(_typed(spark, folder, base), files(spark, folder), SITE_HEADER).write.parquet(f"{base}/register")
+    ss.current_sites(_typed(spark, folder, base, texts), files(spark, folder), SITE_HEADER).write.parquet(f"{base}/register")
     return spark.read.parquet(f"{base}/register")
 
 
 def area_load(spark: SparkSession, folder: str) -> DataFrame:
     """Call traffic per location area beside the sites and capacity registered there."""
-    return traffic.area_load(*latest_rows(spark, folder), site_register(spark, folder))
+    return traffic.area_load(*latest_rows(spark, folder), site_register(spark, folder, texts=("lac",)))

@@ -7,8 +7,9 @@ as an unquoted empty field, and escape quotes by doubling them, so that every
 value, including text with commas, quotes or line breaks, reads back as written.
 
 Every export is a new folder ``export=TIME-ID`` under the given path.  It replaces the
-earlier ones, because readers take the newest complete export; nothing is deleted,
-and a reader that has begun on an older export can finish.
+earlier ones for :func:`read_csv`, which takes the newest complete export; nothing is
+deleted, and a reader that has begun on an older export can finish.  Other programs should
+read the newest folder only: reading the whole path returns the rows of every export.
 """
 
 from __future__ import annotations

@@ -42,8 +42,7 @@ def report_left_out(left_out: DataFrame, target: str) -> None:
 def _decoded(spark: SparkSession, source: str | DataFrame, sheet: str | int | None, partitions: int | None) -> DataFrame:
     base = run_dir(spark, "excel")
     sheets = [sheet] if isinstance(sheet, str) else None
-    decode_workbooks(_files(spark, source), partitions, sheets).write.parquet(f"{base}/cells")
-    decoded = spark.read.parquet(f"{base}/cells")
+    decoded = decode_workbooks(_files(spark, source), partitions, sheets)
     report_left_out(ss.unreadable(decoded).withColumnRenamed("detail", "reason"), f"{base}/left_out")
     return decoded
 

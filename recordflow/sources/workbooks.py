@@ -1,10 +1,10 @@
-"""Workbook files decoded into one long table of cells, on the executors.
+"""Workbook files decoded into one long table of cells.
 
-Input is a DataFrame of files with ``path`` and ``content`` (the schema of
-Spark's ``binaryFile`` source).  Each file is one unit of work: an ``.xlsx``
-package is opened with ``zipfile`` and its sheets are streamed with
-``iterparse`` inside ``mapInArrow``, so nothing but Arrow batches of cells
-leaves the Python worker and no workbook passes through the Spark driver.
+Input is a DataFrame of files with ``path`` and ``content`` (the schema of Spark's
+``binaryFile`` source).  Python only opens the ``.xlsx`` packages: it cuts each sheet into
+its rows and the shared strings into their items, as XML text, and writes them as a table.
+Spark parses that text, so the rows of a large workbook are spread over many tasks, and
+joins it with the workbook's sheets, styles and shared strings.
 
 Output, one row per entry:
 
@@ -16,6 +16,7 @@ Output, one row per entry:
 - ``entry='sheet'``: one row per sheet, so that empty sheets are listed;
 - ``entry='unreadable'``: one row for a file that is not a readable package
   (truncated files, legacy ``.xls`` files and anything else), with the reason.
+  A file that cannot be read in full gives no cells.
 
 Rows and columns are 1-based sheet positions; sheets are numbered 0, 1, ...
 in the workbook's own sheet order.
@@ -25,282 +26,232 @@ from __future__ import annotations
 
 import datetime as dt
 import io
-import itertools
 import re
 import sys
 import zipfile
 from collections.abc import Iterator
-from decimal import Decimal
-from xml.etree.ElementTree import iterparse
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from recordflow.workspace import run_dir
 
 CELLS_SCHEMA = (
     "path string, entry string, sheet string, sheet_index int, row int, col int, kind string, "
     "text string, number double, flag boolean, date timestamp_ntz, value_text string, detail string"
 )
+PARTS_SCHEMA = "path string, part string, place int, xml string"
 
-_ARROW_SCHEMA = pa.schema(
-    [
-        ("path", pa.string()),
-        ("entry", pa.string()),
-        ("sheet", pa.string()),
-        ("sheet_index", pa.int32()),
-        ("row", pa.int32()),
-        ("col", pa.int32()),
-        ("kind", pa.string()),
-        ("text", pa.string()),
-        ("number", pa.float64()),
-        ("flag", pa.bool_()),
-        ("date", pa.timestamp("us")),
-        ("value_text", pa.string()),
-        ("detail", pa.string()),
-    ]
-)
+BOOK, LINKS, STYLES, STRINGS = "xl/workbook.xml", "xl/_rels/workbook.xml.rels", "xl/styles.xml", "xl/sharedStrings.xml"
+UNREADABLE = "unreadable"  # stands for the part in a row that says why a file cannot be read
+READ_BYTES = BATCH_BYTES = 1 << 20
 
 # Built-in number formats that display dates or times (ECMA-376, part 1, 18.8.30).
-_BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 27, 28, 29, 30, 31, 32, 33, 34, 35, 36,
-                         45, 46, 47, 50, 51, 52, 53, 54, 55, 56, 57, 58}
+_BUILTIN_DATE_FORMATS = [14, 15, 16, 17, 18, 19, 20, 21, 22, 27, 28, 29, 30, 31, 32, 33, 34, 35, 36,
+                         45, 46, 47, 50, 51, 52, 53, 54, 55, 56, 57, 58]
 
 # Day zero of the two serial date systems a workbook may use.
 _EPOCH_1900 = dt.datetime(1899, 12, 30)
 _EPOCH_1904 = dt.datetime(1904, 1, 1)
 
-_REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-_CELL_REF = re.compile(r"^\$?([A-Za-z]{1,3})\$?([0-9]+)$")
-_BATCH_ROWS = 8192
-
-
-def _local(tag: str) -> str:
-    return tag.rsplit("}", 1)[-1]
-
-
-def _column_number(letters: str) -> int:
-    number = 0
-    for ch in letters.upper():
-        number = number * 26 + (ord(ch) - 64)
-    return number
-
-
-def number_text(value: float) -> str:
-    """Shortest decimal form of a number, without exponent or a trailing '.0'."""
-    if value != value or value in (float("inf"), float("-inf")):
-        return repr(value)
-    text = repr(value)
-    if "e" in text or "E" in text:
-        text = format(Decimal(text), "f")
-    if "." in text:
-        text = text.rstrip("0").rstrip(".")
-    return "0" if text in ("-0", "") else text
-
-
-def _is_date_format(code: str) -> bool:
-    cleaned = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]|_.|\*.', "", code)
-    return re.search(r"[dmyhsDMYHS]", cleaned.split(";")[0]) is not None
-
-
-def _date_styles(zf: zipfile.ZipFile, names: set[str]) -> list[bool]:
-    """For each cell style index, whether it displays a date."""
-    if "xl/styles.xml" not in names:
-        return []
-    custom: dict[int, str] = {}
-    flags: list[bool] = []
-    in_cell_xfs = False
-    for event, elem in iterparse(zf.open("xl/styles.xml"), events=("start", "end")):
-        tag = _local(elem.tag)
-        if event == "start" and tag == "cellXfs":
-            in_cell_xfs = True
-        elif event == "end" and tag == "cellXfs":
-            in_cell_xfs = False
-        elif event == "end" and tag == "numFmt":
-            custom[int(elem.get("numFmtId", "0"))] = elem.get("formatCode", "")
-        elif event == "end" and tag == "xf" and in_cell_xfs:
-            fmt = int(elem.get("numFmtId", "0"))
-            flags.append(fmt in _BUILTIN_DATE_FORMATS or (fmt in custom and _is_date_format(custom[fmt])))
-    return flags
-
-
-def _string_item(elem) -> str:
-    """Text of a string item (``si`` or ``is``): its text runs, without phonetic runs."""
-    phonetic = {id(t) for ph in elem.iter() if _local(ph.tag) == "rPh" for t in ph.iter()}
-    return "".join(t.text or "" for t in elem.iter() if _local(t.tag) == "t" and id(t) not in phonetic)
-
-
-def _shared_strings(zf: zipfile.ZipFile, names: set[str]) -> list[str]:
-    if "xl/sharedStrings.xml" not in names:
-        return []
-    strings: list[str] = []
-    for _, elem in iterparse(zf.open("xl/sharedStrings.xml"), events=("end",)):
-        if _local(elem.tag) == "si":
-            strings.append(_string_item(elem))
-            elem.clear()
-    return strings
-
-
-def _sheets(zf: zipfile.ZipFile, names: set[str]) -> tuple[list[tuple[str, str]], bool]:
-    """(sheet name, part name) in workbook order, and whether dates use 1904."""
-    rels: dict[str, str] = {}
-    if "xl/_rels/workbook.xml.rels" in names:
-        for _, elem in iterparse(zf.open("xl/_rels/workbook.xml.rels"), events=("end",)):
-            if _local(elem.tag) == "Relationship":
-                target = elem.get("Target", "")
-                target = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-                rels[elem.get("Id", "")] = re.sub(r"[^/]+/\.\./", "", target)
-    sheets: list[tuple[str, str]] = []
-    date1904 = False
-    for _, elem in iterparse(zf.open("xl/workbook.xml"), events=("end",)):
-        tag = _local(elem.tag)
-        if tag == "workbookPr":
-            date1904 = elem.get("date1904", "false").lower() in ("1", "true")
-        elif tag == "sheet":
-            rid = elem.get(f"{{{_REL_NS}}}id") or elem.get("id", "")
-            sheets.append((elem.get("name", ""), rels.get(rid, "")))
-    return sheets, date1904
-
-
-def _cells_of_sheet(zf, part, strings, date_styles, epoch) -> Iterator[tuple]:
-    """(row, col, kind, text, number, flag, date, value_text) for each valued cell."""
-    row_no = 0
-    col_no = 0
-    for event, elem in iterparse(zf.open(part), events=("start", "end")):
-        tag = _local(elem.tag)
-        if event == "start":
-            if tag == "row":
-                row_no = int(elem.get("r")) if elem.get("r") else row_no + 1
-                col_no = 0
-            continue
-        if tag != "c":
-            if tag == "row":
-                elem.clear()
-            continue
-        ref = elem.get("r")
-        match = _CELL_REF.match(ref) if ref else None
-        if match:
-            col_no = _column_number(match.group(1))
-            row_here = int(match.group(2))
-        else:
-            col_no += 1
-            row_here = row_no
-        ctype = elem.get("t", "n")
-        style = int(elem.get("s") or 0)
-        v = None
-        inline = None
-        for child in elem:
-            ctag = _local(child.tag)
-            if ctag == "v":
-                v = child.text if child.text is not None else ""
-            elif ctag == "is":
-                inline = _string_item(child)
-        elem.clear()
-        if ctype == "inlineStr":
-            if inline is None:
-                continue
-            yield row_here, col_no, "string", inline, None, None, None, inline
-        elif v is None:
-            continue
-        elif ctype == "s":
-            text = strings[int(v)]
-            yield row_here, col_no, "string", text, None, None, None, text
-        elif ctype == "str":
-            yield row_here, col_no, "string", v, None, None, None, v
-        elif ctype == "b":
-            flag = v.strip() in ("1", "true")
-            yield row_here, col_no, "boolean", None, None, flag, None, "true" if flag else "false"
-        elif ctype == "e":
-            yield row_here, col_no, "error", v, None, None, None, v
-        elif v.strip() == "":
-            continue
-        elif ctype == "d":  # an ISO 8601 date, not a serial number
-            when = dt.datetime.fromisoformat(v.strip()).replace(tzinfo=None)
-            yield row_here, col_no, "date", None, None, None, when, when.strftime("%Y-%m-%d")
-        else:
-            number = float(v)
-            when = None
-            if 0 <= style < len(date_styles) and date_styles[style]:
-                try:
-                    when = epoch + dt.timedelta(days=number)
-                except OverflowError:
-                    when = None  # a serial beyond the calendar stays a number
-            if when is not None:
-                yield row_here, col_no, "date", None, None, None, when, when.strftime("%Y-%m-%d")
-            else:
-                yield row_here, col_no, "number", None, number, None, None, number_text(number)
-
-
-def _entry(**values) -> tuple:
-    return tuple(values.get(name) for name in _ARROW_SCHEMA.names)
-
-
-def _entries(path: str, content: bytes | None, wanted: frozenset[str] | None) -> Iterator[tuple]:
-    """All entries of one readable file; raises where it cannot be read."""
-    if content is None:
-        raise ValueError("no content")
-    zf = zipfile.ZipFile(io.BytesIO(content))
-    names = set(zf.namelist())
-    if "xl/workbook.xml" not in names:
+_XML = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"}
+_TEXT = "t string, r array<struct<t string>>"
+_ROW = f"c array<struct<_r: string, _t: string, _s: int, v: string, `is`: struct<{_TEXT}>>>, _corrupt_record string"
+_BOOK = "workbookPr struct<_date1904: string>, sheets struct<sheet: array<struct<_name: string, _id: string>>>"
+_LINKS = "Relationship array<struct<_Id: string, _Target: string>>"
+_STYLES = ("numFmts struct<numFmt: array<struct<_numFmtId: int, _formatCode: string>>>, "
+           "cellXfs struct<xf: array<struct<_numFmtId: int>>>")
+
+
+def _elements(file, root: bytes, tag: bytes) -> Iterator[str]:
+    """XML text of the elements named ``tag``, read piece by piece."""
+    whole = re.compile(rb"<((?:\w+:)?" + tag + rb")(?:\s[^>]*?)?(?:/>|(?<!/)>.*?</\1\s*>)", re.S)
+    held = b""
+    while piece := file.read(READ_BYTES):
+        held, end = held + piece, 0
+        for found in whole.finditer(held):
+            yield found[0].decode()
+            end = found.end()
+        held = held[end:]
+    if not re.search(rb"(</(\w+:)?" + root + rb"\s*>|<(\w+:)?" + root + rb"\s[^>]*/>)\s*\Z", held):
+        raise ValueError(f"{root.decode()} has no end")
+
+
+def _parts(path: str, content: bytes | None) -> Iterator[tuple]:
+    """Rows of PARTS_SCHEMA for one file: single parts whole, sheets by row (after one
+    without XML that says the part is there), shared strings by item."""
+    package = zipfile.ZipFile(io.BytesIO(content or b""))
+    names = package.namelist()
+    if BOOK not in names:
         raise ValueError("no workbook part")
-    sheets, date1904 = _sheets(zf, names)
-    strings = _shared_strings(zf, names)
-    date_styles = _date_styles(zf, names)
-    for _, part in sheets:
-        if part not in names:
-            raise ValueError(f"missing sheet part {part}")
-    epoch = _EPOCH_1904 if date1904 else _EPOCH_1900
-    for index, (name, part) in enumerate(sheets):
-        yield _entry(path=path, entry="sheet", sheet=name, sheet_index=index)
-        if wanted is not None and name not in wanted:
-            continue
-        for row, col, kind, text, number, flag, when, value_text in _cells_of_sheet(zf, part, strings, date_styles, epoch):
-            yield _entry(path=path, entry="cell", sheet=name, sheet_index=index, row=row, col=col, kind=kind,
-                         text=text, number=number, flag=flag, date=when, value_text=value_text)
-
-
-def _decode_file(path: str, content: bytes | None, wanted: frozenset[str] | None) -> Iterator[tuple]:
-    """One file's entries; a file that fails anywhere is reported as unreadable and
-    gives no cells.  So a file longer than one batch is read to its end first, and
-    then again for its cells; a task never holds more than a batch of them."""
-    try:
-        entries = _entries(path, content, wanted)
-        first = list(itertools.islice(entries, _BATCH_ROWS))
-        longer = len(first) == _BATCH_ROWS
-        for _ in entries:
-            pass
-    except Exception as exc:
-        yield _entry(path=path, entry="unreadable", detail=f"{type(exc).__name__}: {exc}")
-        return
-    yield from _entries(path, content, wanted) if longer else first
-
-
-def _decode_batches(batches: Iterator[pa.RecordBatch], wanted: frozenset[str] | None) -> Iterator[pa.RecordBatch]:
-    entries = (
-        entry
-        for batch in batches
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content"))
-        for entry in _decode_file(path, content.as_py(), wanted)
-    )
-    while rows := list(itertools.islice(entries, _BATCH_ROWS)):
-        columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), _ARROW_SCHEMA.types)]
-        yield pa.RecordBatch.from_arrays(columns, schema=_ARROW_SCHEMA)
+    for name in names:
+        if name in (BOOK, LINKS, STYLES):
+            yield path, name, 0, package.read(name).decode("utf-8-sig")
+        elif name == STRINGS:
+            for place, item in enumerate(_elements(package.open(name), b"sst", b"si")):
+                yield path, name, place, item
+        elif name.endswith(".xml") and re.search(rb"<(\w+:)?worksheet[\s>]", package.open(name).read(2048)):
+            yield path, name, 0, None
+            number = 0
+            for row in _elements(package.open(name), b"worksheet", b"row"):
+                given = re.match(r"<[^>]*?\sr=[\"'](\d+)[\"']", row)
+                number = int(given[1]) if given else number + 1
+                yield path, name, number, row
+
+
+def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                try:
+                    yield from _parts(path, content.as_py())
+                except Exception as error:  # whatever a damaged file raises, the others go on
+                    yield path, UNREADABLE, 0, f"{type(error).__name__}: {error}"
+
+    def batch() -> pa.RecordBatch:
+        columns = [pa.array(c, t) for c, t in zip(zip(*held), (pa.string(), pa.string(), pa.int32(), pa.string()))]
+        return pa.RecordBatch.from_arrays(columns, ["path", "part", "place", "xml"])
+
+    held, size = [], 0
+    for row in rows():
+        held.append(row)
+        size += len(row[3] or "") + 64
+        if size >= BATCH_BYTES:
+            yield batch()
+            held, size = [], 0
+    if held:
+        yield batch()
+
+
+def number_text(number: Column) -> Column:
+    """Shortest decimal form of a number, without exponent or a trailing '.0'."""
+    text = number.cast("string")
+    digits = F.regexp_replace(F.translate(F.substring_index(text, "E", 1), "-.", ""), r"(?<=.)0+\z", "")
+    power = F.substring_index(text, "E", -1).cast("int")
+    plain = (F.when(power >= F.length(digits) - 1, F.rpad(digits, power + 1, F.lit("0")))
+             .when(power >= 0, F.concat(F.substr(digits, F.lit(1), power + 1), F.lit("."), F.substr(digits, power + 2)))
+             .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)))
+    return (F.when(number == 0, "0").when(text.contains("E"), F.concat(F.when(number < 0, "-").otherwise(""), plain))
+            .otherwise(F.regexp_replace(text, r"\.0\z", "")))
+
+
+def _text(item: Column) -> Column:
+    """Text of a string item: its own and that of its runs, without phonetic hints."""
+    return F.concat(F.coalesce(item["t"], F.lit("")), F.coalesce(F.array_join(item["r"]["t"], ""), F.lit("")))
+
+
+def _sheets(parts: DataFrame) -> DataFrame:
+    """One row per sheet: path, sheet, sheet_index, part, whether dates count from 1904, and
+    for each cell style whether it shows a date; ``part`` is null if the package lacks it."""
+    book = F.from_xml("book", _BOOK, _XML)
+    whole = parts.where(F.col("part").isin(BOOK, LINKS, STYLES)).groupBy("path").agg(
+        *[F.max(F.when(F.col("part") == part, F.col("xml"))).alias(name) for name, part in (("book", BOOK), ("links", LINKS), ("styles", STYLES))])
+    read = whole.select("path", book.alias("book"), F.from_xml("links", _LINKS, _XML)["Relationship"].alias("links"),
+                        F.from_xml("styles", _STYLES, _XML).alias("styles"))
+    dated = lambda f: F.split_part(F.regexp_replace(f["_formatCode"], r'"[^"]*"|\\.|\[[^\]]*\]|_.|\*.', ""), F.lit(";"), F.lit(1)).rlike("[dmyhsDMYHS]")
+    custom = F.transform(F.filter("styles.numFmts.numFmt", dated), lambda f: f["_numFmtId"])
+    formats = F.concat(F.array(*map(F.lit, _BUILTIN_DATE_FORMATS)), F.coalesce(custom, F.array().cast("array<int>")))
+    target = lambda link: F.regexp_replace(F.when(link["_Target"].startswith("/"), F.ltrim(link["_Target"], F.lit("/")))
+                                           .otherwise(F.concat(F.lit("xl/"), link["_Target"])), r"[^/]+/\.\./", "")
+    listed = read.select(
+        "path", F.lower("book.workbookPr._date1904").isin("1", "true").alias("from_1904"),
+        F.transform("styles.cellXfs.xf", lambda x: F.array_contains(formats, x["_numFmtId"])).alias("dated"),
+        "links", F.posexplode_outer("book.sheets.sheet").alias("sheet_index", "item"))
+    named = listed.select("path", "from_1904", "dated", "sheet_index", F.col("item._name").alias("sheet"),
+                          F.get(F.transform(F.filter("links", lambda x: x["_Id"] == F.col("item._id")), target), F.lit(0)).alias("part"))
+    present = parts.where("xml is null").select("path", "part", F.lit(True).alias("present"))
+    return named.join(present, ["path", "part"], "left")
+
+
+def _column_number(reference: Column) -> Column:
+    letters = F.lpad(F.upper(F.regexp_extract(reference, "([A-Za-z]{1,3})", 1)), 3, "@")  # '@' comes before 'A'
+    first, second, third = (F.ascii(F.substr(letters, F.lit(k), F.lit(1))) - 64 for k in (1, 2, 3))
+    return (first * 26 + second) * 26 + third
+
+
+def _cells(rows: DataFrame, strings: DataFrame) -> DataFrame:
+    """Typed cells of sheet rows (``xml`` with the columns of ``_sheets``)."""
+    parsed = rows.withColumn("r", F.from_xml("xml", _ROW, _XML)).withColumn("c", F.col("r.c"))
+    # a cell without a reference stands right of the one before it
+    places = F.aggregate("c", F.array().cast("array<int>"), lambda before, c: F.array_append(
+        before, F.coalesce(_column_number(c["_r"]), F.coalesce(F.try_element_at(before, F.lit(-1)), F.lit(0)) + 1)))
+    places = F.when(F.exists("c", lambda c: c["_r"].isNull()), places).otherwise(F.transform("c", lambda c: _column_number(c["_r"])))
+    each = parsed.select("path", "sheet", "sheet_index", "from_1904", "dated", F.col("place").alias("row"),
+                         F.col("r._corrupt_record").alias("corrupt"), F.explode_outer(F.arrays_zip(places.alias("col"), F.col("c").alias("c"))).alias("x"))
+    kind, value = F.coalesce("x.c._t", F.lit("n")), F.col("x.c.v")
+    each = each.select("path", "sheet", "sheet_index", "row", F.col("x.col").alias("col"), "corrupt", "from_1904",
+                       F.coalesce(F.get("dated", F.coalesce("x.c._s", F.lit(0))), F.lit(False)).alias("dated"),
+                       kind.alias("t"), value.alias("v"), F.when(F.col("x.c.is").isNotNull(), _text(F.col("x.c.is"))).alias("inline"))
+    text_kinds = ["s", "str", "b", "e"]
+    each = each.where(F.when(F.col("t") == "inlineStr", F.col("inline").isNotNull())
+                      .otherwise(F.col("v").isNotNull() & (F.col("t").isin(text_kinds) | (F.trim("v") != ""))) | F.col("corrupt").isNotNull())
+
+    # other cells get numbers that no shared string has, so that they are spread when joined
+    number = F.when(F.col("t") == "s", F.col("v").try_cast("int")).otherwise(-1 - F.pmod(F.hash("row", "col"), F.lit(1 << 16)))
+    each = each.withColumn("item", number).join(strings, ["path", "item"], "left")
+    serial = F.when(~F.col("t").isin(*text_kinds, "d", "inlineStr"), F.col("v").try_cast("double"))
+
+    def day(epoch: dt.datetime) -> Column:
+        first, last = (dt.datetime(1, 1, 1) - epoch).days, (dt.datetime(9999, 12, 31) - epoch).days
+        micros = F.round((F.col("serial") - F.floor("serial")) * 86_400_000_000).cast("long")
+        start = F.lit(epoch.isoformat(sep=" ")).cast("timestamp_ntz")
+        inside = F.col("serial").between(first, last)  # a serial beyond the calendar stays a number
+        return F.when(inside, F.timestamp_add("MICROSECOND", micros, F.timestamp_add("DAY", F.floor("serial").cast("int"), start)))
+
+    when = (F.when(F.col("t") == "d", F.trim("v").try_cast("timestamp_ntz"))
+            .when(F.col("dated") & F.col("from_1904"), day(_EPOCH_1904)).when(F.col("dated"), day(_EPOCH_1900)))
+    each = each.withColumn("serial", serial).withColumn("date", when)
+    name = (F.when(F.col("t").isin("s", "str", "inlineStr"), "string").when(F.col("t") == "b", "boolean").when(F.col("t") == "e", "error")
+            .when(F.col("date").isNotNull(), "date").otherwise("number"))
+    text = F.when(F.col("t") == "s", F.col("shared")).when(F.col("t") == "inlineStr", F.col("inline")).when(F.col("t").isin("str", "e"), F.col("v"))
+    flag = F.when(F.col("t") == "b", F.trim("v").isin("1", "true"))
+    each = each.select("path", "sheet", "sheet_index", "row", "col", name.alias("kind"), text.alias("text"),
+                       F.when(F.col("date").isNull(), F.col("serial")).alias("number"), flag.alias("flag"), "date", "corrupt", "v")
+    form = F.coalesce("text", F.col("flag").cast("string"), F.date_format("date", "yyyy-MM-dd"), number_text(F.col("number")))
+    wrong = F.when(F.col("corrupt").isNotNull(), F.concat(F.lit("no well-formed row: "), F.col("row").cast("string"))).when(
+        form.isNull(), F.concat(F.lit("no value of its kind in row "), F.col("row").cast("string"), F.lit(": "), F.col("v")))
+    return each.withColumn("value_text", form).withColumn("detail", wrong).withColumn(
+        "entry", F.when(F.col("detail").isNull(), "cell").otherwise(UNREADABLE))
 
 
 def decode_workbooks(files: DataFrame, partitions: int | None = None, sheets: list[str] | None = None) -> DataFrame:
     """Decode workbook files (``path``, ``content``) into the long cell table.
 
-    ``partitions`` spreads the files over that many tasks first (one shuffle
-    of the file bytes), which pays off when a few input splits hold many
-    files, because decoding is the expensive step.  ``sheets`` decodes only the
-    cells of sheets with these names; the others are still listed.
+    The unzipped parts and the cells are written under the shared checkpoint folder once,
+    and the result reads them.  ``partitions`` spreads the files over that many tasks
+    first, which pays off when a few input splits hold many files.  ``sheets`` decodes only
+    the cells of sheets with these names; the others are still listed.
     """
     # Ship this module's code with the task, so executors need only the
     # standard library and pyarrow, not this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark, base = files.sparkSession, run_dir(files.sparkSession, "workbook_cells")
     source = files.select("path", "content")
     if partitions:
         source = source.repartition(partitions, "path")
-    wanted = None if sheets is None else frozenset(sheets)
-    return source.mapInArrow(lambda batches: _decode_batches(batches, wanted), CELLS_SCHEMA)
+    source.mapInArrow(_unzip, PARTS_SCHEMA).write.parquet(f"{base}/parts")
+    parts = spark.read.parquet(f"{base}/parts")
+
+    listed = _sheets(parts)
+    wanted = listed if sheets is None else listed.where(F.col("sheet").isin(sheets))
+    strings = parts.where(F.col("part") == STRINGS).select(
+        "path", F.col("place").alias("item"), _text(F.from_xml("xml", _TEXT, _XML)).alias("shared"))
+    # moving a row's text costs less than parsing it, so the rows of one workbook are dealt to all tasks
+    rows = parts.where(F.col("xml").isNotNull()).join(wanted, ["path", "part"]).repartition("path", "part", "place")
+    cells = _cells(rows, strings)
+    failed = parts.where(F.col("part") == UNREADABLE).select("path", F.lit(UNREADABLE).alias("entry"), F.col("xml").alias("detail"))
+    lacking = F.when(F.col("present").isNull(), F.concat(F.lit("missing sheet "), F.coalesce("sheet", F.lit(""))))
+    names = listed.select("path", F.when(lacking.isNull(), "sheet").otherwise(UNREADABLE).alias("entry"), "sheet", "sheet_index", lacking.alias("detail"))
+    every = cells.unionByName(failed, allowMissingColumns=True).unionByName(names, allowMissingColumns=True)
+    columns = [part.split()[0] for part in CELLS_SCHEMA.split(", ")]
+    every.select(columns).write.parquet(f"{base}/entries")
+
+    entries = spark.read.schema(CELLS_SCHEMA).parquet(f"{base}/entries")
+    reasons = entries.where(F.col("entry") == UNREADABLE).groupBy("path").agg(F.min("detail").alias("detail"))
+    readable = entries.where(F.col("entry") != UNREADABLE).join(reasons, "path", "left_anti")
+    return readable.unionByName(reasons.withColumn("entry", F.lit(UNREADABLE)), allowMissingColumns=True)
 
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:

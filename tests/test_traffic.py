@@ -15,6 +15,7 @@ from recordflow.plans import record_jobs, workbook_jobs
 from recordflow.sinks.keyed_table import write_records
 from recordflow.streaming import AVAILABLE_NOW, read_traffic, start_traffic, stored_records
 from tests.record_model import Model
+from tests.xlsx_builder import b, n, row, s, workbook
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -105,6 +106,19 @@ def test_live_traffic_table(spark, case, tmp_path):
     assert got == {k: (n, len(keys)) for k, (n, keys) in want.items()}
 
 
+def test_numeric_area_codes_match_as_text(spark, sf0001, tmp_path):
+    # a made-up tracker whose area codes are all numbers
+    lac = next(e["first_lac"] for e in events(Model(sf0001)) if e["first_lac"].isdigit())
+    header = row(1, *[s(f"{chr(65 + i)}1", name) for i, name in enumerate(workbook_jobs.SITE_HEADER)])
+    site = row(2, n("A2", 1), s("B2", "Yard"), s("C2", "EAST"), n("D2", 4), b("E2", True), n("F2", 44003, 1), n("G2", int(lac)))
+    files = [("/a.xlsx", dt.datetime(2026, 1, 1), 1, bytearray(workbook([("test", [header, site])])))]
+    spark.createDataFrame(files, "path string, modificationTime timestamp, length long, content binary").write.parquet(f"{tmp_path}/workbook_files.parquet")
+    for name in ("cdr_messages", "cdr_layout"):
+        os.symlink(os.path.join(sf0001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    [found] = [r for r in workbook_jobs.area_load(spark, str(tmp_path)).collect() if r.sites]
+    assert (found.lac, found.sites, found.active_sites, found.capacity) == (lac, 1, 1, 4.0) and found.events > 0
+
+
 def test_site_register_and_area_load(spark, case):
     folder, model = case
     table = workbook_jobs.table_scan(spark, folder).collect()

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,9 +63,11 @@ def decoded(files):
     return decode_workbooks(files, partitions=3).cache()
 
 
-def test_number_text():
-    assert [number_text(x) for x in (122094.0, 341.48, 1e20, 1.5e-7, -0.0, 0.1 + 0.2, -2.5)] == [
-        "122094", "341.48", "100000000000000000000", "0.00000015", "0", "0.30000000000000004", "-2.5"]
+def test_number_text(spark):
+    want = {122094.0: "122094", 341.48: "341.48", 1e20: "100000000000000000000", 1.5e-7: "0.00000015", -0.0: "0", 0.1 + 0.2: "0.30000000000000004",
+            -2.5: "-2.5", 12345678.25: "12345678.25", -1e7: "-10000000", 0.001: "0.001", -1.25e-4: "-0.000125", 916000000042.0: "916000000042", 10.0: "10"}
+    rows = spark.createDataFrame([(x,) for x in want], "x double").select("x", number_text(F.col("x")).alias("text")).collect()
+    assert {r.x: r.text for r in rows} == want
 
 
 def test_cells(decoded):
@@ -202,16 +203,23 @@ def test_iso_dates_and_wanted_sheets(spark):
     assert [r.sheet for r in ss.cell_table(only).collect()] == ["two"] and ss.sheet_list(only).count() == 2
 
 
-def test_batches_stay_bounded_inside_a_workbook():
-    from recordflow.sources import workbooks
-    good = workbook([("big", [row(i, n(f"A{i}", i), n(f"B{i}", i)) for i in range(1, 9001)])])
-    # made-up damage: the last cell of a long sheet is no number
-    bad = workbook([("big", [row(i, n(f"A{i}", i if i < 9000 else "x")) for i in range(1, 9001)])])
-    files = pa.RecordBatch.from_pydict({"path": ["good", "bad"], "content": [good, bad]})
-    batches = list(workbooks._decode_batches(iter([files]), None))
-    assert max(b.num_rows for b in batches) <= workbooks._BATCH_ROWS and sum(b.num_rows for b in batches) == 18_002
-    last = batches[-1].to_pylist()[-1]
-    assert (last["path"], last["entry"]) == ("bad", "unreadable") and "float" in last["detail"]
+def test_damaged_workbooks_give_no_cells(spark):
+    # made-up damage: a value that is no number, a row that is no XML, an unknown shared string, a lost end
+    rows = [row(i, n(f"A{i}", i), n(f"B{i}", i)) for i in range(1, 9001)]
+    broken = {"value": row(9001, n("A9001", "x")), "xml": '<row r="9001"><c r="A9001"><v>1</c></row>', "string": row(9001, shared("A9001", 0)),
+              "end": '<row r="9001"><c></row></sheetData></worksheet>junk'}
+    contents = {"good": workbook([("big", rows)])} | {k: workbook([("other", [row(1, n("A1", 1))]), ("big", [*rows, bad])]) for k, bad in broken.items()}
+    decoded = decode_workbooks(spark.createDataFrame([(k, bytearray(v)) for k, v in contents.items()], "path string, content binary"))
+    assert {r.path: r["count"] for r in ss.cells(decoded).groupBy("path").count().collect()} == {"good": 18_000}
+    assert {r.path for r in ss.unreadable(decoded).collect()} == set(broken) and ss.sheet_list(decoded).count() == 1
+
+
+def test_cells_without_references_and_text_runs(spark):
+    cells = ['<row><c><v>1</v></c><c r="D1"><v> 2 </v></c><c t="inlineStr"><is><r><t>a </t></r><r><t xml:space="preserve"> b&amp;</t></r><rPh sb="0"><t>x</t></rPh></is></c></row>',
+             '<row r="7"/>', '<row><c t="b"><v>1</v></c><c t="inlineStr"/><c t="str"><v/></c></row>']
+    df = spark.createDataFrame([("a", bytearray(workbook([("one", cells)])))], "path string, content binary")
+    assert sorted((r.row, r.col, r.value_text) for r in ss.cells(decode_workbooks(df)).collect()) == [
+        (1, 1, "1"), (1, 4, "2"), (1, 5, "a  b&"), (8, 1, "true"), (8, 3, "")]
 
 
 def test_read_excel_schema_and_left_out_files(spark, tmp_path, caplog):
