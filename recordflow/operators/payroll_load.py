@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions import drop_one_trailing_cr, split_limit
@@ -60,3 +60,23 @@ def cost_report(table: DataFrame) -> DataFrame:
     rows = table.rollup("Fiscal_Year", "Agency").agg(level.alias("level"), F.count(F.lit(1)).alias("lines"), *sums)
     total = sum((F.col(n) for n in list(paid)[1:]), F.col("gross_paid")).cast("decimal(28,2)")
     return rows.select("level", "Fiscal_Year", "Agency", "lines", *paid, total.alias("total_paid"))
+
+
+PEERS = ["Fiscal_Year", "Title_Description", "Pay_Basis"]
+
+
+def peer_comparison(table: DataFrame) -> DataFrame:
+    """Each line's base salary beside the median of its peers: lines with the same year, title
+    and pay basis.
+
+    The median is the least salary that at least half of the peers do not exceed.  Equal
+    salaries are counted first, so a window sees each salary of a group once.  Lines without
+    a salary are left out.
+    """
+    lines = table.where("Base_Salary is not null").select("source_file", "line_no", *PEERS, "Base_Salary")
+    order = Window.partitionBy(*PEERS)
+    medians = (lines.groupBy(*PEERS, "Base_Salary").agg(F.count(F.lit(1)).alias("n"))
+               .withColumns({"peers": F.sum("n").over(order), "up_to": F.sum("n").over(order.orderBy("Base_Salary"))})
+               .where("2 * up_to >= peers").groupBy(*PEERS, "peers").agg(F.min("Base_Salary").alias("median_salary")))
+    ratio = F.try_divide(F.col("Base_Salary").cast("double"), F.col("median_salary").cast("double")).alias("ratio")
+    return lines.join(medians, PEERS).select(*lines.columns, "peers", "median_salary", ratio)

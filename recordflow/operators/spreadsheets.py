@@ -9,7 +9,7 @@ keyed by file and row, and no sheet is ever gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FILE = "path"
@@ -234,3 +234,22 @@ def current_sites(typed: DataFrame, files: DataFrame, header: list[str]) -> Data
     newest = F.max(F.struct("modificationTime", FILE, "row", *others)).alias("_c")
     return (dated.groupBy(site).agg(newest, F.count_distinct(FILE).alias("workbooks"))
             .select(site, *[F.col(f"_c.{c}").alias(c) for c in (*others, FILE, "row")], "workbooks"))
+
+
+def site_versions(typed: DataFrame, files: DataFrame, header: list[str]) -> DataFrame:
+    """Versions of each site (first header column) with valid_from, valid_to and the path of
+    the workbook that brought them.
+
+    Workbooks are taken in order of their time.  One that repeats a site's data continues the
+    version; any other data begins a new one, and the last version has no end.  Of several
+    rows for a site at one time, that of the greatest path, then the highest row, counts.
+    """
+    site, *others = header
+    time = F.col("modificationTime").cast("timestamp_ntz").alias("valid_from")
+    dated = typed.where(F.col(site).isNotNull()).join(files.select(FILE, time), FILE)
+    state = F.struct(*others)
+    rows = (dated.groupBy(site, "valid_from").agg(F.max(F.struct(FILE, "row", state.alias("state"))).alias("r"))
+            .select(site, "valid_from", "r.state", f"r.{FILE}"))
+    order = Window.partitionBy(site).orderBy("valid_from")
+    begins = rows.withColumn("_same", F.lag("state").over(order).eqNullSafe(F.col("state"))).where("not _same")
+    return begins.select(site, "valid_from", F.lead("valid_from").over(order).alias("valid_to"), "state.*", FILE)

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from recordflow.operators.layout import Layout
 
 NO_AREA = ["", "n/a"]
+# cells that the reports below read
+USAGE_CELLS = ["subscriber_msisdn", "event_start_date", "event_duration", "event_type_key"]
+CALL_CELLS = ["event_start_date", "event_start_time", "event_end_date", "event_end_time", "type_of_service", "msc_id"]
+AREA_CELLS = ["first_lac"]
 
 
 def cell(layout: Layout, name: str) -> Column:

@@ -93,7 +93,8 @@ def load(spark: SparkSession, folder: str) -> DataFrame:
     header and quarantined lines must add up to all lines.
     """
     base = run_dir(spark, "payroll_load")
-    lines = pl.classify(payroll_lines(spark, folder))
+    pl.classify(payroll_lines(spark, folder)).write.parquet(f"{base}/classified")  # parsed once for all that follows
+    lines = spark.read.parquet(f"{base}/classified")
     pl.loaded(lines).write.parquet(f"{base}/loaded")
     pl.quarantined(lines).write.parquet(f"{base}/quarantined")
     loaded = spark.read.parquet(f"{base}/loaded")
@@ -110,6 +111,11 @@ def cost_report(spark: SparkSession, folder: str) -> DataFrame:
     return pl.cost_report(load(spark, folder))
 
 
+def peer_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each base salary beside the median of the same title, year and pay basis."""
+    return pl.peer_comparison(load(spark, folder))
+
+
 PARSED_SCHEMA = StructType(
     [StructField("source_file", StringType()), StructField("line_no", LongType())]
     + [StructField(name, StringType()) for name in pay.PAYROLL_FIELDS]

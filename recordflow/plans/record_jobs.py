@@ -11,12 +11,14 @@ read back.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators import keyed, offsets, traffic
+from recordflow.operators import exports, keyed, offsets, subscribers, traffic
 from recordflow.operators import records as rec
 from recordflow.operators.layout import Layout, layout_from_table
 from recordflow.sinks import keyed_table
@@ -24,7 +26,7 @@ from recordflow.sinks.publish import publish
 from recordflow.sources import read_table
 from recordflow.workspace import run_dir
 
-UPSERT_CUTOFF = dt.datetime(2026, 3, 16, 0, 0, 0)
+UPSERT_CUTOFF = EXPORT_CUTOFF = dt.datetime(2026, 3, 16, 0, 0, 0)
 
 
 def layout(spark: SparkSession, folder: str) -> Layout:
@@ -122,10 +124,16 @@ def cells(spark: SparkSession, folder: str) -> DataFrame:
     return rec.to_cells(rec.keyed_records(distinct(spark, folder), lay), lay)
 
 
-def latest_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, Layout]:
-    """The last accepted write per row key, and the layout of its cells."""
+def latest_rows(spark: SparkSession, folder: str, names: list[str] | None = None) -> tuple[DataFrame, Layout]:
+    """The last accepted write per row key, and the layout of its cells.
+
+    With ``names`` only those cells are moved and kept, in this order.
+    """
     lay = layout(spark, folder)
     records = rec.keyed_records(messages(spark, folder), lay)
+    if names is not None:
+        records = records.withColumn("cells", F.array(*[F.col("cells")[lay.columns.index(n)] for n in names]))
+        lay = replace(lay, columns=tuple(names), key_positions=(0,))
     return keyed.latest_rows(records, lay), lay
 
 
@@ -141,6 +149,11 @@ def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_table.read_table(spark, root, lay)
 
 
+def _arrived_before(cutoff: dt.datetime) -> Column:
+    # both sides without zone, so the session's time zone does not move the cutoff
+    return F.col("timestamp").cast("timestamp_ntz") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def upsert_after_cutoff(spark: SparkSession, folder: str, cutoff: dt.datetime = UPSERT_CUTOFF) -> DataFrame:
     """Build the keyed table from messages before ``cutoff``, then merge the rest.
 
@@ -151,8 +164,7 @@ def upsert_after_cutoff(spark: SparkSession, folder: str, cutoff: dt.datetime =
     lay = layout(spark, folder)
     root = run_dir(spark, "cdr_upsert")
     all_messages = messages(spark, folder)
-    # both sides without zone, so the session's time zone does not move the cutoff
-    before = F.col("timestamp").cast("timestamp_ntz") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    before = _arrived_before(cutoff)
     later = F.coalesce(~before, F.lit(True))
     keyed.latest_rows(rec.keyed_records(all_messages.filter(before), lay)).write.parquet(f"{root}/before/rows")
     keyed_table.upsert(spark.read.parquet(f"{root}/before/rows"), all_messages.filter(later), lay, f"{root}/after")
@@ -207,12 +219,45 @@ def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Events and seconds per subscriber, day and event type; corrected calls count once."""
-    return traffic.daily_usage(*latest_rows(spark, folder))
+    return traffic.daily_usage(*latest_rows(spark, folder, traffic.USAGE_CELLS))
 
 
 def peak_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Most voice calls in progress at once per switching centre, and when."""
-    return traffic.peak_calls(*latest_rows(spark, folder))
+    return traffic.peak_calls(*latest_rows(spark, folder, traffic.CALL_CELLS))
+
+
+def subscriber_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile per subscriber, to choose audiences for campaigns."""
+    return subscribers.profiles(*latest_rows(spark, folder, subscribers.PROFILE_CELLS))
+
+
+def area_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Movements of subscribers between location areas, for network planning."""
+    target = run_dir(spark, "area_movements")
+    subscribers.seen(*latest_rows(spark, folder, subscribers.MOVEMENT_CELLS)).write.parquet(target)
+    return subscribers.area_movements(spark.read.parquet(target))
+
+
+def change_export(spark: SparkSession, folder: str, cutoff: dt.datetime = EXPORT_CUTOFF) -> DataFrame:
+    """Keyed rows that are new or changed since the export at ``cutoff``, written as a table
+    and read back."""
+    lay, target = layout(spark, folder), run_dir(spark, "cdr_change_export")
+    records = rec.keyed_records(messages(spark, folder), lay, extra=["timestamp"])
+    exports.changed_rows(records, lay, _arrived_before(cutoff)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def masked_export(spark: SparkSession, folder: str, secret: bytes | None = None) -> DataFrame:
+    """All keyed rows with phone, SIM and device numbers as tokens, written as a table and
+    read back.
+
+    The same ``secret`` gives the same tokens in later exports.  Without one a new secret is
+    drawn and forgotten, so tokens link the rows of this export only.
+    """
+    target = run_dir(spark, "cdr_masked_export")
+    exports.masked_rows(*latest_rows(spark, folder), secret or secrets.token_bytes(32)).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def row_payloads(spark: SparkSession, folder: str, send: Callable[[list[str]], None] | None = None) -> DataFrame:

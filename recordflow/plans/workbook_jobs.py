@@ -130,6 +130,15 @@ def site_register(spark: SparkSession, folder: str, texts: tuple[str, ...] = ())
     return spark.read.parquet(f"{base}/register")
 
 
+def site_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each site's data with the period in which it held, written as a
+    table and read back."""
+    base = run_dir(spark, "site_history")
+    typed = _typed(spark, folder, base, texts=("site_name", "circle", "commissioned", "lac"))
+    ss.site_versions(typed, files(spark, folder), SITE_HEADER).write.parquet(f"{base}/history")
+    return spark.read.parquet(f"{base}/history")
+
+
 def area_load(spark: SparkSession, folder: str) -> DataFrame:
     """Call traffic per location area beside the sites and capacity registered there."""
-    return traffic.area_load(*latest_rows(spark, folder), site_register(spark, folder, texts=("lac",)))
+    return traffic.area_load(*latest_rows(spark, folder, traffic.AREA_CELLS), site_register(spark, folder, texts=("lac",)))

@@ -56,6 +56,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "cdr_key_collisions": record_jobs.key_collisions,
     "cdr_daily_usage": record_jobs.daily_usage,
     "msc_peak_calls": record_jobs.peak_calls,
+    "subscriber_profile": record_jobs.subscriber_profiles,
+    "area_movements": record_jobs.area_movements,
+    "cdr_change_export": record_jobs.change_export,
+    "cdr_masked_export": record_jobs.masked_export,
+    "site_history": workbook_jobs.site_history,
+    "payroll_peer_comparison": payroll_jobs.peer_comparison,
     "row_publish": record_jobs.row_payloads,
     "topic_stream": stream_jobs.topic_stream,
     "excel_cell_scan": workbook_jobs.cell_scan,
