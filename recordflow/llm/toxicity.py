@@ -3,7 +3,7 @@
 Texts are folded first: lower case, accents removed, letters of other scripts that
 look Latin made Latin, and digits or signs that stand for letters replaced.  An
 Aho-Corasick automaton then finds lexicon terms at the beginning of words in one
-pass.  Terms inside an exception phrase do not count.  The weights found, as a sum
+pass.  Terms inside an exception phrase, or its plural, do not count.  The weights found, as a sum
 and relative to the length of the text, give a probability.
 
 The lexicon starts from a short list of insults.  Labelled documents add word
@@ -103,7 +103,8 @@ class ToxicityModel:
 
     def __init__(self, lexicon: dict[str, float] = INSULTS, exceptions: tuple[str, ...] = EXCEPTIONS):
         self.lexicon = {fold(term).strip(): weight for term, weight in lexicon.items()}
-        self.exceptions = tuple(fold(phrase)[:-1] for phrase in exceptions)
+        # to the end of a word, so that 'trash cannot' is not taken for 'trash can'
+        self.exceptions = tuple(fold(phrase + plural) for phrase in exceptions for plural in ("", "s"))
         self.curve: Logistic | None = None
 
     def automaton(self) -> ahocorasick.Automaton:

@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by a permutation index.
 
 A vector is represented by the pivots nearest to it, in order of nearness.  Vectors
-that see the pivots in a similar order lie close together.  For every pivot an inverted
+that see the pivots in a similar order lie close together.  For this order every vector
+gets one more component, which makes all of them equally long, so that the nearest
+direction is also that of the largest inner product.  For every pivot an inverted
 file holds the vectors that have it among their nearest, with its place in their order.
 
 Vectors are dealt over blocks, and each block has inverted files of its own.  A query
@@ -22,12 +24,11 @@ from pyspark.sql import functions as F
 
 from ..workspace import run_dir
 
-PIVOTS = 128
-NEAREST = 32  # pivots that represent a vector
+PIVOTS = 256
+NEAREST = 64  # pivots that represent a vector
 BLOCK_ROWS = 8192
 QUERY_ROWS = 1024
 COMPARED = 0.3  # share of a block that is compared exactly
-LEAST_COMPARED = 1000  # vectors of a block that are compared exactly in any case
 SLICE = 64  # queries handled at once
 
 
@@ -48,6 +49,12 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
+def levelled(vectors: np.ndarray, length: float) -> np.ndarray:
+    """The vectors with a last component that makes each of them ``length`` long."""
+    rest = np.sqrt(np.maximum(length**2 - np.einsum("ij,ij->i", vectors, vectors), 0))
+    return np.column_stack([vectors, rest])
+
+
 def places(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:
     """Weight of each pivot for each vector: ``nearest`` for the nearest one, then one
     less for each place, and 0 behind them."""
@@ -60,10 +67,10 @@ def places(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:
 class Block:
     """Inverted files over the vectors of one block."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, nearest: int):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, nearest: int, longest: float):
         order = np.argsort(ids, kind="stable")  # equal distances and products go to the smaller id
         self.ids, self.vectors = ids[order], vectors[order]
-        weight = places(self.vectors, pivots, nearest)
+        weight = places(levelled(self.vectors, longest), pivots, nearest)
         self.files = [(rows := np.flatnonzero(column), column[rows].astype(np.int32)) for column in weight.T]
         self.total = weight.sum(axis=1, dtype=np.int32)
 
@@ -78,7 +85,7 @@ class Block:
 
     def search(self, ids: np.ndarray, queries: np.ndarray, weight: np.ndarray, count: int, compared: float) -> Iterator[tuple]:
         """(query id, found id, inner product) for the best ``count`` of each query."""
-        size = min(len(self.ids), max(4 * count, LEAST_COMPARED, int(compared * len(self.ids))))
+        size = min(len(self.ids), max(4 * count, int(compared * len(self.ids))))
         for query_id, query, seen in zip(ids.tolist(), queries, weight):
             distance = self.footrule(seen)
             near = np.arange(len(distance)) if size == len(distance) else np.sort(
@@ -103,12 +110,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, vec
     spark = vectors.sparkSession
     folder = run_dir(spark, "vector_index")
     usable = usable_vectors(vectors, vector)
-    width, rows = usable.agg(F.max(F.size("vector")), F.count("*")).first()
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    width, rows, longest = usable.agg(F.max(F.size("vector")), F.count("*"), F.sqrt(F.max(square))).first()
     asked = usable_vectors(queries, vector)
     query_width, query_rows = asked.agg(F.max(F.size("vector")), F.count("*")).first()
     width = max(width or 1, query_width or 1)
     sample = usable.orderBy(F.xxhash64("vec_id", "vector"), "vec_id").limit(pivots).select("vector").toArrow()["vector"].combine_chunks()
-    chosen = _matrix(sample, width)
+    chosen = levelled(_matrix(sample, width), longest or 0.0)
     nearest = min(nearest, max(len(chosen), 1))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,8 +137,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, vec
             items = pair[name].combine_chunks().flatten()
             sides.append((items.field("vec_id").to_numpy(), np.frombuffer(b"".join(items.field("vector").to_pylist())).reshape(-1, width)))
         (ids, values), (query_ids, wanted) = sides
-        block = Block(ids, values, chosen, nearest)
-        found.extend(block.search(query_ids, wanted, places(wanted, chosen, nearest), count, compared))
+        block = Block(ids, values, chosen, nearest, longest)
+        seen = places(np.column_stack([wanted, np.zeros(len(wanted))]), chosen, nearest)  # a query has no share in the last component
+        found.extend(block.search(query_ids, wanted, seen, count, compared))
         return pa.table([pa.array([x[k] for x in found], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
                         names=["query_id", "vec_id", "score"])
 

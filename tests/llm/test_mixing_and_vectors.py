@@ -83,12 +83,12 @@ def brute_force(rows, queries, count):
     return out
 
 
-def test_neighbours_reach_wanted_recall(spark, monkeypatch):
+@pytest.mark.parametrize("spread", [0.0, 0.7])  # how much the lengths of the vectors vary
+def test_neighbours_reach_wanted_recall(spark, monkeypatch, spread):
     from recordflow.llm import vector_index
     monkeypatch.setattr(vector_index, "BLOCK_ROWS", 1500)
-    monkeypatch.setattr(vector_index, "LEAST_COMPARED", 100)
     draw = np.random.default_rng(0)
-    values = draw.normal(size=(4000, 32))
+    values = draw.normal(size=(4000, 32)) * np.exp(spread * draw.normal(size=(4000, 1)))
     rows = list(enumerate(values.tolist()))
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = nearest_vectors(table, table.where("vec_id % 40 = 0")).toPandas()

@@ -31,10 +31,10 @@ def score(spark, column, texts):
 def test_folded_insults_count_and_exceptions_do_not(spark):
     model = ToxicityModel()
     # spelled with digits, signs and letters of other scripts, as made-up examples
-    toxic = ["you idiot moron", "you 1d10t m0r0n", "you іdіоt mоrоn", "YOU ÍDIOT!! MORON"]
-    clean = ["put it in the trash can near the clown fish", "patriotic idiom", "", None, sentence(40, 1)]
+    toxic = ["you idiot moron", "you 1d10t m0r0n", "you іdіоt mоrоn", "YOU ÍDIOT!! MORON", "trash cannot read, trash cannot write, trash cannot think"]
+    clean = ["put it in the trash can near the clown fish", "trash cans, trash bags.", "patriotic idiom", "", None, sentence(40, 1)]
     found = score(spark, model.score(F.col("text")), toxic + clean)
-    assert min(found[:4]) > 0.5 > 0.2 > max(found[4:]) and len(set(np.round(found[:3], 6))) == 1
+    assert min(found[:5]) > 0.5 > 0.2 > max(found[5:]) and len(set(np.round(found[:3], 6))) == 1
 
 
 def test_length_lowers_toxicity():
