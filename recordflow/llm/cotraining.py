@@ -124,12 +124,16 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     At most LABELLED_ROWS labelled documents and about OPEN_ROWS others are read.  If
     only one label occurs every document gets a score near it; without labels, 0.5.
+    Repeated labels count once, repeated documents as often as they occur, and one labelled
+    both ways is not learned from.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col("source").cast("string").alias("source"),
                        F.col("lang").cast("string").alias("lang"), F.col("n_chars").cast("double").alias("n_chars"))
     known = labelled_sample(docs, labels, "quality", LABELLED_ROWS).withColumn("target", F.col("target").cast("int"))
     share = min(1.0, OPEN_ROWS / max(docs.count(), 1))
-    others = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20)).withColumn("target", F.lit(-1))
+    # labelled documents stay out of the others, so none that is set aside for checking is taught
+    others = (docs.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20))
+              .join(labels.where(F.col("quality").isNotNull()).select("doc_id"), "doc_id", "left_anti").withColumn("target", F.lit(-1)))
     found = (known.unionByName(others).mapInArrow(_views, "target int, text array<double>, metadata array<double>").toPandas())
     target = found["target"].to_numpy()
     widths = {"text": len(text_view(None)), "metadata": len(metadata_view(None, None, None))}
