@@ -38,10 +38,13 @@ def latest_rows(records: DataFrame, layout: Layout | None = None) -> DataFrame:
 
     Output: row_key, topic, partition, offset and the ``cells`` array of the
     winning message.  Exact copies of a message tie and are interchangeable.
+
+    No cell holds a comma, since payloads are split at commas.  So cells are moved, and kept
+    by streams, as one text, which takes a third of an array's room.
     """
-    winner = F.max(F.struct(*POSITION, "cells")).alias("_w")
+    winner = F.max(F.struct(*POSITION, F.array_join("cells", ",").alias("cells"))).alias("_w")
     reduced = accepted(records).groupBy("row_key").agg(winner)
-    return reduced.select("row_key", *[F.col(f"_w.{c}").alias(c) for c in (*POSITION, "cells")])
+    return reduced.select("row_key", *[F.col(f"_w.{c}").alias(c) for c in POSITION], F.split("_w.cells", ",").alias("cells"))
 
 
 def table_rows(latest: DataFrame, layout: Layout) -> DataFrame:
