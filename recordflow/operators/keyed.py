@@ -159,25 +159,24 @@ def _b64(text: str) -> str:
     return base64.b64encode(text.encode("utf-8")).decode("ascii")
 
 
-def _b64_col(column):
-    # Strip any line breaks so that every value is one unbroken base64 string.
-    return F.regexp_replace(F.base64(F.encode(column, "UTF-8")), "[\r\n]", "")
-
-
 def row_payloads(table: DataFrame, layout: Layout) -> DataFrame:
     """Render keyed rows in the wide-column REST gateway's JSON form.
 
     body = {"Row": [{"key": b64(row_key), "Cell": [{"column": b64("CF:name"),
     "$": b64(cell)}, ...]}]}, cells in layout order, base64 of UTF-8 bytes.
     ``table`` holds row_key and either the ``cells`` array or the named cells.
+
+    Base64 needs no escapes in JSON, so the text is joined from ready-made pieces.
     """
-    cells = F.col("cells") if "cells" in table.columns else F.array(*[F.col(c) for c in layout.columns])
-    qualifiers = F.array(*[F.lit(_b64(q)) for q in layout.qualifiers])
-    entries = F.transform(
-        cells, lambda cell, i: F.struct(F.element_at(qualifiers, i + 1).alias("column"), _b64_col(cell).alias("$"))
-    )
-    row = F.struct(_b64_col(F.col("row_key")).alias("key"), entries.alias("Cell"))
-    return table.select("row_key", F.to_json(F.struct(F.array(row).alias("Row"))).alias("body"))
+    cells = [F.col("cells")[i] if "cells" in table.columns else F.col(c) for i, c in enumerate(layout.columns)]
+    # a null has no entry
+    entry = lambda before, column, after: F.coalesce(F.concat(F.lit(before), F.base64(column.cast("binary")), F.lit(after)), F.lit(""))
+    pieces = [F.lit('{"Row":[{'), entry('"key":"', F.col("row_key"), '",')]
+    for start, qualifier, cell in zip(['"Cell":[', *[","] * len(cells)], layout.qualifiers, cells):
+        pieces += [F.lit(f'{start}{{"column":"{_b64(qualifier)}"'), entry(',"$":"', cell, '"'), F.lit("}")]
+    # some settings of Spark break long base64 into lines
+    body = F.replace(F.concat(*pieces, F.lit("]}]}")), F.lit("\r\n"), F.lit(""))
+    return table.select("row_key", body.alias("body"))
 
 
 def subscriber_load(records: DataFrame, layout: Layout, subscriber: str) -> DataFrame:

@@ -9,8 +9,9 @@ store's REST gateway).  Nothing passes through the Spark driver.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from recordflow.operators import keyed
@@ -41,14 +42,15 @@ def publish(
         raise ValueError("batch_size must be positive")
     payloads = keyed.row_payloads(table, layout).select("body")
 
-    def deliver(rows) -> None:
+    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk: list[str] = []
-        for row in rows:
-            chunk.append(row["body"])
-            if len(chunk) == batch_size:
-                send(chunk)
-                chunk = []
+        for batch in batches:
+            chunk += batch["body"].to_pylist()
+            while len(chunk) >= batch_size:
+                send(chunk[:batch_size])
+                chunk = chunk[batch_size:]
         if chunk:
             send(chunk)
+        yield from ()
 
-    payloads.foreachPartition(deliver)
+    payloads.mapInArrow(deliver, payloads.schema).write.format("noop").mode("append").save()

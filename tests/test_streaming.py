@@ -159,6 +159,17 @@ def test_publish_in_chunks(spark, tmp_path):
     assert [base64.b64decode(c["column"]).decode() for c in rows["k1"]] == ["CF1:a", "CF1:b", "CF1:c", "CF1:d"]
 
 
+def test_payloads_leave_out_nulls_and_need_no_interpreted_step(spark):
+    from recordflow.operators.keyed import row_payloads
+
+    table = spark.createDataFrame([("k", "é" * 99, None, "", "d")], "row_key string, a string, b string, c string, d string")
+    payloads = row_payloads(table, LAYOUT)
+    row = json.loads(payloads.first().body)["Row"][0]
+    assert [base64.b64decode(c["$"]).decode() if "$" in c else None for c in row["Cell"]] == ["é" * 99, None, "", "d"]
+    # lambdas run row by row without generated code
+    assert "lambda" not in payloads._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_consumer_options():
     settings = {
         "bootstrap.servers": "broker:9092",
