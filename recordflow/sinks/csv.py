@@ -36,7 +36,7 @@ _WRITE = {**_COMMON, "nullValue": "", "emptyValue": '""'}
 # Read: the parser hands an unquoted empty field over as ``nullValue``, so a marker
 # that is not in the data (:func:`read_csv` draws one) maps it to null while a quoted
 # empty field stays ''.
-_READ = {**_COMMON, "emptyValue": "", "multiLine": "true"}
+_READ = {**_COMMON, "emptyValue": ""}
 
 
 def write_csv(
@@ -75,6 +75,13 @@ def newest_export(spark: SparkSession, path: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the newest export that :func:`write_csv` wrote under ``path``."""
-    marker = uuid.uuid4().hex
-    return spark.read.options(**_READ, nullValue=marker).schema(schema).csv(newest_export(spark, path))
+    """Read the newest export that :func:`write_csv` wrote under ``path``.
+
+    Even a single file is read by many tasks, unless some value in it holds a line break.
+    """
+    export, marker = newest_export(spark, path), uuid.uuid4().hex
+    # Quotes come in pairs, so a value that runs over several lines leaves an odd number in its first.
+    # In a table of one column, a line by itself may look blank and would be left out.
+    broken = spark.read.text(export, lineSep="\n").where("(length(value) - length(replace(value, '\"', ''))) % 2 = 1")
+    lines = {"lineSep": "\n"} if len(schema) > 1 and broken.isEmpty() else {"multiLine": "true"}
+    return spark.read.options(**_READ, **lines, nullValue=marker).schema(schema).csv(export)
