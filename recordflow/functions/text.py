@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # record cell (space, tab, carriage return, newline and other controls).
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
+# A run of these characters right after or right before a comma.
+BESIDE_COMMA = r"(?=[\x00-\x20])(?:(?<=,)[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++(?=,))"
+
 # An optionally signed plain decimal number, the only salary text that counts.
 PLAIN_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
@@ -50,11 +53,13 @@ def field_or_empty(fields: Column, position: int) -> Column:
 def strip_fields(text: Column) -> Column:
     """Strip characters up to U+0020 from both ends of every comma-separated field.
 
-    One regular-expression pass removes them around each comma and a final
+    One regular-expression pass removes them beside each comma and a final
     strip handles the two ends, so the fields split from the result are
-    already trimmed; inner characters and U+00A0 are kept.
+    already trimmed; inner characters and U+00A0 are kept.  Only runs of such
+    characters match, each tried once from its start: most texts have few, but
+    dozens of commas.
     """
-    return strip_control(F.regexp_replace(text, r"[\x00-\x20]*,[\x00-\x20]*", ","))
+    return strip_control(F.regexp_replace(text, BESIDE_COMMA, ""))
 
 
 def strip_control(text: Column) -> Column:

@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions import (
-    comma_fields,
     decode_utf8,
     field_or_empty,
     join_key,
@@ -52,7 +51,7 @@ def decode_records(messages: DataFrame) -> DataFrame:
 
 
 def _trimmed_payload(value: Column) -> Column:
-    """Decoded payload without trailing commas; its comma count + 1 is the field count."""
+    """Decoded payload without trailing commas."""
     return F.rtrim(decode_utf8(value), F.lit(","))
 
 
@@ -74,8 +73,8 @@ def cells_array(payload: Column, layout: Layout) -> Column:
     fields stripped of characters up to U+0020, padded with '' to the layout
     width, extra fields dropped.  Built from generated-code expressions only."""
     width = len(layout.columns)
-    fields = F.split(strip_fields(payload), ",")
-    return F.slice(F.concat(fields, F.array_repeat(F.lit(""), width)), 1, width)
+    padded = F.concat(strip_fields(payload), F.lit("," * (width - 1)))
+    return F.slice(F.split(padded, ",", width + 1), 1, width)
 
 
 def named_cells(df: DataFrame, layout: Layout, cells: str = "cells") -> DataFrame:
@@ -99,11 +98,10 @@ def keyed_records(
     Output: topic, partition, offset, [``extra``], [value], row_key, reason
     and, with ``with_cells``, the ``cells`` array (see :func:`named_cells`).
     ``row_key`` is null exactly when ``reason`` is set.  The payload is
-    decoded once and split once: the fields array is computed in its own
-    projection and the key and cells refer to it.  Acceptance depends only on
-    the field count, a comma count on the trimmed payload, so filtering on
-    ``reason`` (pushed below the projections by the optimizer) never repeats
-    the split.
+    decoded once: the key fields and the cells are computed in their own
+    projection and the key refers to it.  Acceptance depends only on whether
+    the last key field is there, so filtering on ``reason`` (pushed below the
+    projections by the optimizer) never repeats the split of a whole payload.
 
     Key parts are joined untrimmed with ``key_sep``; ``key_trim`` strips the
     joined key (``key_sep="_", key_trim=True`` gives the underscore form).
@@ -114,11 +112,10 @@ def keyed_records(
     trimmed = messages.select(*carry, _trimmed_payload(F.col("value")).alias("_t"))
     split = trimmed.select(
         *carry,
-        F.split(F.col("_t"), ",").alias("_fields"),
-        comma_fields(F.col("_t")).alias("_n"),
+        F.split(F.col("_t"), ",", layout.min_fields + 1).alias("_fields"),  # the key fields, and the rest as one
         *([cells_array(F.col("_t"), layout).alias("_cells")] if with_cells else []),
     )
-    fields, count = F.col("_fields"), F.col("_n")
+    fields, count = F.col("_fields"), F.array_size("_fields")
     cells = [F.col("_cells")] if with_cells else []
     return split.select(
         *[F.when(_reason(count, layout).isNotNull(), F.col(c)).alias(c) if c == "value" else F.col(c) for c in carry],

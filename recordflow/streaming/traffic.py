@@ -28,9 +28,13 @@ def hourly_counts(records: DataFrame, layout: Layout) -> DataFrame:
     """Distinct messages and distinct row keys per topic and hour of call start."""
     start = exact_time(cell(layout, "event_start_date"), cell(layout, "event_start_time"))
     found = accepted(records).select(*rec.MESSAGE_ID, F.date_trunc("hour", start).cast("timestamp_ntz").alias("hour"), "row_key")
-    messages = found.dropDuplicates(rec.MESSAGE_ID).select(*HOUR, F.lit(1).alias("messages"), F.lit(0).alias("calls"))
-    calls = found.dropDuplicates([*HOUR, "row_key"]).select(*HOUR, F.lit(0).alias("messages"), F.lit(1).alias("calls"))
-    return messages.unionByName(calls).groupBy(*HOUR).agg(*[F.sum(c).alias(c) for c in COUNTS])
+    # a message is known by its position, a call by its hour and row key
+    message = F.struct("partition", "offset", F.lit(None).cast("timestamp_ntz").alias("call_hour"), F.lit(None).cast("string").alias("row_key"))
+    call = F.struct(F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"), F.col("hour").alias("call_hour"), "row_key")
+    counted = found.select(*HOUR, F.explode(F.array(message, call)).alias("_x")).select(*HOUR, "_x.*")
+    first = counted.dropDuplicates(["topic", "partition", "offset", "call_hour", "row_key"])
+    is_call = F.col("row_key").isNotNull()
+    return first.groupBy(*HOUR).agg(F.count_if(~is_call).alias("messages"), F.count_if(is_call).alias("calls"))
 
 
 def start_traffic(records: DataFrame, layout: Layout, root: str, trigger: dict | None = None) -> StreamingQuery:

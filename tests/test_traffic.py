@@ -13,6 +13,7 @@ from recordflow.operators.layout import Layout
 from recordflow.operators.traffic import exact_date, exact_time, peak_calls
 from recordflow.plans import record_jobs, workbook_jobs
 from recordflow.sinks.keyed_table import write_records
+from recordflow.sources.messages import MESSAGE_SCHEMA
 from recordflow.streaming import AVAILABLE_NOW, read_traffic, start_traffic, stored_records
 from tests.record_model import Model
 from tests.xlsx_builder import b, n, row, s, workbook
@@ -106,6 +107,17 @@ def test_live_traffic_table(spark, case, tmp_path):
     assert got == {k: (n, len(keys)) for k, (n, keys) in want.items()}
 
 
+def test_live_traffic_reads_its_records_once(spark, tmp_path):
+    layout = Layout(columns=("event_start_date", "event_start_time"), family="CF1", key_positions=(0,))
+    write_records(spark.createDataFrame([("t", 0, 0, None, None, bytearray(b"20260301,120000"))], MESSAGE_SCHEMA), layout, str(tmp_path))
+    query = start_traffic(stored_records(spark, str(tmp_path)), layout, f"{tmp_path}/traffic", AVAILABLE_NOW)
+    query.awaitTermination()
+    [batch] = [p for p in query.recentProgress if p.numInputRows]
+    assert batch.numInputRows == 1  # a second scan would count it again
+    assert [s.operatorName for s in batch.stateOperators].count("dedupe") == 1
+    assert [tuple(r) for r in read_traffic(spark, f"{tmp_path}/traffic").collect()] == [("t", dt.datetime(2026, 3, 1, 12), 1, 1)]
+
+
 def test_numeric_area_codes_match_as_text(spark, sf0001, tmp_path):
     # a made-up tracker whose area codes are all numbers
     lac = next(e["first_lac"] for e in events(Model(sf0001)) if e["first_lac"].isdigit())
